@@ -453,8 +453,11 @@ def table_shapes(report_rows: list[dict]) -> list[dict]:
             t["latest"], t["latest_key"] = r, key
     out = []
     for t in tables.values():
+        slices = [(r["load_partition"], list(r["names"]), list(r["types"]))
+                  for r in report_rows if r["table_name"] == t["table_name"]]
         out.append({"table_name": t["table_name"], "names": list(t["latest"]["names"]),
-                    "types": list(t["latest"]["types"]), "partitioned": t["partitioned"]})
+                    "types": list(t["latest"]["types"]), "partitioned": t["partitioned"],
+                    "slices": slices})
     return out
 
 
@@ -477,8 +480,191 @@ def slice_report(result: LoadResult) -> DataFrame:
 
 
 def read_published(spark: SparkSession, layout: Layout, table: str, names: list[str],
-                   types: list[str]) -> DataFrame:
+                   types: list[str], root: str | None = None) -> DataFrame:
     """A published table read with its declared columns plus load_partition."""
     schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
-    root = f"{layout.target}/{table}"
+    root = root or f"{layout.target}/{table}"
     return spark.read.schema(schema.add("load_partition", T.LongType())).parquet(root)
+
+
+# --------------------------------------------------------------------------
+# Targeted loads
+# --------------------------------------------------------------------------
+
+def _extract_plan(row) -> dict:
+    w = row.asDict()
+    w["ord_landed"] = w["last_landed"]
+    return w
+
+
+def ingest_extract(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
+                   layout: Layout, group: str | None, extract_name: str) -> DataFrame:
+    """Load one named extract of one group: route, read, stage, publish, define.
+
+    Raises when no current landing file of the group carries that extract name.
+    A NULL partition replaces the whole table; a number replaces that slice only.
+    Returns one row: table_name, load_partition, has_exemplar, rows,
+    malformed_rows, rejected_files.
+    """
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    grp = F.col("group_name").isNull() if group is None else (F.col("group_name") == group)
+    found = extracts.filter(grp & (F.col("extract_name") == extract_name)).collect()
+    if not found:
+        raise ValueError(f"no current extract {extract_name!r} in group {group!r}")
+    w = _extract_plan(found[0])
+    rejected = files.filter(grp & (F.col("extract_name") == extract_name)
+                            & F.col("issue").isNotNull()).count()
+    static = {w["table_name"]} if w["load_partition"] is None else set()
+    rows, _ = _load_winners(spark, layout, extract_records, files, {w["table_name"]: [w]}, static, 1)
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    log.withColumn("run", F.lit(1)).write.mode("append").partitionBy("run").parquet(layout.log)
+    _define_and_register(spark, layout, rows)
+    r = rows[0]
+    return spark.createDataFrame(
+        [(r["table_name"], r["load_partition"], bool(w["has_exemplar"]), r["rows"], r["malformed_rows"],
+          rejected)],
+        "table_name string, load_partition bigint, has_exemplar boolean, rows bigint, "
+        "malformed_rows bigint, rejected_files bigint")
+
+
+def replace_whole_tables(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
+                         layout: Layout) -> DataFrame:
+    """Replace every table that has a whole-table extract with its latest one.
+
+    The latest is by landed_at (ties: larger extract_name, then group_name).
+    The table's previous content, partitions included, is overwritten; the
+    written table is read back to count its rows.
+    """
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    whole = extracts.filter(F.col("load_partition").isNull())
+    best = whole.groupBy("table_name").agg(F.max_by(F.struct(*whole.columns), F.struct(
+        "last_landed", "extract_name", F.coalesce("group_name", F.lit("")))).alias("w")).select("w.*")
+    todo = {r["table_name"]: [_extract_plan(r)] for r in best.collect()}
+    if not todo:
+        return spark.createDataFrame([], "table_name string, group_name string, extract_name string, rows bigint")
+    rows, _ = _load_winners(spark, layout, extract_records, files, todo, set(todo), 2)
+    out = []
+    for r in rows:
+        back = read_published(spark, layout, r["table_name"], r["names"], r["types"])
+        n = back.agg(F.count(F.lit(1)), F.sum(F.hash(*[F.col(f"`{c}`") for c in r["names"]]))).first()[0]
+        out.append((r["table_name"], r["group_name"], r["extract_name"], n))
+    return spark.createDataFrame(out, "table_name string, group_name string, extract_name string, rows bigint")
+
+
+def two_partition_loads(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
+                        layout: Layout) -> DataFrame:
+    """Two loads per table with at least two partitioned extracts, split by landing order.
+
+    Load 1 writes the first half of the table's partitioned extracts (in
+    landing order), load 2 the rest; each load writes only its partitions
+    (dynamic overwrite), so the others stay as they were.
+    """
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    part = extracts.filter(F.col("load_partition").isNotNull() & ~F.col("rejected"))
+    rows = part.collect()
+    per_table: dict = {}
+    for r in rows:
+        per_table.setdefault(r["table_name"], []).append(r)
+    loads: dict = {1: {}, 2: {}}
+    for table, rs in per_table.items():
+        if len(rs) < 2:
+            continue
+        rs.sort(key=lambda r: (r["last_landed"], r["extract_name"], r["group_name"] or ""))
+        half = len(rs) // 2
+        for load, chunk in ((1, rs[:half]), (2, rs[half:])):
+            last: dict = {}
+            for r in chunk:
+                last[r["load_partition"]] = _extract_plan(r)
+            if last:
+                loads[load][table] = list(last.values())
+    final: dict = {}
+    for load in (1, 2):
+        if loads[load]:
+            written, _ = _load_winners(spark, layout, extract_records, files, loads[load], set(), load)
+            for w in written:
+                final[(w["table_name"], w["load_partition"])] = (w["rows"], load)
+    return spark.createDataFrame([(t, p, n, load) for (t, p), (n, load) in final.items()],
+                                 "table_name string, load_partition bigint, rows bigint, written_in int")
+
+
+class PublishError(RuntimeError):
+    """Raised after reporting when a requested slice could not be published."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict], requested: list,
+                      target_root: str) -> DataFrame:
+    """Publish requested staged slices to ``target_root``, verifying the stage first.
+
+    A slice whose stage is absent is reported ``missing_stage`` and the target
+    is left alone; a NULL partition copies the whole staged table.  The stage
+    is kept.  Raises :class:`PublishError` (carrying the report) when any slice
+    is not published.
+    """
+    by_slice = {(r["table_name"], r["load_partition"]): r for r in log_rows}
+    out = []
+    for table, part in sorted(set(requested), key=lambda k: (k[0], k[1] is not None, k[1] or 0)):
+        stage_root = f"{layout.stage}/{table}"
+        if part is None:
+            members = [r for k, r in by_slice.items() if k[0] == table]
+        else:
+            members = [by_slice[(table, part)]] if (table, part) in by_slice else []
+        members = [m for m in members if _exists(spark, slice_dir(stage_root, m["load_partition"]))]
+        if not members:
+            out.append((table, part, None, None, "missing_stage"))
+            continue
+        stage_rows = target_rows = 0
+        for m in members:
+            res = publish_slices(spark, stage_root, f"{target_root}/{table}", [m["load_partition"]],
+                                 list(m["names"]), list(m["types"]), static=False)
+            stage_rows += res[0]["stage_rows"]
+            target_rows += res[0]["target_rows"]
+        out.append((table, part, stage_rows, target_rows,
+                    "published" if stage_rows == target_rows else "count_mismatch"))
+    report = spark.createDataFrame(out, "table_name string, load_partition bigint, stage_rows bigint, "
+                                        "target_rows bigint, status string")
+    failed = [o for o in out if o[4] != "published"]
+    if failed:
+        raise PublishError(f"{len(failed)} requested slice(s) not published", report)
+    return report
+
+
+def read_shape(spark: SparkSession, layout: Layout, shape: dict, root: str | None = None) -> DataFrame:
+    """A published table read slice group by slice group, each with the schema it was written with.
+
+    Slices of one table can come from extracts typed differently (an exemplar
+    in one group, inference in another).  Each group of slices is read with its
+    own types and cast by name (ignoring case) to the table's declared columns,
+    so the union has the declared schema; a declared column a slice lacks is NULL.
+    """
+    root = root or f"{layout.target}/{shape['table_name']}"
+    groups: dict = {}
+    for p, names, types in shape.get("slices", []):
+        groups.setdefault((tuple(names), tuple(types)), []).append(p)
+    if len(groups) <= 1:
+        return read_published(spark, layout, shape["table_name"], shape["names"], shape["types"], root=root)
+    frames = []
+    for (names, types), parts in groups.items():
+        schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
+        df = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", root) \
+            .parquet(*[slice_dir(root, p) for p in parts])
+        lower = {n.lower(): n for n in names}
+        cols = []
+        for n, t in zip(shape["names"], shape["types"]):
+            src = lower.get(n.lower())
+            c = F.col(f"`{src}`") if src else F.lit(None)
+            cols.append(c.cast(SPARK_TYPES[t]).alias(n))
+        frames.append(df.select(*cols, F.col("load_partition").cast("bigint").alias("load_partition")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -1,0 +1,9 @@
+"""Reference SQL for queries whose result plain SQL can state, used to test the jobs.
+
+Each statement reads the input tables as views under their own names and
+returns exactly the rows and columns of the job of the same name.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
