@@ -28,6 +28,9 @@ from ferryline.operators import landing
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
 from ferryline.plans import reports as rep
+from ferryline.streaming import action_stream as ast
+from ferryline.streaming import arrivals as arr
+from ferryline.streaming import landing_stream as lst
 
 AS_OF = "2024/12/31 00:00:00"
 AS_OF_DATE = _dt.date(2024, 12, 31)
@@ -632,3 +635,40 @@ def run_catalog_query(spark, data_dir, sql: str = "SELECT load_partition, count(
     """A caller's SQL run against the published tables under a chosen default database."""
     loaded_warehouse(spark, data_dir)
     return cat.run_query(spark, sql, database)
+
+
+# --------------------------------------------------------------------------
+# Streams
+# --------------------------------------------------------------------------
+
+def stream_source(data_dir: str, name: str) -> str:
+    """File-stream source path of an input table.
+
+    A glob matching the table's Parquet file, so the stream watches it the way
+    it would watch a folder of newly landed files.
+    """
+    return f"{data_dir}/{name}.parque[t]"
+
+
+def landing_stream_ingest(spark, data_dir):
+    """Landing listing and records read as streams and loaded as they arrive; final slices."""
+    root = workspace(spark, data_dir, "landing_stream", fresh=True)
+    layout = ing.Layout(root=f"{root}/warehouse", database="dw_stream")
+    result = lst.run_landing_stream(spark, stream_source(data_dir, "landed_files"),
+                                    stream_source(data_dir, "extract_records"), layout,
+                                    f"{root}/_checkpoints", f"{root}/bronze")
+    return ing.slice_report(result)
+
+
+def action_stream_apply(spark, data_dir):
+    """Grant and revoke requests applied from a stream onto the current grants."""
+    root = workspace(spark, data_dir, "action_stream", fresh=True)
+    return ast.run_action_stream(spark, stream_source(data_dir, "access_actions"), _grants(spark, data_dir),
+                                 f"{root}/_checkpoints", f"{root}/grants", REGION)
+
+
+def landing_arrivals_hourly(spark, data_dir):
+    """Files, bytes and re-landed files per group and hour from the listing stream."""
+    root = workspace(spark, data_dir, "arrivals", fresh=True)
+    return arr.run_arrivals_stream(spark, stream_source(data_dir, "landed_files"), f"{root}/_checkpoints",
+                                   f"{root}/bronze", f"{root}/hourly")

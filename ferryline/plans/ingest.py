@@ -118,7 +118,8 @@ def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
         F.first("has_exemplar").alias("has_exemplar"),
         F.max("landed_at").alias("last_landed"),
         F.bool_or(F.col("issue").isNotNull()).alias("rejected"),
-        F.array_join(F.array_sort(F.collect_list(F.col("file_id").cast("string"))), ",").alias("version"),
+        F.array_join(F.array_sort(F.collect_list(F.concat_ws(
+            ":", F.col("file_id").cast("string"), F.col("n_records").cast("string")))), ",").alias("version"),
         F.min_by("found", "path").alias("first_names"),
         F.first("names", ignorenulls=True).alias("ex_names"),
         F.first("types", ignorenulls=True).alias("ex_types"),
