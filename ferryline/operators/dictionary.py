@@ -125,3 +125,35 @@ def write_exemplars(exemplar_rows: DataFrame, root: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(write, rows))
     return exemplar_rows
+
+
+# Reference SQL (DuckDB dialect) over the dictionary, used by the tests.
+
+CLASSIFY_COLUMNS_SQL = """
+SELECT owner, table_name, column_name, column_id, data_type, data_precision, data_scale,
+       CASE WHEN data_type = 'NUMBER' AND coalesce(data_scale = 0 OR column_name LIKE '%_KEY', false)
+            THEN 'YES' ELSE 'NO' END AS is_integer,
+       CASE WHEN data_type = 'NUMBER' AND coalesce(data_scale = 0 OR column_name LIKE '%_KEY', false) THEN 'BIGINT'
+            WHEN data_type = 'NUMBER' THEN 'DOUBLE'
+            WHEN data_type = 'DATE' THEN 'TIMESTAMP'
+            ELSE 'STRING' END AS spark_type,
+       data_type IN ('NUMBER', 'VARCHAR2', 'CHAR', 'DATE') AS supported
+FROM column_dictionary
+"""
+
+EXEMPLARS_SQL = """
+WITH cols AS (
+  SELECT DISTINCT owner, table_name, column_name, column_id,
+         CASE WHEN data_type = 'DATE' THEN '1900/01/01 00:00:00'
+              WHEN data_type IN ('VARCHAR2', 'CHAR') THEN '-'
+              WHEN data_type = 'NUMBER' AND coalesce(data_scale = 0 OR column_name LIKE '%_KEY', false) THEN '0'
+              WHEN data_type = 'NUMBER' THEN '0.1'
+              ELSE '-' END AS dummy,
+         CASE WHEN data_type IN ('NUMBER', 'VARCHAR2', 'CHAR', 'DATE') THEN 0 ELSE 1 END AS unsupported
+  FROM column_dictionary)
+SELECT owner, table_name,
+       string_agg(column_name, ',' ORDER BY column_id) AS header,
+       string_agg(dummy, ',' ORDER BY column_id) AS dummy_row,
+       CAST(count(*) AS INTEGER) AS n_columns, CAST(sum(unsupported) AS INTEGER) AS unsupported
+FROM cols GROUP BY owner, table_name
+"""

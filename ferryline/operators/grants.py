@@ -381,3 +381,80 @@ def mirror_listing(listing: DataFrame, region: str = pr.DEFAULT_REGION) -> DataF
                           principal.alias("principal"), F.explode("ACCESS").alias("permission"))
     return rows.filter(F.col("principal").isNotNull()).select(*KEY).distinct() \
         .withColumn("grantable", F.lit(False))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests to
+# check the DataFrame operators above.
+
+INVENTORY_SQL_CTE = """
+inventory AS (
+  SELECT DISTINCT database_name AS schema_name, table_name FROM catalog_entries
+  WHERE NOT is_temporary AND database_name <> 'information_schema')
+"""
+
+GRANTS_SQL_CTE = """
+latest AS (
+  SELECT p.* FROM permission_dump p
+  JOIN (SELECT schema_name, table_name, max(listed_at) AS listed_at FROM permission_dump GROUP BY ALL) m
+  USING (schema_name, table_name, listed_at)),
+entries AS (
+  SELECT schema_name, table_name, unnest(principal_resource_permissions) AS e FROM latest),
+perms AS (
+  SELECT schema_name, table_name, e.principal.identifier AS principal,
+         unnest(coalesce(e.permissions, []::VARCHAR[])) AS permission, false AS g FROM entries
+  UNION ALL
+  SELECT schema_name, table_name, e.principal.identifier AS principal,
+         unnest(coalesce(e.permissions_with_grant_option, []::VARCHAR[])) AS permission, true AS g FROM entries),
+grants AS (
+  SELECT schema_name, table_name, principal, permission, bool_or(g) AS grantable
+  FROM perms WHERE principal IS NOT NULL AND permission IS NOT NULL GROUP BY ALL)
+"""
+
+TABLE_INVENTORY_SQL = "WITH " + INVENTORY_SQL_CTE + "SELECT schema_name, table_name FROM inventory"
+
+NORMALIZE_GRANTS_SQL = "WITH " + GRANTS_SQL_CTE + "SELECT * FROM grants"
+
+ORPHAN_GRANTS_SQL = "WITH " + GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """
+SELECT schema_name, table_name, count(DISTINCT principal) AS principals, count(*) AS grants
+FROM grants g
+WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.schema_name = g.schema_name AND i.table_name = g.table_name)
+GROUP BY ALL
+"""
+
+TABLES_WITHOUT_GRANTS_SQL = "WITH " + GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """
+SELECT i.schema_name, i.table_name,
+       EXISTS (SELECT 1 FROM permission_dump p
+               WHERE p.schema_name = i.schema_name AND p.table_name = i.table_name) AS listed
+FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM grants g WHERE g.schema_name = i.schema_name AND g.table_name = i.table_name)
+"""
+
+GRANT_OPTION_HOLDERS_SQL = "WITH " + GRANTS_SQL_CTE + """
+SELECT principal, permission, count(DISTINCT (schema_name, table_name)) AS tables,
+       count(DISTINCT schema_name) AS schemas
+FROM grants WHERE grantable GROUP BY ALL
+"""
+
+ACCESS_COUNTS_BY_SCHEMA_SQL = "WITH " + GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """
+SELECT g.schema_name, g.permission, count(DISTINCT g.table_name) AS tables,
+       count(DISTINCT g.principal) AS principals, count(*) FILTER (WHERE g.grantable) AS grantable_rows
+FROM grants g JOIN inventory i USING (schema_name, table_name)
+GROUP BY ALL
+"""
+
+GRANT_SELECT_ALL_TABLES_SQL = "WITH " + GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """,
+added AS (
+  SELECT schema_name, table_name, 'arn:aws:iam::004455667788:role/bi_service' AS principal,
+         'SELECT' AS permission, true AS grantable
+  FROM inventory WHERE schema_name = 'mart')
+SELECT schema_name, table_name, principal, permission, bool_or(grantable) AS grantable
+FROM (SELECT * FROM grants UNION ALL SELECT * FROM added) GROUP BY ALL
+"""
+
+DUPLICATE_ACTION_REQUESTS_SQL = """
+SELECT min(action_id) AS first_action_id, max(action_id) AS last_action_id, count(*) AS copies,
+       min(submitted_at) AS first_submitted
+FROM access_actions
+GROUP BY action, schema_name, table_name, account, principal_type, principal_name, permissions, level
+HAVING count(*) >= 2
+"""

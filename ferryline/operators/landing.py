@@ -211,3 +211,100 @@ def slice_conflicts(landed_files: DataFrame, extract_records: DataFrame) -> Data
         F.col("load_partition_b").alias("partition_b"),
         "reason",
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests to
+# check the DataFrame operators above.
+
+CURRENT_FILES_SQL = """
+listing AS (SELECT DISTINCT * FROM landed_files),
+stats AS (SELECT file_id, count(*) AS n_records FROM extract_records GROUP BY file_id),
+cand AS (SELECT l.*, s.n_records FROM listing l JOIN stats s USING (file_id)),
+cur AS (SELECT * FROM cand
+        QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1)
+"""
+
+MANIFEST_SQL_CTE = CURRENT_FILES_SQL + """,
+land AS (
+  SELECT *, split_part(CASE WHEN group_name IS NOT NULL
+                             AND starts_with(path, '/landing/' || group_name || '/')
+                            THEN substr(path, length('/landing/' || group_name || '/') + 1)
+                            ELSE substr(path, 10) END, '/', 1) AS extract_name
+  FROM cur WHERE starts_with(path, '/landing/')),
+routed AS (
+  SELECT *, split_part(extract_name, '.', 1) AS base,
+         regexp_extract(split_part(extract_name, '.', 1), '_([0-9]+)$', 1) AS digits
+  FROM land),
+manifest AS (
+  SELECT file_id, group_name, path, extract_name, landed_at, size_bytes, n_records,
+         CASE WHEN digits <> '' THEN regexp_replace(base, '_[0-9]+$', '') ELSE base END AS table_name,
+         CASE WHEN digits <> '' THEN TRY_CAST(digits AS BIGINT) END AS load_partition
+  FROM routed)
+"""
+
+LANDING_MANIFEST_SQL = "WITH " + MANIFEST_SQL_CTE + """
+SELECT m.file_id, m.group_name, m.path, m.extract_name, m.table_name, m.load_partition,
+       (m.group_name IS NOT NULL AND x.path IS NOT NULL) AS has_exemplar
+FROM manifest m
+LEFT JOIN (SELECT path FROM cur WHERE starts_with(path, '/schemas/')) x
+  ON x.path = '/schemas/' || m.group_name || '/' || m.table_name || '.csv'
+"""
+
+LATEST_FILE_VERSIONS_SQL = """
+WITH per_id AS (
+  SELECT file_id, any_value(path) AS path, any_value(group_name) AS group_name,
+         any_value(size_bytes) AS size_bytes, any_value(landed_at) AS landed_at, count(*) AS listing_rows
+  FROM landed_files GROUP BY file_id),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY path) AS versions,
+         row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1 AS is_current
+  FROM per_id)
+SELECT file_id, path, group_name, size_bytes, landed_at, listing_rows, versions, is_current FROM ranked
+"""
+
+LANDING_GROUP_SUMMARY_SQL = "WITH " + MANIFEST_SQL_CTE + """
+SELECT group_name, count(*) AS files,
+       count(DISTINCT (table_name, coalesce(CAST(load_partition AS VARCHAR), '<whole>'))) AS extracts,
+       count(DISTINCT table_name) AS tables, sum(n_records - 1) AS data_records,
+       sum(size_bytes) AS bytes, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM manifest GROUP BY group_name
+"""
+
+EXTRACT_NAME_RULES_SQL = "WITH " + MANIFEST_SQL_CTE + """,
+rules AS (
+  SELECT path, extract_name, split_part(extract_name, '.', 1) AS base FROM manifest),
+both_rules AS (
+  SELECT path, extract_name,
+         CASE WHEN regexp_matches(base, '_[0-9]+$') THEN regexp_replace(base, '_[0-9]+$', '') ELSE base END
+           AS suffix_table,
+         CASE WHEN regexp_matches(base, '_[0-9]+$') THEN TRY_CAST(regexp_extract(base, '_([0-9]+)$', 1) AS BIGINT) END
+           AS suffix_partition,
+         CASE WHEN regexp_matches(base, '_[0-9]{6}$') THEN regexp_replace(base, '_[0-9]{6}$', '') ELSE base END
+           AS six_table,
+         CASE WHEN regexp_matches(base, '_[0-9]{6}$') THEN TRY_CAST(regexp_extract(base, '_([0-9]{6})$', 1) AS BIGINT) END
+           AS six_partition
+  FROM rules)
+SELECT *, (suffix_table IS NOT DISTINCT FROM six_table
+           AND suffix_partition IS NOT DISTINCT FROM six_partition) AS agree
+FROM both_rules
+"""
+
+EMPTY_EXTRACTS_SQL = """
+WITH listing AS (SELECT DISTINCT * FROM landed_files),
+stats AS (SELECT file_id, count(*) AS n_records FROM extract_records GROUP BY file_id),
+cur AS (SELECT l.*, coalesce(s.n_records, 0) AS n_records FROM listing l LEFT JOIN stats s USING (file_id)
+        QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+named AS (
+  SELECT *, split_part(split_part(CASE WHEN group_name IS NOT NULL
+                                        AND starts_with(path, '/landing/' || group_name || '/')
+                                       THEN substr(path, length('/landing/' || group_name || '/') + 1)
+                                       ELSE substr(path, 10) END, '/', 1), '.', 1) AS base
+  FROM cur WHERE starts_with(path, '/landing/') AND n_records <= 1)
+SELECT file_id, path, group_name,
+       CASE WHEN regexp_matches(base, '_[0-9]+$') THEN regexp_replace(base, '_[0-9]+$', '') ELSE base END
+         AS table_name,
+       CASE WHEN regexp_matches(base, '_[0-9]+$') THEN TRY_CAST(regexp_extract(base, '_([0-9]+)$', 1) AS BIGINT) END
+         AS load_partition,
+       CASE WHEN n_records = 0 THEN 'zero_byte' ELSE 'header_only' END AS kind
+FROM named
+"""
