@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions import csv_cells as cc
+from ferryline.functions import sketches
 from ferryline.plans import ingest as ing
 
 OK = "OK"
@@ -83,12 +84,12 @@ def key_uniqueness(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
 
 
 def approx_distinct_keys(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
-                         key_columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct keys per table."""
+                         key_columns: dict[str, str]) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct keys per table."""
     frames = [_key_frame(spark, layout, s, k) for s, k in keyed_tables(shapes, key_columns)]
     agg = _union(frames).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct("key_value", rsd).cast("double").alias("approx_distinct"))
+        sketches.approx_distinct(F.col("key_value")).alias("approx_distinct"))
     share = F.when(F.col("total_rows") == 0, F.lit(0.0)).otherwise(
         1 - F.col("approx_distinct") / F.col("total_rows"))
     return agg.select("table_name", "total_rows", "approx_distinct", share.alias("approx_dup_share"))
@@ -121,12 +122,12 @@ def duplicate_keys(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
 
 
 def column_profile(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
-                   approx: bool = False, rsd: float = 0.01) -> DataFrame:
+                   approx: bool = False) -> DataFrame:
     """Per published column: rows, NULLs, distinct values and the smallest and largest value.
 
     One aggregate per table computes every column at once; the per-table
     results (one row each) are unpivoted and combined.  ``approx`` swaps the
-    exact distinct count for HyperLogLog++.
+    exact distinct count for a HyperLogLog sketch.
     """
     frames = []
     for s in shapes:
@@ -135,7 +136,7 @@ def column_profile(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
         for i, (n, t) in enumerate(zip(s["names"], s["types"])):
             c = F.col(f"`{n}`")
             aggs += [F.count(c).alias(f"nn{i}"),
-                     (F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)).alias(f"d{i}")]
+                     (sketches.approx_distinct(c, t) if approx else F.count_distinct(c)).alias(f"d{i}")]
             if not approx:
                 aggs += [cc.render(F.min(c), t).alias(f"mn{i}"), cc.render(F.max(c), t).alias(f"mx{i}")]
         one = df.agg(*aggs)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions import principals as pr
+from ferryline.functions import sketches
 
 KEY = ["schema_name", "table_name", "principal", "permission"]
 GRANT_COLUMNS = KEY + ["grantable"]
@@ -335,12 +336,12 @@ def access_counts_by_schema(grants: DataFrame, inventory: DataFrame) -> DataFram
         F.count_if("grantable").alias("grantable_rows"))
 
 
-def approx_principals_per_schema(grants: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per schema: exact grant rows and HyperLogLog++ estimates of principals and tables."""
+def approx_principals_per_schema(grants: DataFrame) -> DataFrame:
+    """Per schema: exact grant rows and HyperLogLog estimates of principals and tables."""
     return grants.groupBy("schema_name").agg(
         F.count(F.lit(1)).alias("grants"),
-        F.approx_count_distinct("principal", rsd).cast("double").alias("approx_principals"),
-        F.approx_count_distinct("table_name", rsd).cast("double").alias("approx_tables"))
+        sketches.approx_distinct(F.col("principal")).alias("approx_principals"),
+        sketches.approx_distinct(F.col("table_name")).alias("approx_tables"))
 
 
 def unapplied_grant_requests(grants: DataFrame, parsed_actions: DataFrame) -> DataFrame:
