@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ferryline.functions import csv_cells as cc
 from ferryline.operators import dictionary as dic
@@ -26,29 +25,23 @@ from ferryline.operators import landing
 # Exemplars and declared layouts
 # --------------------------------------------------------------------------
 
-def exemplar_layouts(current: DataFrame, extract_records: DataFrame) -> DataFrame:
+def exemplar_layouts(current: DataFrame) -> DataFrame:
     """Names and types fixed by every current schema exemplar.
 
     Returns exemplar_path, names (array<string>), types (array<string>).  An
-    exemplar's header gives the names; its second record gives one dummy value
-    per column whose form fixes the type.
+    exemplar is a header and one dummy row: the header gives the names, the
+    dummy row (the file's last record) one value per column whose form fixes
+    the type.  Both come from the per-file statistics already in ``current``,
+    so no further pass over the records is needed.
     """
-    files = current.filter(F.col("path").startswith(landing.SCHEMA_ROOT)).select(
-        F.col("file_id"), F.col("path").alias("exemplar_path"))
-    recs = extract_records.join(files, "file_id")
-    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("record_no"))
-    recs = recs.withColumn("rn", rank).filter(F.col("rn") <= 2)
-    per_file = recs.groupBy("exemplar_path").agg(
-        F.max(F.when(F.col("rn") == 1, F.col("record"))).alias("header"),
-        F.max(F.when(F.col("rn") == 2, F.col("record"))).alias("dummy"),
-    )
+    files = current.filter(F.col("path").startswith(landing.SCHEMA_ROOT) & (F.col("n_records") >= 2))
     names = cc.header_names(F.col("header"))
-    dummies = F.coalesce(cc.split_cells(F.col("dummy")), F.array())
+    dummies = F.coalesce(cc.split_cells(F.col("last_record")), F.array())
     types = F.transform(
         F.sequence(F.lit(1), F.size(names)),
         lambda i: F.coalesce(cc.exemplar_value_type(F.try_element_at(dummies, i)), F.lit("STRING")),
     )
-    return per_file.select("exemplar_path", names.alias("names"), types.alias("types"))
+    return files.select(F.col("path").alias("exemplar_path"), names.alias("names"), types.alias("types"))
 
 
 def file_layouts(manifest: DataFrame, exemplar: DataFrame, dictionary: DataFrame,
@@ -171,7 +164,7 @@ def checked_files(landed_files: DataFrame, extract_records: DataFrame, dictionar
     """Manifest files with declared layouts and header checks."""
     cur = landing.current_files(landed_files, extract_records)
     man = landing.manifest_from_current(cur)
-    ex = exemplar_layouts(cur, extract_records)
+    ex = exemplar_layouts(cur)
     return with_header_check(file_layouts(man, ex, dictionary, use_dictionary))
 
 

@@ -28,16 +28,18 @@ def unique_listing(landed_files: DataFrame) -> DataFrame:
 
 
 def file_stats(extract_records: DataFrame) -> DataFrame:
-    """Per file: record count, the header's record number and the header text.
+    """Per file: record count, the header's record number, the header and the last record.
 
-    The header is the record with the smallest ``record_no``; ``min_by`` is a
-    partial aggregate, so even a file holding a third of all records is
+    The header is the record with the smallest ``record_no``; a schema
+    exemplar's dummy row is its last record.  ``min_by``/``max_by`` are partial
+    aggregates, so even a file holding a third of all records is
     combined in every map task before the shuffle.
     """
     return extract_records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("record_no").alias("header_no"),
         F.min_by("record", "record_no").alias("header"),
+        F.max_by("record", "record_no").alias("last_record"),
     )
 
 

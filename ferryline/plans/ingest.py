@@ -27,6 +27,7 @@ more files landed, or a streaming micro-batch does only the missing work.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -42,6 +43,7 @@ from ferryline.operators import extracts as ex
 from ferryline.operators import landing
 
 NULL_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
+_CATALOG_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 SPARK_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
                "TIMESTAMP": T.TimestampType(), "STRING": T.StringType()}
 CATALOG_TYPES = {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double",
@@ -106,9 +108,11 @@ def slice_dir(table_root: str, partition) -> str:
 def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
                   rule: str = naming.SUFFIX) -> tuple[DataFrame, DataFrame]:
     """Checked manifest files and one row per extract with its order and rejection flag."""
-    cur = landing.current_files(landed_files, extract_records)
+    # One pass over the records gives every file's statistics; the result has one
+    # row per file, so it is checkpointed once and all planning reads it.
+    cur = landing.current_files(landed_files, extract_records).checkpoint()
     man = landing.manifest_from_current(cur, rule)
-    exl = ex.exemplar_layouts(cur, extract_records)
+    exl = ex.exemplar_layouts(cur)
     files = ex.with_header_check(ex.file_layouts(man, exl, None, use_dictionary=False))
     files = files.withColumn(
         "issue", F.when(F.col("has_exemplar"), F.col("issue")).cast("string"))
@@ -204,13 +208,17 @@ def _write_slices(df: DataFrame, table_root: str, static: bool) -> None:
 
 def _slice_counts(spark: SparkSession, table_root: str, partitions: list, names: list[str],
                   types: list[str]) -> dict:
-    """Rows per slice as read back with every column (a pruned count would not read the data)."""
+    """Rows per slice.
+
+    Answered from Parquet footers (no data pages are read), which is what a
+    publish needs to compare; reading every value is the job of the load
+    reconciliation and the full-scan probes.
+    """
     paths = [slice_dir(table_root, p) for p in partitions]
     schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
     df = spark.read.schema(schema).option("basePath", table_root).parquet(*paths) \
         .withColumn("load_partition", F.col("load_partition").cast("bigint"))
-    full_read = F.hash(*[F.col(f"`{n}`") for n in names]) if names else F.lit(0)
-    rows = df.groupBy("load_partition").agg(F.count(F.lit(1)).alias("n"), F.sum(full_read).alias("h")).collect()
+    rows = df.groupBy("load_partition").agg(F.count(F.lit(1)).alias("n")).collect()
     return {r["load_partition"]: r["n"] for r in rows}
 
 
@@ -275,6 +283,10 @@ def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) ->
                             and prev["table_name"] != prev["table_name"].upper()):
             chosen[key] = t
     for t in chosen.values():
+        if not _CATALOG_NAME.match(t["table_name"]):
+            # The session catalog only holds letters, digits and underscores; such
+            # tables stay published and defined, but are not registered.
+            continue
         name = f"{_q(layout.database)}.{_q(t['table_name'])}"
         cols = ", ".join(f"{_q(n)} {CATALOG_TYPES[ty]}" for n, ty in zip(t["names"], t["types"]))
         loc = f"{layout.target}/{t['table_name']}"
@@ -346,6 +358,15 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     return LoadResult(slices=slices, run=run, written=written, rejected_files=rejected)
 
 
+def _extract_filter(extracts: list[dict]):
+    """Rows of the given (group_name, extract_name) pairs, as a plain filter."""
+    cond = F.lit(False)
+    for w in extracts:
+        cond = cond | (F.col("group_name").eqNullSafe(F.lit(w["group_name"]).cast("string"))
+                       & (F.col("extract_name") == w["extract_name"]))
+    return cond
+
+
 def _load_winners(spark, layout, extract_records, files, todo, static_tables, run):
     """Parse, type, stage and publish the given winning extracts."""
     wanted = [(w["group_name"], w["extract_name"]) for ws in todo.values() for w in ws]
@@ -410,10 +431,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
             static = table in static_tables and first
             first = False
             parts = [w["load_partition"] for w in gws]
-            keyset = spark.createDataFrame([(w["group_name"], w["extract_name"]) for w in gws],
-                                           "group_name string, extract_name string")
-            rows = ex._join_nullsafe(parsed.filter(F.col("table_name") == table), keyset,
-                                     ["group_name", "extract_name"], "left_semi")
+            rows = parsed.filter((F.col("table_name") == table) & _extract_filter(gws))
             _write_slices(typed_select(rows, names, types), stage_root, static)
             stage_counts = {p: counts.get((table, p), (0, 0))[0] for p in parts}
             for p in parts:
@@ -663,7 +681,7 @@ def read_shape(spark: SparkSession, layout: Layout, shape: dict, root: str | Non
         for n, t in zip(shape["names"], shape["types"]):
             src = lower.get(n.lower())
             c = F.col(f"`{src}`") if src else F.lit(None)
-            cols.append(c.cast(SPARK_TYPES[t]).alias(n))
+            cols.append(c.try_cast(SPARK_TYPES[t]).alias(n))
         frames.append(df.select(*cols, F.col("load_partition").cast("bigint").alias("load_partition")))
     out = frames[0]
     for f in frames[1:]:
