@@ -28,6 +28,7 @@ from ferryline.operators import landing
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
 from ferryline.plans import reports as rep
+from ferryline.sources import tables
 from ferryline.streaming import action_stream as ast
 from ferryline.streaming import arrivals as arr
 from ferryline.streaming import landing_stream as lst
@@ -42,8 +43,9 @@ REGION = "eu-west-1"
 # --------------------------------------------------------------------------
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One input table, ``<data_dir>/<name>.parquet``; the record table is spread over the cores."""
+    df = tables.read_input(spark, data_dir, name)
+    return tables.spread(df) if name == "extract_records" else df
 
 
 def workspace(spark: SparkSession, data_dir: str, name: str, fresh: bool = False) -> str:
@@ -308,7 +310,8 @@ def dated_report_write(spark, data_dir):
 
 def _checked(spark, data_dir):
     lf, er = _lf_er(spark, data_dir)
-    return er, ex.checked_files(lf, er, read_table(spark, data_dir, "column_dictionary"))
+    return er, ex.checked_files(lf, er, read_table(spark, data_dir, "column_dictionary"),
+                                work=workspace(spark, data_dir, "planning", fresh=True))
 
 
 def read_inferred_extract(spark, data_dir):

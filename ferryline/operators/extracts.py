@@ -160,9 +160,16 @@ def explode_columns(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def checked_files(landed_files: DataFrame, extract_records: DataFrame, dictionary: DataFrame,
-                  use_dictionary: bool = True) -> DataFrame:
-    """Manifest files with declared layouts and header checks."""
+                  use_dictionary: bool = True, work: str | None = None) -> DataFrame:
+    """Manifest files with declared layouts and header checks.
+
+    With ``work`` (a folder on shared storage) the per-file statistics are
+    written there once, so the records are scanned once for planning.
+    """
     cur = landing.current_files(landed_files, extract_records)
+    if work is not None:
+        cur.write.mode("overwrite").parquet(f"{work}/current_files")
+        cur = cur.sparkSession.read.parquet(f"{work}/current_files")
     man = landing.manifest_from_current(cur)
     ex = exemplar_layouts(cur)
     return with_header_check(file_layouts(man, ex, dictionary, use_dictionary))

@@ -44,11 +44,16 @@ def file_stats(extract_records: DataFrame) -> DataFrame:
 
 
 def latest_per_path(listing: DataFrame) -> DataFrame:
-    """Keep, per path, the file id with the latest landed_at (ties: larger file id)."""
-    winners = listing.groupBy("path").agg(
-        F.max(F.struct("landed_at", "file_id")).getField("file_id").alias("file_id")
-    )
-    return listing.join(winners, ["path", "file_id"], "left_semi")
+    """Keep, per path, the row with the latest landed_at (ties: larger file id).
+
+    One aggregate that carries the whole row (``max_by``), combined map-side, so
+    the listing is computed once and a path with many versions never gathers
+    them in one task.
+    """
+    others = [c for c in listing.columns if c != "path"]
+    best = listing.groupBy("path").agg(
+        F.max_by(F.struct(*others), F.struct("landed_at", "file_id")).alias("row"))
+    return best.select("path", *[F.col("row")[c].alias(c) for c in others])
 
 
 def current_files(landed_files: DataFrame, extract_records: DataFrame,

@@ -105,12 +105,27 @@ def slice_dir(table_root: str, partition) -> str:
 # Planning
 # --------------------------------------------------------------------------
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame once as Parquet under the workspace and read it back.
+
+    Cuts lineage like a reliable checkpoint, in one job (a checkpoint of an
+    uncached plan computes it twice), and survives executor loss.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
-                  rule: str = naming.SUFFIX) -> tuple[DataFrame, DataFrame]:
-    """Checked manifest files and one row per extract with its order and rejection flag."""
-    # One pass over the records gives every file's statistics; the result has one
-    # row per file, so it is checkpointed once and all planning reads it.
-    cur = landing.current_files(landed_files, extract_records).checkpoint()
+                  rule: str = naming.SUFFIX, work: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Checked manifest files and one row per extract with its order and rejection flag.
+
+    With ``work`` (a folder on shared storage) the per-file statistics, one row
+    per file from a single pass over the records, are written there once and all
+    planning reads them.
+    """
+    cur = landing.current_files(landed_files, extract_records)
+    if work is not None:
+        cur = materialize(cur, f"{work}/{uuid.uuid4().hex}/current_files")
     man = landing.manifest_from_current(cur, rule)
     exl = ex.exemplar_layouts(cur)
     files = ex.with_header_check(ex.file_layouts(man, exl, None, use_dictionary=False))
@@ -199,7 +214,8 @@ def _empty(spark: SparkSession, names: list[str], types: list[str]) -> DataFrame
 
 
 def _write_slices(df: DataFrame, table_root: str, static: bool) -> None:
-    (df.hint("rebalance", "load_partition").write
+    """Write slices under a table root; the input is already laid out one slice per file."""
+    (df.write
      .mode("overwrite")
      .option("partitionOverwriteMode", "static" if static else "dynamic")
      .partitionBy("load_partition")
@@ -282,11 +298,8 @@ def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) ->
         if prev is None or (t["table_name"] == t["table_name"].upper()
                             and prev["table_name"] != prev["table_name"].upper()):
             chosen[key] = t
-    for t in chosen.values():
-        if not _CATALOG_NAME.match(t["table_name"]):
-            # The session catalog only holds letters, digits and underscores; such
-            # tables stay published and defined, but are not registered.
-            continue
+
+    def register(t: dict) -> None:
         name = f"{_q(layout.database)}.{_q(t['table_name'])}"
         cols = ", ".join(f"{_q(n)} {CATALOG_TYPES[ty]}" for n, ty in zip(t["names"], t["types"]))
         loc = f"{layout.target}/{t['table_name']}"
@@ -298,6 +311,12 @@ def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) ->
         else:
             spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{slice_dir(loc, None)}'")
 
+    # The session catalog only holds names of letters, digits and underscores;
+    # other tables stay published and defined, but are not registered.
+    valid = [t for t in chosen.values() if _CATALOG_NAME.match(t["table_name"])]
+    with ThreadPoolExecutor(max_workers=layout.threads) as pool:
+        list(pool.map(register, valid))
+
 
 # --------------------------------------------------------------------------
 # The load
@@ -310,7 +329,7 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     Returns the slice report (table_name, load_partition, group_name, rows,
     malformed_rows, last_landed, loaded_in) of the published tables.
     """
-    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
     win = winners(extracts).collect()
     previous, last_run = _read_log(spark, layout)
     run = last_run + 1
@@ -381,8 +400,12 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
     recs = ex.data_records(extract_records, win_files).select(
         "table_name", "load_partition", "group_name", "extract_name", "file_id", "record_no",
         "header_width", "cells")
-    recs.write.mode("overwrite").partitionBy("table_name").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    # One shuffle lays every winning record out by table and slice; adaptive
+    # execution splits a hot slice across tasks.  Later per-table writes then
+    # read files that each hold one slice and need no shuffle of their own.
+    (recs.hint("rebalance", "table_name", "load_partition").write.mode("overwrite")
+     .partitionBy("table_name", "load_partition").parquet(parsed_path))
+    parsed = spark.read.schema(recs.schema).parquet(parsed_path)
 
     # Types of inferred extracts, from their own data (one aggregate for all).
     inferred_keys = [(w["group_name"], w["extract_name"]) for ws in todo.values() for w in ws
@@ -525,7 +548,7 @@ def ingest_extract(spark: SparkSession, landed_files: DataFrame, extract_records
     Returns one row: table_name, load_partition, has_exemplar, rows,
     malformed_rows, rejected_files.
     """
-    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
     grp = F.col("group_name").isNull() if group is None else (F.col("group_name") == group)
     found = extracts.filter(grp & (F.col("extract_name") == extract_name)).collect()
     if not found:
@@ -554,7 +577,7 @@ def replace_whole_tables(spark: SparkSession, landed_files: DataFrame, extract_r
     The table's previous content, partitions included, is overwritten; the
     written table is read back to count its rows.
     """
-    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
     whole = extracts.filter(F.col("load_partition").isNull())
     best = whole.groupBy("table_name").agg(F.max_by(F.struct(*whole.columns), F.struct(
         "last_landed", "extract_name", F.coalesce("group_name", F.lit("")))).alias("w")).select("w.*")
@@ -578,7 +601,7 @@ def two_partition_loads(spark: SparkSession, landed_files: DataFrame, extract_re
     landing order), load 2 the rest; each load writes only its partitions
     (dynamic overwrite), so the others stay as they were.
     """
-    files, extracts = plan_extracts(landed_files, extract_records, layout.rule)
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
     part = extracts.filter(F.col("load_partition").isNotNull() & ~F.col("rejected"))
     rows = part.collect()
     per_table: dict = {}
