@@ -28,7 +28,7 @@ from ferryline.operators import landing
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
 from ferryline.plans import reports as rep
-from ferryline.sources import tables
+from ferryline.sources import action_files, tables
 from ferryline.streaming import action_stream as ast
 from ferryline.streaming import arrivals as arr
 from ferryline.streaming import landing_stream as lst
@@ -235,7 +235,8 @@ def per_role_access_files(spark, data_dir, as_of: str = AS_OF):
     root = workspace(spark, data_dir, "role_reports", fresh=True)
     path = rep.write_report(listing.withColumn("role_folder", F.col("ROLE")), root, "access_by_role",
                             as_of, partition_by=["role_folder"])
-    written = spark.read.option("header", True).option("multiLine", True).csv(path)
+    text_schema = ", ".join(f"`{c}` string" for c in listing.columns + ["role_folder"])
+    written = spark.read.option("header", True).option("multiLine", True).schema(text_schema).csv(path)
     return written.groupBy(F.col("role_folder").cast("string").alias("ROLE")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("SCHEMA", "TABLE_NAME").alias("tables"))
@@ -246,13 +247,7 @@ def mirror_access_report(spark, data_dir, as_of: str = AS_OF):
     listing = gr.access_listing(_grants(spark, data_dir), _inventory(spark, data_dir), as_of)
     root = workspace(spark, data_dir, "mirror", fresh=True)
     path = rep.write_report(listing, root, "access_listing", as_of, files=None)
-    saved = rep.read_report(spark, path, listing.columns)
-    actions = saved.select(
-        F.monotonically_increasing_id().alias("action_id"), F.lit("grant").alias("action"),
-        F.col("SCHEMA").alias("schema_name"), F.col("TABLE_NAME").alias("table_name"),
-        F.col("ARN").alias("account"), F.col("TYPE").alias("principal_type"),
-        F.col("ROLE").alias("principal_name"), F.col("ACCESS").alias("permissions"),
-        F.col("LEVEL").alias("level"), F.lit(None).cast("timestamp").alias("submitted_at"))
+    actions = action_files.read_action_file(spark, path, "grant")
     empty = spark.createDataFrame([], "schema_name string, table_name string, principal string, "
                                       "permission string, grantable boolean")
     return gr.apply_grants(empty, gr.parse_access_actions(actions, REGION))

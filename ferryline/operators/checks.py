@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,20 @@ FAILED = "FAILED"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame | None:
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
+    """Union many frames as a balanced tree.
+
+    Each union is analysed when it is built, so a left-deep chain over n tables
+    costs O(n^2) analysis on the driver; pairing halves keeps it O(n log n).
+    """
+    if not frames:
+        return None
+    level = list(frames)
+    while len(level) > 1:
+        nxt = [level[i].unionByName(level[i + 1]) for i in range(0, len(level) - 1, 2)]
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]
 
 
 def full_read(columns: list[str]) -> Column:
@@ -121,42 +133,70 @@ def duplicate_keys(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
     return agg.filter(F.col("occurrences") > 1)
 
 
+def _long_cells(df: DataFrame, table: str, names: list[str], types: list[str]) -> DataFrame:
+    """One row per cell: table, column, canonical text and typed sort keys.
+
+    The text identifies the value (distinct counts); the sort key of the
+    column's own type orders it (min and max).  -0.0 is folded into 0.0, as
+    Spark's grouping does.
+    """
+    entries = []
+    for n, t in zip(names, types):
+        c = F.col(f"`{n}`")
+        if t == "DOUBLE":
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        entries.append(F.struct(
+            F.lit(n).alias("column_name"), F.lit(t).alias("column_type"),
+            cc.render(c, t).alias("text"),
+            (c.cast("bigint") if t in ("BIGINT", "INT") else F.lit(None).cast("bigint")).alias("k_int"),
+            (c if t == "DOUBLE" else F.lit(None).cast("double")).alias("k_dbl"),
+            (c if t == "TIMESTAMP" else F.lit(None).cast("timestamp")).alias("k_ts"),
+            (c if t == "STRING" else F.lit(None).cast("string")).alias("k_str")))
+    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
+        "table_name", "e.*")
+
+
 def column_profile(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
                    approx: bool = False) -> DataFrame:
     """Per published column: rows, NULLs, distinct values and the smallest and largest value.
 
-    One aggregate per table computes every column at once; the per-table
-    results (one row each) are unpivoted and combined.  ``approx`` swaps the
+    Every table's cells are turned into one long table (table, column, value)
+    and profiled by a single aggregation over all tables, combined map-side, so
+    the number of tables does not multiply the stages.  ``approx`` swaps the
     exact distinct count for a HyperLogLog sketch.
     """
-    frames = []
-    for s in shapes:
-        df = ing.read_shape(spark, layout, s)
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, (n, t) in enumerate(zip(s["names"], s["types"])):
-            c = F.col(f"`{n}`")
-            aggs += [F.count(c).alias(f"nn{i}"),
-                     (sketches.approx_distinct(c, t) if approx else F.count_distinct(c)).alias(f"d{i}")]
-            if not approx:
-                aggs += [cc.render(F.min(c), t).alias(f"mn{i}"), cc.render(F.max(c), t).alias(f"mx{i}")]
-        one = df.agg(*aggs)
-        entries = []
-        for i, n in enumerate(s["names"]):
-            fields = [F.lit(n).alias("column_name"), F.col(f"nn{i}").alias("nn"),
-                      F.col(f"d{i}").alias("d")]
-            if not approx:
-                fields += [F.col(f"mn{i}").alias("mn"), F.col(f"mx{i}").alias("mx")]
-            entries.append(F.struct(*fields))
-        long = one.select(F.col("__rows").alias("rows"), F.explode(F.array(*entries)).alias("e"))
-        cols = [F.lit(s["table_name"]).alias("table_name"), F.col("e.column_name").alias("column_name"),
-                "rows", (F.col("rows") - F.col("e.nn")).alias("nulls")]
-        if approx:
-            cols += [F.col("e.d").cast("double").alias("approx_distinct")]
-        else:
-            cols += [F.col("e.d").alias("distinct_values"), F.col("e.mn").alias("min_value"),
-                     F.col("e.mx").alias("max_value")]
-        frames.append(long.select(*cols))
-    return _union(frames)
+    frames = [_long_cells(ing.read_shape(spark, layout, s), s["table_name"], s["names"], s["types"])
+              for s in shapes if s["names"]]
+    cells = _union(frames)
+    distinct = (sketches.approx_distinct(F.col("text")).alias("approx_distinct") if approx
+                else F.count_distinct("text").alias("distinct_values"))
+    agg = cells.groupBy("table_name", "column_name").agg(
+        F.first("column_type").alias("column_type"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("text").isNull()).alias("nulls"),
+        distinct,
+        F.min("k_int").alias("min_int"), F.max("k_int").alias("max_int"),
+        F.min("k_dbl").alias("min_dbl"), F.max("k_dbl").alias("max_dbl"),
+        F.min("k_ts").alias("min_ts"), F.max("k_ts").alias("max_ts"),
+        F.min("k_str").alias("min_str"), F.max("k_str").alias("max_str"))
+    # Tables without rows have no cells; their columns still get a row.
+    columns = spark.createDataFrame([(s["table_name"], n) for s in shapes for n in s["names"]],
+                                    "table_name string, column_name string")
+    agg = columns.join(agg, ["table_name", "column_name"], "left").na.fill(
+        0, ["rows", "nulls", "approx_distinct" if approx else "distinct_values"])
+    if approx:
+        return agg.select("table_name", "column_name", "rows", "nulls",
+                          F.col("approx_distinct").cast("double").alias("approx_distinct"))
+
+    def pick(kind: str) -> Column:
+        t = F.col("column_type")
+        return (F.when(t.isin("BIGINT", "INT"), F.col(f"{kind}_int").cast("string"))
+                .when(t == "DOUBLE", cc.render_double(F.col(f"{kind}_dbl")))
+                .when(t == "TIMESTAMP", F.date_format(F.col(f"{kind}_ts"), cc.TEXT_TIMESTAMP_PATTERN))
+                .otherwise(F.col(f"{kind}_str")))
+
+    return agg.select("table_name", "column_name", "rows", "nulls", "distinct_values",
+                      pick("min").alias("min_value"), pick("max").alias("max_value"))
 
 
 def late_partition_rows(spark: SparkSession, layout: ing.Layout, shapes: list[dict]) -> DataFrame:
