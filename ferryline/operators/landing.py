@@ -62,15 +62,17 @@ def current_files(landed_files: DataFrame, extract_records: DataFrame,
 
     With ``require_records`` only files holding at least one record compete for
     a path (zero-byte files are not extracts); otherwise every listed file does.
+    The winner per path is chosen on the listing alone and the statistics are
+    joined last, so a caller that never uses the header text lets Spark prune
+    it and read only the narrow id columns of the records.
     """
     listing = unique_listing(landed_files)
-    stats = file_stats(extract_records)
-    joined = listing.join(stats, "file_id", "left").withColumn(
-        "n_records", F.coalesce("n_records", F.lit(0))
-    )
     if require_records:
-        joined = joined.filter(F.col("n_records") > 0)
-    return latest_per_path(joined)
+        present = extract_records.select("file_id").distinct()
+        listing = listing.join(present, "file_id", "left_semi")
+    best = latest_per_path(listing)
+    return best.join(file_stats(extract_records), "file_id", "left").withColumn(
+        "n_records", F.coalesce("n_records", F.lit(0)))
 
 
 def manifest_from_current(current: DataFrame, rule: str = naming.SUFFIX) -> DataFrame:
