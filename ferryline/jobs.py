@@ -43,9 +43,8 @@ REGION = "eu-west-1"
 # --------------------------------------------------------------------------
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, ``<data_dir>/<name>.parquet``; the record table is spread over the cores."""
-    df = tables.read_input(spark, data_dir, name)
-    return tables.spread(df) if name == "extract_records" else df
+    """One input table, ``<data_dir>/<name>.parquet``."""
+    return tables.read_input(spark, data_dir, name)
 
 
 def workspace(spark: SparkSession, data_dir: str, name: str, fresh: bool = False) -> str:

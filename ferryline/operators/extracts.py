@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ferryline.functions import csv_cells as cc
 from ferryline.operators import dictionary as dic
 from ferryline.operators import landing
+from ferryline.sources import tables
 
 
 # --------------------------------------------------------------------------
@@ -118,9 +119,11 @@ def data_records(extract_records: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` must carry file_id and header_no; its other columns are kept.
     The file list is joined by file id; adaptive execution broadcasts it when
-    its measured size allows, and shuffles otherwise.
+    its measured size allows, and shuffles otherwise.  Records are parsed after
+    :func:`ferryline.sources.tables.spread`, so a record table stored in too
+    few splits is still parsed on every core.
     """
-    recs = extract_records.join(files, "file_id")
+    recs = tables.spread(extract_records.join(files, "file_id"), extract_records)
     return recs.filter(F.col("record_no") != F.col("header_no")).withColumn(
         "cells", cc.split_cells(F.col("record"))
     )

@@ -10,7 +10,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spread a scan over the cluster when its files give fewer splits than there are cores.
 
     A table stored as one large file with one row group is scanned by a single
@@ -18,8 +18,10 @@ def spread(df: DataFrame) -> DataFrame:
     map-side aggregation).  Round-robin repartitioning then spreads rows evenly,
     whatever their keys.  When the scan already has enough splits, as large
     tables on a cluster do, the input is returned unchanged and no shuffle is added.
+    ``source`` is the scan whose splits decide (default ``df`` itself), so a
+    derived plan can be spread by its input's layout without planning it.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if (source if source is not None else df).rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
