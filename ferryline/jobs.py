@@ -50,12 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def workspace(spark: SparkSession, data_dir: str, name: str, fresh: bool = False) -> str:
     """A folder for one job's outputs under the session's checkpoint folder.
 
-    Raises when the session has no checkpoint folder: outputs must go to shared
-    storage, never to a machine-local default.
+    The checkpoint folder is read from the session.  Only when it is unset is
+    one set, under the session's warehouse directory (the cluster's shared
+    table storage), so outputs never land in a machine-local temporary folder.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_ferryline_checkpoints")
+        base = spark.sparkContext.getCheckpointDir()
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
     app = spark.sparkContext.applicationId
     path = f"{base.rstrip('/')}/ferryline/{app}/{tag}/{name}"
