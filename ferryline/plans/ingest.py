@@ -637,10 +637,14 @@ class PublishError(RuntimeError):
         self.report = report
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _listed_slices(spark: SparkSession, table_root: str) -> set[str]:
+    """Names of the slice folders under a table root (one listing call)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
 
 
 def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict], requested: list,
@@ -648,65 +652,52 @@ def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict],
     """Publish requested staged slices to ``target_root``, verifying the stage first.
 
     A slice whose stage is absent is reported ``missing_stage`` and the target
-    is left alone; a NULL partition copies the whole staged table.  The stage
-    is kept.  Raises :class:`PublishError` (carrying the report) when any slice
-    is not published.
+    is left alone; a NULL partition copies the whole staged table.  Requests are
+    grouped per table, so each table is checked with one folder listing and
+    copied by one job per column layout.  The stage is kept.  Raises
+    :class:`PublishError` (carrying the report) when any slice is not published.
     """
-    by_slice = {(r["table_name"], r["load_partition"]): r for r in log_rows}
-    out = []
-    for table, part in sorted(set(requested), key=lambda k: (k[0], k[1] is not None, k[1] or 0)):
+    by_table: dict[str, dict] = {}
+    for r in log_rows:
+        by_table.setdefault(r["table_name"], {})[r["load_partition"]] = r
+    requests: dict[str, list] = {}
+    for table, part in set(requested):
+        requests.setdefault(table, []).append(part)
+
+    def publish_table(item):
+        table, parts = item
         stage_root = f"{layout.stage}/{table}"
-        if part is None:
-            members = [r for k, r in by_slice.items() if k[0] == table]
-        else:
-            members = [by_slice[(table, part)]] if (table, part) in by_slice else []
-        members = [m for m in members if _exists(spark, slice_dir(stage_root, m["load_partition"]))]
-        if not members:
-            out.append((table, part, None, None, "missing_stage"))
-            continue
-        stage_rows = target_rows = 0
-        for m in members:
-            res = publish_slices(spark, stage_root, f"{target_root}/{table}", [m["load_partition"]],
-                                 list(m["names"]), list(m["types"]), static=False)
-            stage_rows += res[0]["stage_rows"]
-            target_rows += res[0]["target_rows"]
-        out.append((table, part, stage_rows, target_rows,
-                    "published" if stage_rows == target_rows else "count_mismatch"))
-    report = spark.createDataFrame(out, "table_name string, load_partition bigint, stage_rows bigint, "
-                                        "target_rows bigint, status string")
-    failed = [o for o in out if o[4] != "published"]
+        listed = _listed_slices(spark, stage_root)
+        staged = {p: r for p, r in by_table.get(table, {}).items()
+                  if slice_dir("", p).lstrip("/") in listed}
+        members = {p: sorted(staged) if p is None else ([p] if p in staged else []) for p in parts}
+        needed = sorted({q for m in members.values() for q in m}, key=lambda q: (q is not None, q or 0))
+        counts: dict = {}
+        groups: dict = {}
+        for q in needed:
+            r = staged[q]
+            groups.setdefault((tuple(r["names"]), tuple(r["types"])), []).append(q)
+        for (names, types), qs in groups.items():
+            for res in publish_slices(spark, stage_root, f"{target_root}/{table}", qs, list(names),
+                                      list(types), static=False):
+                counts[res["load_partition"]] = (res["stage_rows"], res["target_rows"])
+        out = []
+        for p, m in members.items():
+            if not m:
+                out.append((table, p, None, None, "missing_stage"))
+                continue
+            sr = sum(counts[q][0] for q in m)
+            tr = sum(counts[q][1] for q in m)
+            out.append((table, p, sr, tr, "published" if sr == tr else "count_mismatch"))
+        return out
+
+    rows = []
+    with ThreadPoolExecutor(max_workers=layout.threads) as pool:
+        for res in pool.map(publish_table, sorted(requests.items())):
+            rows.extend(res)
+    report = spark.createDataFrame(rows, "table_name string, load_partition bigint, stage_rows bigint, "
+                                         "target_rows bigint, status string")
+    failed = [o for o in rows if o[4] != "published"]
     if failed:
         raise PublishError(f"{len(failed)} requested slice(s) not published", report)
     return report
-
-
-def read_shape(spark: SparkSession, layout: Layout, shape: dict, root: str | None = None) -> DataFrame:
-    """A published table read slice group by slice group, each with the schema it was written with.
-
-    Slices of one table can come from extracts typed differently (an exemplar
-    in one group, inference in another).  Each group of slices is read with its
-    own types and cast by name (ignoring case) to the table's declared columns,
-    so the union has the declared schema; a declared column a slice lacks is NULL.
-    """
-    root = root or f"{layout.target}/{shape['table_name']}"
-    groups: dict = {}
-    for p, names, types in shape.get("slices", []):
-        groups.setdefault((tuple(names), tuple(types)), []).append(p)
-    if len(groups) <= 1:
-        return read_published(spark, layout, shape["table_name"], shape["names"], shape["types"], root=root)
-    frames = []
-    for (names, types), parts in groups.items():
-        schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
-        df = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", root) \
-            .parquet(*[slice_dir(root, p) for p in parts])
-        lower = {n.lower(): n for n in names}
-        cols = []
-        for n, t in zip(shape["names"], shape["types"]):
-            src = lower.get(n.lower())
-            c = F.col(f"`{src}`") if src else F.lit(None)
-            cols.append(c.try_cast(SPARK_TYPES[t]).alias(n))
-        frames.append(df.select(*cols, F.col("load_partition").cast("bigint").alias("load_partition")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
