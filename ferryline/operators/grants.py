@@ -459,3 +459,71 @@ FROM access_actions
 GROUP BY action, schema_name, table_name, account, principal_type, principal_name, permissions, level
 HAVING count(*) >= 2
 """
+
+PARSED_ACTIONS_SQL_CTE = r"""
+parsed AS (
+  SELECT action_id, action, schema_name, table_name, submitted_at,
+         CASE WHEN account IS NULL AND principal_type IS NULL AND level IS NULL THEN principal_name
+              WHEN level = 'quicksight'
+                THEN 'arn:aws:quicksight:eu-west-1:' || account || ':' || principal_type || '/' || principal_name
+              ELSE 'arn:aws:iam::' || account || ':' || principal_type || '/' || principal_name END AS principal,
+         CASE WHEN regexp_full_match(permissions,
+                '\[\s*(?:(?:''[^'']*''|"[^"]*")(?:\s*,\s*(?:''[^'']*''|"[^"]*"))*)?\s*\]')
+              THEN list_sort(list_distinct(list_transform(
+                     regexp_extract_all(permissions, '''[^'']*''|"[^"]*"'), lambda x: x[2:-2]))) END AS permissions
+  FROM access_actions),
+requests AS (
+  SELECT action_id, action, schema_name, table_name, principal, unnest(permissions) AS permission, submitted_at
+  FROM parsed WHERE principal IS NOT NULL AND permissions IS NOT NULL)
+"""
+
+PARSE_ACCESS_ACTIONS_SQL = "WITH " + PARSED_ACTIONS_SQL_CTE + """
+SELECT action_id, action, schema_name, table_name, principal, permissions,
+       principal IS NOT NULL AND permissions IS NOT NULL AS valid
+FROM parsed
+"""
+
+GRANT_ACTION_FILE_SQL = "WITH " + GRANTS_SQL_CTE + "," + PARSED_ACTIONS_SQL_CTE + """
+SELECT schema_name, table_name, principal, permission, coalesce(bool_or(grantable), false) AS grantable
+FROM (SELECT * FROM grants
+      UNION ALL
+      SELECT schema_name, table_name, principal, permission, NULL FROM requests WHERE action = 'grant')
+GROUP BY ALL
+"""
+
+REVOKE_ACTION_FILE_SQL = "WITH " + GRANTS_SQL_CTE + "," + PARSED_ACTIONS_SQL_CTE + """
+SELECT * FROM grants g
+WHERE NOT EXISTS (SELECT 1 FROM requests r
+                  WHERE r.action = 'revoke' AND r.schema_name = g.schema_name AND r.table_name = g.table_name
+                    AND r.principal = g.principal AND r.permission = g.permission)
+"""
+
+UNAPPLIED_GRANT_REQUESTS_SQL = "WITH " + GRANTS_SQL_CTE + "," + PARSED_ACTIONS_SQL_CTE + """
+SELECT action_id, permission, schema_name, table_name, principal, submitted_at
+FROM requests r
+WHERE r.action = 'grant'
+  AND NOT EXISTS (SELECT 1 FROM grants g
+                  WHERE r.schema_name = g.schema_name AND r.table_name = g.table_name
+                    AND r.principal = g.principal AND r.permission = g.permission)
+"""
+
+PRINCIPAL_DIRECTORY_SQL = "WITH " + GRANTS_SQL_CTE + """,
+per AS (
+  SELECT principal, count(DISTINCT (schema_name, table_name)) AS tables, count(*) AS grants
+  FROM grants GROUP BY principal),
+parts AS (
+  SELECT *, starts_with(principal, 'arn:') AND contains(principal, '/') AS parsed,
+         regexp_extract(principal, '([^/]*)$', 1) AS name FROM per),
+more AS (
+  SELECT *, left(principal, length(principal) - length(name) - 1) AS before FROM parts),
+typed AS (
+  SELECT *, regexp_extract(before, '([^:]*)$', 1) AS ptype FROM more)
+SELECT principal,
+       CASE WHEN parsed THEN regexp_extract(left(before, length(before) - length(ptype) - 1), '([^:]*)$', 1) END
+         AS account,
+       CASE WHEN parsed THEN ptype END AS principal_type,
+       CASE WHEN parsed THEN name ELSE principal END AS principal_name,
+       CASE WHEN parsed THEN split_part(principal, ':', 3) END AS level,
+       parsed, tables, grants
+FROM typed
+"""

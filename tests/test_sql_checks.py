@@ -30,6 +30,11 @@ CASES = {
     "access_counts_by_schema": (jobs.access_counts_by_schema, grants.ACCESS_COUNTS_BY_SCHEMA_SQL),
     "grant_select_all_tables": (jobs.grant_select_all_tables, grants.GRANT_SELECT_ALL_TABLES_SQL),
     "duplicate_action_requests": (jobs.duplicate_action_requests, grants.DUPLICATE_ACTION_REQUESTS_SQL),
+    "parse_access_actions": (jobs.parse_access_actions, grants.PARSE_ACCESS_ACTIONS_SQL),
+    "grant_action_file": (jobs.grant_action_file, grants.GRANT_ACTION_FILE_SQL),
+    "revoke_action_file": (jobs.revoke_action_file, grants.REVOKE_ACTION_FILE_SQL),
+    "unapplied_grant_requests": (jobs.unapplied_grant_requests, grants.UNAPPLIED_GRANT_REQUESTS_SQL),
+    "principal_directory": (jobs.principal_directory, grants.PRINCIPAL_DIRECTORY_SQL),
 }
 
 
@@ -38,6 +43,8 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
