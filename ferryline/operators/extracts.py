@@ -35,9 +35,11 @@ def exemplar_layouts(current: DataFrame) -> DataFrame:
     the type.  Both come from the per-file statistics already in ``current``,
     so no further pass over the records is needed.
     """
-    files = current.filter(F.col("path").startswith(landing.SCHEMA_ROOT) & (F.col("n_records") >= 2))
+    files = current.filter(F.col("path").startswith(landing.SCHEMA_ROOT) & (F.col("n_records") >= 1))
     names = cc.header_names(F.col("header"))
-    dummies = F.coalesce(cc.split_cells(F.col("last_record")), F.array())
+    # An exemplar with a header only fixes names; every type is then STRING.
+    dummies = F.when(F.col("n_records") >= 2, cc.split_cells(F.col("last_record"))) \
+        .otherwise(F.array().cast("array<string>"))
     types = F.transform(
         F.sequence(F.lit(1), F.size(names)),
         lambda i: F.coalesce(cc.exemplar_value_type(F.try_element_at(dummies, i)), F.lit("STRING")),
