@@ -377,12 +377,17 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     return LoadResult(slices=slices, run=run, written=written, rejected_files=rejected)
 
 
-def _extract_filter(extracts: list[dict]):
-    """Rows of the given (group_name, extract_name) pairs, as a plain filter."""
-    cond = F.lit(False)
-    for w in extracts:
-        cond = cond | (F.col("group_name").eqNullSafe(F.lit(w["group_name"]).cast("string"))
-                       & (F.col("extract_name") == w["extract_name"]))
+def _slice_filter(partitions: list):
+    """Rows of the given slices of one table.
+
+    Each winning extract owns exactly one slice, so selecting slices selects
+    extracts; the partition values become an IN set that also prunes the
+    parsed files' partition folders.
+    """
+    values = [p for p in partitions if p is not None]
+    cond = F.col("load_partition").isin(values) if values else F.lit(False)
+    if any(p is None for p in partitions):
+        cond = cond | F.col("load_partition").isNull()
     return cond
 
 
@@ -431,7 +436,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
     # Malformed rows and row counts per slice, in one pass.
     type_rows = [(w["group_name"], w["extract_name"], w["types"]) for ws in todo.values() for w in ws]
     type_df = spark.createDataFrame(type_rows, "group_name string, extract_name string, types array<string>")
-    with_types = ex._join_nullsafe(parsed, F.broadcast(type_df), ["group_name", "extract_name"])
+    with_types = ex._join_nullsafe(parsed, type_df, ["group_name", "extract_name"])
     bad = F.zip_with(F.col("cells"), F.col("types"),
                      lambda c, t: F.coalesce(c.isNotNull() & t.isNotNull() & ~cc.converts_by_name(c, t),
                                              F.lit(False)))
@@ -454,7 +459,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
             static = table in static_tables and first
             first = False
             parts = [w["load_partition"] for w in gws]
-            rows = parsed.filter((F.col("table_name") == table) & _extract_filter(gws))
+            rows = parsed.filter((F.col("table_name") == table) & _slice_filter(parts))
             _write_slices(typed_select(rows, names, types), stage_root, static)
             stage_counts = {p: counts.get((table, p), (0, 0))[0] for p in parts}
             for p in parts:
