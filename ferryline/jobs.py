@@ -80,7 +80,8 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
     key = (spark.sparkContext.applicationId, data_dir, rule)
     if key in _LOADED:
         result, rows = _LOADED[key]
-        ing.register_tables(spark, layout, ing.table_shapes(rows))
+        if not _registered(spark, database, rows):
+            ing.register_tables(spark, layout, ing.table_shapes(rows))
     else:
         lf = read_table(spark, data_dir, "landed_files")
         er = read_table(spark, data_dir, "extract_records")
@@ -90,6 +91,15 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
     return layout, result, ing.table_shapes(rows)
 
 
+def _registered(spark: SparkSession, database: str, rows: list[dict]) -> bool:
+    """Whether every registrable published table is in the catalog (one listing call)."""
+    if not spark.catalog.databaseExists(database):
+        return False
+    present = {t.name.lower() for t in spark.catalog.listTables(database)}
+    wanted = {r["table_name"].lower() for r in rows if ing._CATALOG_NAME.match(r["table_name"])}
+    return wanted <= present
+
+
 def _slices(spark: SparkSession, data_dir: str) -> tuple[ing.Layout, list[dict], list[dict]]:
     layout, result, shapes = loaded_warehouse(spark, data_dir)
     return layout, _LOADED[(spark.sparkContext.applicationId, data_dir, naming.SUFFIX)][1], shapes
