@@ -8,6 +8,7 @@ import io
 import re
 
 import duckdb
+import pytest
 
 from ferryline import jobs
 
@@ -124,3 +125,37 @@ def test_malformed_counts_match_plain_python(spark, data_root):
                           r["malformed_records"])
            for r in jobs.malformed_record_counts(spark, sf).collect() if r["file_id"] in manifest}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_batch_load_matches_sequential_replay(spark, data_root, name):
+    sf = f"{data_root}/{name}"
+    con = duckdb.connect()
+    manifest = jobs.landing_manifest(spark, sf).collect()
+    landed = {r[0]: r[1] for r in con.execute(
+        f"SELECT DISTINCT file_id, landed_at FROM read_parquet('{sf}/landed_files.parquet')").fetchall()}
+    counts = dict(con.execute(f"SELECT file_id, count(*) FROM read_parquet('{sf}/extract_records.parquet') "
+                              "GROUP BY file_id").fetchall())
+    rejected = {r["file_id"] for r in jobs.header_mismatch_files(spark, sf).collect()}
+    exemplar_files = {r["file_id"] for r in manifest if r["has_exemplar"]}
+    extracts: dict = {}
+    for r in manifest:
+        e = extracts.setdefault((r["group_name"], r["extract_name"]),
+                                {"table": r["table_name"], "part": r["load_partition"], "files": [],
+                                 "last": None, "group": r["group_name"], "name": r["extract_name"]})
+        e["files"].append(r["file_id"])
+        e["last"] = max(e["last"] or landed[r["file_id"]], landed[r["file_id"]])
+    state: dict = {}
+    for e in sorted(extracts.values(), key=lambda e: (e["last"], e["name"], e["group"] or "")):
+        # A header mismatch against the exemplar keeps the whole extract from being applied.
+        if any(f in rejected and f in exemplar_files for f in e["files"]):
+            continue
+        rows = sum(counts[f] - 1 for f in e["files"])
+        table = state.setdefault(e["table"], {})
+        if e["part"] is None:
+            table.clear()
+        table[e["part"]] = (e["group"], rows)
+    expected = {(t, p, g, n) for t, parts in state.items() for p, (g, n) in parts.items()}
+    got = {(r["table_name"], r["load_partition"], r["group_name"], r["rows"])
+           for r in jobs.ingest_landing_batch(spark, sf).collect()}
+    assert got == expected
