@@ -137,12 +137,39 @@ def test_batch_load_matches_sequential_replay(spark, data_root, name):
     counts = dict(con.execute(f"SELECT file_id, count(*) FROM read_parquet('{sf}/extract_records.parquet') "
                               "GROUP BY file_id").fetchall())
     rejected = {r["file_id"] for r in jobs.header_mismatch_files(spark, sf).collect()}
+    records: dict = {}
+    for fid, _, rec in con.execute(f"SELECT file_id, record_no, record FROM read_parquet('{sf}/extract_records.parquet') "
+                                   "ORDER BY file_id, record_no").fetchall():
+        records.setdefault(fid, []).append(rec)
+    exemplar_recs: dict = {}
+    for path, fid in con.execute(f"SELECT path, file_id FROM read_parquet('{sf}/landed_files.parquet') "
+                                 "WHERE starts_with(path, '/schemas/') ORDER BY landed_at, file_id").fetchall():
+        if fid in records:
+            exemplar_recs[path] = records[fid]
+
+    def malformed(e) -> int:
+        path = f"/schemas/{e['group']}/{e['table']}.csv"
+        types = None
+        if e["exemplar"] and path in exemplar_recs:
+            ex = exemplar_recs[path]
+            dummies = _cells(ex[-1]) if len(ex) > 1 else []
+            types = [_exemplar_type(dummies[i] if i < len(dummies) else None) for i in range(len(_cells(ex[0])))]
+        n = 0
+        for f in e["files"]:
+            width = len(_cells(records[f][0]))
+            for r in records[f][1:]:
+                cells = _cells(r)
+                bad = types is not None and any(v is not None and not _accepts(t, v) for v, t in zip(cells, types))
+                n += len(cells) != width or bad
+        return n
+
     exemplar_files = {r["file_id"] for r in manifest if r["has_exemplar"]}
     extracts: dict = {}
     for r in manifest:
         e = extracts.setdefault((r["group_name"], r["extract_name"]),
                                 {"table": r["table_name"], "part": r["load_partition"], "files": [],
-                                 "last": None, "group": r["group_name"], "name": r["extract_name"]})
+                                 "last": None, "group": r["group_name"], "name": r["extract_name"],
+                                 "exemplar": r["has_exemplar"]})
         e["files"].append(r["file_id"])
         e["last"] = max(e["last"] or landed[r["file_id"]], landed[r["file_id"]])
     state: dict = {}
@@ -154,8 +181,8 @@ def test_batch_load_matches_sequential_replay(spark, data_root, name):
         table = state.setdefault(e["table"], {})
         if e["part"] is None:
             table.clear()
-        table[e["part"]] = (e["group"], rows)
-    expected = {(t, p, g, n) for t, parts in state.items() for p, (g, n) in parts.items()}
-    got = {(r["table_name"], r["load_partition"], r["group_name"], r["rows"])
+        table[e["part"]] = (e["group"], rows, malformed(e))
+    expected = {(t, p, g, n, m) for t, parts in state.items() for p, (g, n, m) in parts.items()}
+    got = {(r["table_name"], r["load_partition"], r["group_name"], r["rows"], r["malformed_rows"])
            for r in jobs.ingest_landing_batch(spark, sf).collect()}
     assert got == expected
