@@ -96,7 +96,7 @@ def _registered(spark: SparkSession, database: str, rows: list[dict]) -> bool:
     if not spark.catalog.databaseExists(database):
         return False
     present = {t.name.lower() for t in spark.catalog.listTables(database)}
-    wanted = {r["table_name"].lower() for r in rows if ing._CATALOG_NAME.match(r["table_name"])}
+    wanted = {r["table_name"].lower() for r in rows if ing.CATALOG_NAME.match(r["table_name"])}
     return wanted <= present
 
 
@@ -464,7 +464,7 @@ def load_reconciliation(spark, data_dir):
     log = spark.createDataFrame(rows, ing.LOG_SCHEMA).select(
         "table_name", "load_partition", F.col("rows").alias("source_records"))
     pub = chk.published_counts(spark, layout, shapes)
-    out = ex._join_nullsafe(log, pub, ["table_name", "load_partition"], "left")
+    out = ex.join_nullsafe(log, pub, ["table_name", "load_partition"], "left")
     pr_ = F.coalesce("published_rows", F.lit(0))
     return out.select("table_name", "load_partition", "source_records", pr_.alias("published_rows"),
                       (F.col("source_records") - pr_).alias("diff"),
@@ -543,10 +543,10 @@ def extract_roundtrip_check(spark, data_dir):
         ca = back.groupBy("load_partition").agg(F.count(F.lit(1)).alias("rows_after"))
         keys = spark.createDataFrame([(table, o["load_partition"]) for o in slices],
                                      "table_name string, load_partition bigint")
-        m = ex._join_nullsafe(keys, cb, ["load_partition"], "left")
-        m = ex._join_nullsafe(m, ca, ["load_partition"], "left")
-        m = ex._join_nullsafe(m, miss_a.withColumnRenamed("count", "ma"), ["load_partition"], "left")
-        m = ex._join_nullsafe(m, miss_b.withColumnRenamed("count", "mb"), ["load_partition"], "left")
+        m = ex.join_nullsafe(keys, cb, ["load_partition"], "left")
+        m = ex.join_nullsafe(m, ca, ["load_partition"], "left")
+        m = ex.join_nullsafe(m, miss_a.withColumnRenamed("count", "ma"), ["load_partition"], "left")
+        m = ex.join_nullsafe(m, miss_b.withColumnRenamed("count", "mb"), ["load_partition"], "left")
         frames.append(m.select(
             "table_name", "load_partition",
             F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
@@ -577,7 +577,7 @@ def key_uniqueness_by_partition(spark, data_dir):
     slices = spark.createDataFrame([(r["table_name"], r["load_partition"]) for r in rows
                                     if r["table_name"] in keys],
                                    "TABLE_NAME string, LOAD_PARTITION bigint")
-    out = ex._join_nullsafe(slices, per, ["TABLE_NAME", "LOAD_PARTITION"], "left")
+    out = ex.join_nullsafe(slices, per, ["TABLE_NAME", "LOAD_PARTITION"], "left")
     t = F.coalesce("TOTAL_CNT", F.lit(0))
     d = F.coalesce("DISTINCT_KEY_CNT", F.lit(0))
     return out.select("TABLE_NAME", "LOAD_PARTITION", t.alias("TOTAL_CNT"), d.alias("DISTINCT_KEY_CNT"),

@@ -329,7 +329,7 @@ def read_inferred_extract(landed_files: DataFrame, extract_records: DataFrame) -
         F.min_by("header", "path").alias("first_header"))
     first = first.withColumn("names", cc.header_names(F.col("first_header"))) \
         .withColumn("header_width", F.size("names"))
-    files = _join_nullsafe(man.select("file_id", "group_name", "table_name", "header_no"),
+    files = join_nullsafe(man.select("file_id", "group_name", "table_name", "header_no"),
                            first.select("group_name", "table_name", "header_width"),
                            ["group_name", "table_name"])
     cells = header_cells(data_records(extract_records, files))
@@ -337,7 +337,7 @@ def read_inferred_extract(landed_files: DataFrame, extract_records: DataFrame) -
     cols = first.select("group_name", "table_name",
                         F.posexplode("names").alias("p0", "column_name")) \
         .withColumn("position", (F.col("p0") + 1).cast("int")).drop("p0")
-    out = _join_nullsafe(cols, inferred, ["group_name", "table_name", "position"], "left")
+    out = join_nullsafe(cols, inferred, ["group_name", "table_name", "position"], "left")
     return out.select(
         "group_name", "table_name", "position", "column_name",
         F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type"),
@@ -345,7 +345,7 @@ def read_inferred_extract(landed_files: DataFrame, extract_records: DataFrame) -
     )
 
 
-def _join_nullsafe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_nullsafe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on keys where NULL equals NULL, keeping one copy of each key column."""
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
@@ -362,7 +362,7 @@ def extract_inferred_types(extract_records: DataFrame, manifest: DataFrame) -> D
         F.min_by("header", "path").alias("first_header"),
     ).withColumn("names", cc.header_names(F.col("first_header"))) \
         .withColumn("header_width", F.size("names"))
-    files = _join_nullsafe(manifest.select("file_id", "group_name", "extract_name", "header_no"),
+    files = join_nullsafe(manifest.select("file_id", "group_name", "extract_name", "header_no"),
                            first.select("group_name", "extract_name", "header_width"),
                            ["group_name", "extract_name"])
     cells = header_cells(data_records(extract_records, files))
@@ -370,7 +370,7 @@ def extract_inferred_types(extract_records: DataFrame, manifest: DataFrame) -> D
     cols = first.select("group_name", "extract_name", "table_name",
                         F.posexplode("names").alias("p0", "column_name")) \
         .withColumn("position", (F.col("p0") + 1).cast("int")).drop("p0")
-    out = _join_nullsafe(cols, inferred, ["group_name", "extract_name", "position"], "left")
+    out = join_nullsafe(cols, inferred, ["group_name", "extract_name", "position"], "left")
     return out.withColumn("inferred_type", F.coalesce("inferred_type", F.lit("STRING")))
 
 

@@ -43,7 +43,7 @@ from ferryline.operators import extracts as ex
 from ferryline.operators import landing
 
 NULL_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
-_CATALOG_NAME = re.compile(r"^[A-Za-z0-9_]+$")
+CATALOG_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 SPARK_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
                "TIMESTAMP": T.TimestampType(), "STRING": T.StringType()}
 CATALOG_TYPES = {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double",
@@ -313,7 +313,7 @@ def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) ->
 
     # The session catalog only holds names of letters, digits and underscores;
     # other tables stay published and defined, but are not registered.
-    valid = [t for t in chosen.values() if _CATALOG_NAME.match(t["table_name"])]
+    valid = [t for t in chosen.values() if CATALOG_NAME.match(t["table_name"])]
     with ThreadPoolExecutor(max_workers=layout.threads) as pool:
         list(pool.map(register, valid))
 
@@ -395,7 +395,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
     """Parse, type, stage and publish the given winning extracts."""
     wanted = [(w["group_name"], w["extract_name"]) for ws in todo.values() for w in ws]
     keys = spark.createDataFrame(wanted, "group_name string, extract_name string")
-    win_files = ex._join_nullsafe(
+    win_files = ex.join_nullsafe(
         files.filter(F.col("issue").isNull()).select(
             "file_id", "group_name", "extract_name", "table_name", "load_partition", "header_no",
             "header_width"),
@@ -436,7 +436,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
     # Malformed rows and row counts per slice, in one pass.
     type_rows = [(w["group_name"], w["extract_name"], w["types"]) for ws in todo.values() for w in ws]
     type_df = spark.createDataFrame(type_rows, "group_name string, extract_name string, types array<string>")
-    with_types = ex._join_nullsafe(parsed, type_df, ["group_name", "extract_name"])
+    with_types = ex.join_nullsafe(parsed, type_df, ["group_name", "extract_name"])
     bad = F.zip_with(F.col("cells"), F.col("types"),
                      lambda c, t: F.coalesce(c.isNotNull() & t.isNotNull() & ~cc.converts_by_name(c, t),
                                              F.lit(False)))
