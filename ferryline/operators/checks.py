@@ -133,7 +133,8 @@ def duplicate_keys(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
     return agg.filter(F.col("occurrences") > 1)
 
 
-def _long_cells(df: DataFrame, table: str, names: list[str], types: list[str]) -> DataFrame:
+def _long_cells(df: DataFrame, table: str, names: list[str], types: list[str],
+                sort_keys: bool = True) -> DataFrame:
     """One row per cell: table, column, canonical text and typed sort keys.
 
     The text identifies the value (distinct counts); the sort key of the
@@ -145,13 +146,14 @@ def _long_cells(df: DataFrame, table: str, names: list[str], types: list[str]) -
         c = F.col(f"`{n}`")
         if t == "DOUBLE":
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        entries.append(F.struct(
-            F.lit(n).alias("column_name"), F.lit(t).alias("column_type"),
-            cc.render(c, t).alias("text"),
-            (c.cast("bigint") if t in ("BIGINT", "INT") else F.lit(None).cast("bigint")).alias("k_int"),
-            (c if t == "DOUBLE" else F.lit(None).cast("double")).alias("k_dbl"),
-            (c if t == "TIMESTAMP" else F.lit(None).cast("timestamp")).alias("k_ts"),
-            (c if t == "STRING" else F.lit(None).cast("string")).alias("k_str")))
+        fields = [F.lit(n).alias("column_name"), F.lit(t).alias("column_type"), cc.render(c, t).alias("text")]
+        if sort_keys:
+            fields += [
+                (c.cast("bigint") if t in ("BIGINT", "INT") else F.lit(None).cast("bigint")).alias("k_int"),
+                (c if t == "DOUBLE" else F.lit(None).cast("double")).alias("k_dbl"),
+                (c if t == "TIMESTAMP" else F.lit(None).cast("timestamp")).alias("k_ts"),
+                (c if t == "STRING" else F.lit(None).cast("string")).alias("k_str")]
+        entries.append(F.struct(*fields))
     return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
         "table_name", "e.*")
 
@@ -165,20 +167,21 @@ def column_profile(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
     the number of tables does not multiply the stages.  ``approx`` swaps the
     exact distinct count for a HyperLogLog sketch.
     """
-    frames = [_long_cells(ing.read_shape(spark, layout, s), s["table_name"], s["names"], s["types"])
+    frames = [_long_cells(ing.read_shape(spark, layout, s), s["table_name"], s["names"], s["types"],
+                          sort_keys=not approx)
               for s in shapes if s["names"]]
     cells = _union(frames)
-    distinct = (sketches.approx_distinct(F.col("text")).alias("approx_distinct") if approx
-                else F.count_distinct("text").alias("distinct_values"))
-    agg = cells.groupBy("table_name", "column_name").agg(
-        F.first("column_type").alias("column_type"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("text").isNull()).alias("nulls"),
-        distinct,
-        F.min("k_int").alias("min_int"), F.max("k_int").alias("max_int"),
-        F.min("k_dbl").alias("min_dbl"), F.max("k_dbl").alias("max_dbl"),
-        F.min("k_ts").alias("min_ts"), F.max("k_ts").alias("max_ts"),
-        F.min("k_str").alias("min_str"), F.max("k_str").alias("max_str"))
+    aggs = [F.first("column_type").alias("column_type"), F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("text").isNull()).alias("nulls")]
+    if approx:
+        aggs.append(sketches.approx_distinct(F.col("text")).alias("approx_distinct"))
+    else:
+        aggs += [F.count_distinct("text").alias("distinct_values"),
+                 F.min("k_int").alias("min_int"), F.max("k_int").alias("max_int"),
+                 F.min("k_dbl").alias("min_dbl"), F.max("k_dbl").alias("max_dbl"),
+                 F.min("k_ts").alias("min_ts"), F.max("k_ts").alias("max_ts"),
+                 F.min("k_str").alias("min_str"), F.max("k_str").alias("max_str")]
+    agg = cells.groupBy("table_name", "column_name").agg(*aggs)
     # Tables without rows have no cells; their columns still get a row.
     columns = spark.createDataFrame([(s["table_name"], n) for s in shapes for n in s["names"]],
                                     "table_name string, column_name string")
