@@ -47,3 +47,15 @@ def run_arrivals_stream(spark: SparkSession, listing_source: str, checkpoint_roo
     if not latest:
         return hourly_arrivals(spark.createDataFrame([], schema))
     return spark.read.parquet(latest[-1])
+
+
+# Reference SQL (DuckDB dialect) for the final hourly view over the whole listing, used by the tests.
+ARRIVALS_HOURLY_SQL = """
+WITH f AS (SELECT DISTINCT file_id, group_name, path, size_bytes, landed_at FROM landed_files),
+firsts AS (SELECT path, min(landed_at) AS first_landed FROM f GROUP BY path)
+SELECT group_name, date_trunc('hour', landed_at) AS window_start, count(*) AS files,
+       CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE landed_at > first_landed) AS relanded
+FROM f JOIN firsts USING (path)
+GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from ferryline import jobs
 from ferryline.operators import dictionary, grants, landing
+from ferryline.streaming import arrivals
 
 TABLES = ["landed_files", "extract_records", "column_dictionary", "count_checks", "catalog_entries",
           "permission_dump", "access_actions", "role_mapping"]
@@ -35,6 +36,7 @@ CASES = {
     "revoke_action_file": (jobs.revoke_action_file, grants.REVOKE_ACTION_FILE_SQL),
     "unapplied_grant_requests": (jobs.unapplied_grant_requests, grants.UNAPPLIED_GRANT_REQUESTS_SQL),
     "principal_directory": (jobs.principal_directory, grants.PRINCIPAL_DIRECTORY_SQL),
+    "landing_arrivals_hourly": (jobs.landing_arrivals_hourly, arrivals.ARRIVALS_HOURLY_SQL),
 }
 
 
