@@ -527,3 +527,30 @@ SELECT principal,
        parsed, tables, grants
 FROM typed
 """
+
+ACCESS_LISTING_SQL_CTE = GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """,
+per AS (
+  SELECT g.schema_name, g.table_name, g.principal, list_sort(list(DISTINCT g.permission)) AS access
+  FROM grants g JOIN inventory i USING (schema_name, table_name) GROUP BY ALL),
+parts AS (
+  SELECT *, starts_with(principal, 'arn:') AND contains(principal, '/') AS parsed,
+         regexp_extract(principal, '([^/]*)$', 1) AS name FROM per),
+more AS (SELECT *, left(principal, length(principal) - length(name) - 1) AS before FROM parts),
+typed AS (SELECT *, regexp_extract(before, '([^:]*)$', 1) AS ptype FROM more),
+listing AS (
+  SELECT schema_name AS "SCHEMA", table_name AS "TABLE_NAME",
+         CASE WHEN parsed THEN regexp_extract(left(before, length(before) - length(ptype) - 1), '([^:]*)$', 1) END
+           AS "ARN",
+         CASE WHEN parsed THEN ptype END AS "TYPE",
+         CASE WHEN parsed THEN name ELSE principal END AS "ROLE",
+         access AS "ACCESS",
+         CASE WHEN parsed THEN split_part(principal, ':', 3) END AS "LEVEL",
+         '2024/12/31 00:00:00' AS "AS_OF_DATE"
+  FROM typed)
+"""
+
+ACCESS_LISTING_SQL = "WITH " + ACCESS_LISTING_SQL_CTE + "SELECT * FROM listing"
+
+COMPACT_ACCESS_LISTING_SQL = "WITH " + ACCESS_LISTING_SQL_CTE + """
+SELECT "SCHEMA", "TABLE_NAME", "ROLE", "ACCESS", "AS_OF_DATE" FROM listing
+"""

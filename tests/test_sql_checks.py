@@ -37,6 +37,8 @@ CASES = {
     "unapplied_grant_requests": (jobs.unapplied_grant_requests, grants.UNAPPLIED_GRANT_REQUESTS_SQL),
     "principal_directory": (jobs.principal_directory, grants.PRINCIPAL_DIRECTORY_SQL),
     "landing_arrivals_hourly": (jobs.landing_arrivals_hourly, arrivals.ARRIVALS_HOURLY_SQL),
+    "access_listing_report": (jobs.access_listing_report, grants.ACCESS_LISTING_SQL),
+    "compact_access_report": (jobs.compact_access_report, grants.COMPACT_ACCESS_LISTING_SQL),
 }
 
 
