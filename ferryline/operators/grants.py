@@ -554,3 +554,28 @@ ACCESS_LISTING_SQL = "WITH " + ACCESS_LISTING_SQL_CTE + "SELECT * FROM listing"
 COMPACT_ACCESS_LISTING_SQL = "WITH " + ACCESS_LISTING_SQL_CTE + """
 SELECT "SCHEMA", "TABLE_NAME", "ROLE", "ACCESS", "AS_OF_DATE" FROM listing
 """
+
+ROLE_SYNC_ADDITIONS_SQL = "WITH " + GRANTS_SQL_CTE + "," + INVENTORY_SQL_CTE + """,
+src AS (SELECT g.* FROM grants g JOIN inventory i USING (schema_name, table_name)),
+parts AS (
+  SELECT *, starts_with(principal, 'arn:') AND contains(principal, '/') AS parsed,
+         regexp_extract(principal, '([^/]*)$', 1) AS name FROM src),
+more AS (SELECT *, left(principal, length(principal) - length(name) - 1) AS before FROM parts),
+typed AS (
+  SELECT *, regexp_extract(before, '([^:]*)$', 1) AS ptype FROM more),
+roles AS (
+  SELECT *, regexp_extract(left(before, length(before) - length(ptype) - 1), '([^:]*)$', 1) AS account
+  FROM typed WHERE parsed AND ptype = 'role'),
+added AS (
+  SELECT DISTINCT r.schema_name, r.table_name,
+         CASE WHEN m.target_level = 'quicksight'
+              THEN 'arn:aws:quicksight:eu-west-1:' || r.account || ':' || m.target_type || '/' || m.target_name
+              ELSE 'arn:aws:iam::' || r.account || ':' || m.target_type || '/' || m.target_name END AS principal,
+         CASE WHEN coalesce(m.select_only, false) THEN 'SELECT' ELSE r.permission END AS permission
+  FROM roles r JOIN role_mapping m ON r.name = m.source_role)
+SELECT a.schema_name, a.table_name, a.principal, a.permission, false AS grantable
+FROM added a
+WHERE NOT EXISTS (SELECT 1 FROM grants g
+                  WHERE g.schema_name = a.schema_name AND g.table_name = a.table_name
+                    AND g.principal = a.principal AND g.permission = a.permission)
+"""

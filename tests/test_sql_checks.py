@@ -39,6 +39,7 @@ CASES = {
     "landing_arrivals_hourly": (jobs.landing_arrivals_hourly, arrivals.ARRIVALS_HOURLY_SQL),
     "access_listing_report": (jobs.access_listing_report, grants.ACCESS_LISTING_SQL),
     "compact_access_report": (jobs.compact_access_report, grants.COMPACT_ACCESS_LISTING_SQL),
+    "role_sync_additions": (jobs.role_sync_additions, grants.ROLE_SYNC_ADDITIONS_SQL),
 }
 
 
