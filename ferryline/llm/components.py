@@ -11,8 +11,9 @@ from ferryline.llm.storage import settled
 def _followed(names: DataFrame, further: DataFrame) -> DataFrame:
     """``names`` with each component replaced by what ``further`` names it; ``moved`` says where that changed."""
     further = further.select(F.col("id").alias("old"), F.col("component").alias("new"))
+    moved = F.coalesce(F.col("new") != F.col("component"), F.lit(False))
     return settled(names.select("id", "component").join(further, F.col("component") == F.col("old"), "left")
-                   .select("id", F.coalesce("new", "component").alias("component"), F.coalesce(F.col("new") <> F.col("component"), F.lit(False)).alias("moved")))
+                   .select("id", F.coalesce("new", "component").alias("component"), moved.alias("moved")))
 
 
 def connected(links: DataFrame) -> DataFrame:
