@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferryline.llm import line_dedup, packing, quality_classifier, quality_rules, secret_scan, web_archive
+from ferryline.llm import decontamination, line_dedup, near_duplicates, packing, passage_dedup, quality_classifier, quality_rules, secret_scan, web_archive
 from ferryline.sources.tables import read_input
 
 TOKENIZER = "word_bpe_49k.json"
@@ -47,3 +47,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts of the basic kinds, and the spans of all kinds."""
     return secret_scan.secret_spans(read_input(spark, data_dir, "documents"))
+
+
+def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses to earlier copies of a passage, and a digest of what is left."""
+    return passage_dedup.repeated_passages(read_input(spark, data_dir, "documents")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, linked from 85 % of shared three-word shingles on."""
+    return near_duplicates.near_duplicates(read_input(spark, data_dir, "documents"), percent=85, width=3)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that leak a benchmark item, with how closely they follow it."""
+    return decontamination.benchmark_leaks(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
