@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.llm.gather import add_up, sent
 from ferryline.llm.words import Words, slices, split_words
 
 PASSAGE, STRIDE = 96, 32
@@ -58,25 +58,6 @@ def common_subsequence(a: list, b: list) -> int:
     return full & ~free
 
 
-def add_up(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of arrays that tasks sent as rows (``at``, ``part``); the driver receives one array of this shape."""
-    out = np.zeros(int(np.prod(shape)))
-
-    def total(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"at": [key[0]], "part": [sum(np.frombuffer(x) for frame in rows for x in frame["part"]).tobytes()]})
-
-    for at, part in parts.groupBy("at").applyInPandas(total, "at long, part binary").collect():
-        part = np.frombuffer(part)
-        out[at : at + len(part)] = part
-    return out.reshape(shape)
-
-
-def sent(array: np.ndarray, size: int = 1 << 16) -> pa.RecordBatch:
-    flat = np.ascontiguousarray(array, np.float64).ravel()
-    at = range(0, len(flat), size)
-    return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array([flat[a : a + size].tobytes() for a in at], pa.binary())], names=["at", "part"])
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, answer_share: float = 0.55, near: float = 0.3, block: int = 512) -> DataFrame:
     """Pairs of a document and a benchmark item that it leaks, with how closely it follows the item.
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferryline.llm import decontamination, line_dedup, near_duplicates, packing, passage_dedup, quality_classifier, quality_rules, secret_scan, web_archive
+from ferryline.llm import decontamination, language_model, line_dedup, near_duplicates, packing, passage_dedup, quality_classifier, quality_rules, secret_scan, web_archive
 from ferryline.sources.tables import read_input
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,7 +60,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Log-likelihood of each document by word counts and by a recurrent network."""
+    return language_model.score_texts(read_input(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

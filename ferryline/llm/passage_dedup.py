@@ -92,7 +92,7 @@ class Group:
         return at[near], key[near]
 
 
-def repeated_passages(docs: DataFrame, group_rows: int = 1000) -> DataFrame:
+def repeated_passages(docs: DataFrame, group_rows: int = 500) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``) without passages that occur earlier.
 
     A word goes if it lies in a window of 20 words of its text that also starts
@@ -106,13 +106,14 @@ def repeated_passages(docs: DataFrame, group_rows: int = 1000) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     groups = max(1, -(-docs.count() // group_rows))
-    parts = max(1, groups // 8)
+    parts = max(1, groups // 4)
     dealt = docs.withColumn("group", F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(groups)))
     last = np.iinfo(np.int64).max
 
     def probe(key: tuple, table: pa.Table) -> pa.Table:
         part, short = Group(table).probes(parts)
-        return pa.table({"part": np.arange(parts), "group": np.full(parts, key[0].as_py()), "keys": _binary([short[a:b] for a, b in _bounds(part, parts)])})
+        some = [(i, a, b) for i, (a, b) in enumerate(_bounds(part, parts)) if a < b]
+        return pa.table({"part": pa.array([i for i, _, _ in some], pa.int64()), "group": np.full(len(some), key[0].as_py()), "keys": _binary([short[a:b] for _, a, b in some])})
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         own = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()]
@@ -132,9 +133,9 @@ def repeated_passages(docs: DataFrame, group_rows: int = 1000) -> DataFrame:
         keys, first = np.unique(keys, return_index=True)
         doc = np.array([last if d is None else d for d in group.doc], np.int64)[group.words.text[at[first]]] if len(at) else np.empty(0, np.int64)
         check = mix(group.words.key[at[first]]).astype(np.uint32) if len(at) else np.empty(0, np.uint32)
-        bounds = _bounds(_parts(keys, parts)[0], parts)
-        cut = lambda x: _binary([x[a:b] for a, b in bounds])
-        return pa.table({"part": np.arange(parts), "group": np.full(parts, key[0].as_py()), "keys": cut(keys), "checks": cut(check), "docs": cut(doc)})
+        some = [(i, a, b) for i, (a, b) in enumerate(_bounds(_parts(keys, parts)[0], parts)) if a < b]
+        cut = lambda x: _binary([x[a:b] for _, a, b in some])
+        return pa.table({"part": pa.array([i for i, _, _ in some], pa.int64()), "group": np.full(len(some), key[0].as_py()), "keys": cut(keys), "checks": cut(check), "docs": cut(doc)})
 
     def settle(key: tuple, table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
