@@ -22,9 +22,9 @@ CELL_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Layouts a cell must have before a cast is tried, so that Spark's lenient
 # casts (which trim spaces) cannot accept text the dialect rejects.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_PATTERN = "yyyy/MM/dd HH:mm:ss"
 TEXT_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
@@ -129,7 +129,7 @@ def render_double(value: Column) -> Column:
         flen <= exp,
         F.concat(sign, lead, frac, F.repeat(F.lit("0"), exp - flen), F.lit(".0")),
     ).otherwise(
-        F.concat(sign, lead, F.substring(frac, 1, exp), F.lit("."), F.substring(frac, exp + 1, 1 << 20))
+        F.concat(sign, lead, F.substring(frac, 1, exp), F.lit("."), F.substring(frac, exp + 1, flen))
     )
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), lead, frac)
     plain_range = (F.abs(value) >= 1e-4) & (F.abs(value) < 1e16)

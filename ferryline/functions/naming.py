@@ -58,8 +58,8 @@ def extract_name(path: Column, group_name: Column) -> Column:
     """
     group_root = F.concat(F.lit("/landing/"), group_name, F.lit("/"))
     under_group = group_name.isNotNull() & path.startswith(group_root)
-    rest = F.when(under_group, F.substring(path, F.length(group_root) + 1, 1 << 20)) \
-        .otherwise(F.substring(path, len("/landing/") + 1, 1 << 20))
+    rest = F.when(under_group, F.substring(path, F.length(group_root) + 1, F.length(path))) \
+        .otherwise(F.substring(path, F.lit(len("/landing/") + 1), F.length(path)))
     return F.substring_index(rest, "/", 1)
 
 

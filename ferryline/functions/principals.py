@@ -34,7 +34,7 @@ def parse(principal: Column) -> dict[str, Column]:
     ptype = F.substring_index(before, ":", -1)
     before_type = F.substring(before, F.lit(1), F.length(before) - F.length(ptype) - 1)
     account = F.substring_index(before_type, ":", -1)
-    level = F.element_at(F.split(principal, ":"), 3)
+    level = F.try_element_at(F.split(principal, ":"), F.lit(3))
     return {
         "account": F.when(ok, account),
         "principal_type": F.when(ok, ptype),

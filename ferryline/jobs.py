@@ -66,6 +66,8 @@ def workspace(spark: SparkSession, data_dir: str, name: str, fresh: bool = False
 
 
 _LOADED: dict = {}
+#: The load whose tables each catalog database shows.
+_SHOWN: dict = {}
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFFIX,
@@ -78,6 +80,11 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
     """
     layout = ing.Layout(root=workspace(spark, data_dir, f"warehouse_{rule}"), database=database, rule=rule)
     key = (spark.sparkContext.applicationId, data_dir, rule)
+    if _SHOWN.get(database) != key and spark.catalog.databaseExists(database):
+        for table in spark.catalog.listTables(database):  # definitions of another load's tables; their files stay
+            if table.tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table.name}`")
+    _SHOWN[database] = key
     if key in _LOADED:
         result, rows = _LOADED[key]
         if not _registered(spark, database, rows):

@@ -204,26 +204,31 @@ def column_profile(spark: SparkSession, layout: ing.Layout, shapes: list[dict],
 
 def late_partition_rows(spark: SparkSession, layout: ing.Layout, shapes: list[dict]) -> DataFrame:
     """Per dated slice: rows whose first timestamp column falls before the partition's first day."""
-    frames = []
+    frames, slices = [], []
     for s in shapes:
-        ts_cols = [n for n, t in zip(s["names"], s["types"]) if t == "TIMESTAMP"]
+        dated_in = {n.lower() for _, names, types in s["slices"] for n, t in zip(names, types) if t == "TIMESTAMP"}
+        ts_cols = [(n, t) for n, t in zip(s["names"], s["types"]) if n.lower() in dated_in]
         if not ts_cols:
             continue
+        slices += [(s["table_name"], part) for part, _, _ in s["slices"] if part is not None and len(str(part)) in (6, 8)]
         df = ing.read_shape(spark, layout, s)
         p = F.col("load_partition").cast("string")
         first_day = F.when(F.length(p) == 8, F.try_to_timestamp(p, F.lit("yyyyMMdd"))) \
             .when(F.length(p) == 6, F.try_to_timestamp(p, F.lit("yyyyMM")))
-        d = F.col(f"`{ts_cols[0]}`")
+        name, kind = ts_cols[0]
+        d = F.col(f"`{name}`")
+        d = d if kind == "TIMESTAMP" else F.try_to_timestamp(d, F.lit(cc.TIMESTAMP_PATTERN))
         dated = df.filter(F.length(p).isin(6, 8)).withColumn("first_day", first_day)
         frames.append(dated.groupBy("load_partition").agg(
             F.count(F.lit(1)).alias("rows"), F.count(d).alias("dated_rows"),
             F.count_if(d < F.col("first_day")).alias("late_rows"), F.min(d).alias("earliest"),
         ).select(F.lit(s["table_name"]).alias("table_name"), "load_partition", "rows", "dated_rows",
                  "late_rows", "earliest"))
-    if not frames:
+    if not slices:
         return spark.createDataFrame([], "table_name string, load_partition bigint, rows bigint, "
                                          "dated_rows bigint, late_rows bigint, earliest timestamp")
-    return _union(frames)
+    every = spark.createDataFrame(slices, "table_name string, load_partition bigint")
+    return every.join(_union(frames), ["table_name", "load_partition"], "left").fillna(0, ["rows", "dated_rows", "late_rows"])
 
 
 def published_counts(spark: SparkSession, layout: ing.Layout, shapes: list[dict]) -> DataFrame:

@@ -12,6 +12,8 @@ principal that holds access on most tables spreads across all partitions.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ DEFAULT_AS_OF = "2024/12/31 00:00:00"
 # A permission-list literal: brackets around zero or more quoted strings
 # separated by commas, with optional spaces.
 _QUOTED = r"""'[^']*'|"[^"]*\""""
-_LIST = r"""^\[\s*(?:(?:'[^']*'|"[^"]*")(?:\s*,\s*(?:'[^']*'|"[^"]*"))*)?\s*\]$"""
+_LIST = r"""^\[\s*(?:(?:'[^']*'|"[^"]*")(?:\s*,\s*(?:'[^']*'|"[^"]*"))*)?\s*\]\z"""
 
 
 # --------------------------------------------------------------------------
@@ -166,8 +168,7 @@ def role_sync_additions(grants: DataFrame, inventory: DataFrame, mapping: DataFr
 
     Source rows are grants on inventory tables held by a parsed principal of
     type ``role`` whose name is a mapping's source role.  The target keeps the
-    source's account; ``select_only`` mappings give ``SELECT`` alone.  The
-    mapping is a small configuration table and is broadcast.
+    source's account; ``select_only`` mappings give ``SELECT`` alone.
     """
     parts = pr.parse(F.col("principal"))
     src = grants.join(inventory, ["schema_name", "table_name"], "left_semi").select(
@@ -175,8 +176,8 @@ def role_sync_additions(grants: DataFrame, inventory: DataFrame, mapping: DataFr
         parts["account"].alias("account"), parts["principal_type"].alias("ptype"),
         parts["principal_name"].alias("role"), parts["parsed"].alias("parsed"),
     ).filter(F.col("parsed") & (F.col("ptype") == "role"))
-    m = F.broadcast(mapping.select("target_name", "source_role", "target_type", "target_level",
-                                   F.coalesce("select_only", F.lit(False)).alias("select_only")))
+    m = mapping.select("target_name", "source_role", "target_type", "target_level",
+                                   F.coalesce("select_only", F.lit(False)).alias("select_only"))
     joined = src.join(m, F.col("role") == F.col("source_role"))
     target = pr.build(F.col("account"), F.col("target_type"), F.col("target_name"),
                       F.col("target_level"), region)
@@ -195,16 +196,15 @@ def role_sync_run(grants: DataFrame, inventory: DataFrame, mapping: DataFrame,
 
 
 def role_sync_closure(grants: DataFrame, inventory: DataFrame, mapping: DataFrame,
-                      region: str = pr.DEFAULT_REGION, max_passes: int = 1000) -> DataFrame:
+                      region: str = pr.DEFAULT_REGION) -> DataFrame:
     """Repeat sync until a pass adds nothing; report each added key with its pass number.
 
     Each pass's grants are checkpointed to the session's checkpoint folder, so
-    the plan stays short however long the mapping chains are.  Passes are
-    bounded by the longest chain; ``max_passes`` only guards against a bug.
+    the plan stays short however long the mapping chains are.
     """
     current = grants.select(*GRANT_COLUMNS).checkpoint()
     found = None
-    for k in range(1, max_passes + 1):
+    for k in itertools.count(1):
         added = role_sync_additions(current, inventory, mapping, region).checkpoint()
         if added.isEmpty():
             break
@@ -223,20 +223,17 @@ def role_driven_revokes(grants: DataFrame, inventory: DataFrame, mapping: DataFr
                         region: str = pr.DEFAULT_REGION) -> DataFrame:
     """Keys a mapped target holds on inventory tables that its source role does not grant.
 
-    The converse of sync: for each mapping, the target's keys (by the source
-    accounts the role appears under) that no source row would produce.  Only
-    reports; applying the result through :func:`apply_revokes` removes them.
+    The converse of sync: for each mapping, the target's keys, in every account
+    it holds any in, that no source row would produce.  That includes all keys
+    of a target whose source role has lost everything.  Only reports; applying the result through :func:`apply_revokes` removes them.
     """
     parts = pr.parse(F.col("principal"))
     inv = grants.join(inventory, ["schema_name", "table_name"], "left_semi")
-    roles = inv.select(parts["account"].alias("account"), parts["principal_type"].alias("ptype"),
-                       parts["principal_name"].alias("role"), parts["parsed"].alias("parsed")) \
-        .filter(F.col("parsed") & (F.col("ptype") == "role")).select("account", "role").distinct()
-    m = F.broadcast(mapping.select("target_name", "source_role", "target_type", "target_level",
-                                   F.coalesce("select_only", F.lit(False)).alias("select_only")))
-    targets = roles.join(m, F.col("role") == F.col("source_role")).select(
+    accounts = inv.where(parts["parsed"]).select(parts["account"].alias("account"), parts["principal_name"].alias("name")).distinct()
+    m = mapping.select("target_name", "source_role", "target_type", "target_level")
+    targets = accounts.join(m, F.col("name") == F.col("target_name")).select(
         pr.build(F.col("account"), F.col("target_type"), F.col("target_name"),
-                 F.col("target_level"), region).alias("principal"), "source_role", "select_only")
+                 F.col("target_level"), region).alias("principal"), "source_role").distinct()
     held = inv.join(targets, "principal")
     wanted = _sync_keys(grants, inventory, mapping, region)
     stale = held.select(*KEY, "source_role").join(wanted, KEY, "left_anti")
@@ -251,8 +248,8 @@ def _sync_keys(grants: DataFrame, inventory: DataFrame, mapping: DataFrame, regi
         parts["account"].alias("account"), parts["principal_type"].alias("ptype"),
         parts["principal_name"].alias("role"), parts["parsed"].alias("parsed"),
     ).filter(F.col("parsed") & (F.col("ptype") == "role"))
-    m = F.broadcast(mapping.select("target_name", "source_role", "target_type", "target_level",
-                                   F.coalesce("select_only", F.lit(False)).alias("select_only")))
+    m = mapping.select("target_name", "source_role", "target_type", "target_level",
+                                   F.coalesce("select_only", F.lit(False)).alias("select_only"))
     joined = src.join(m, F.col("role") == F.col("source_role"))
     target = pr.build(F.col("account"), F.col("target_type"), F.col("target_name"),
                       F.col("target_level"), region)

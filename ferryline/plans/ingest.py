@@ -32,7 +32,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -487,8 +487,26 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
     return out, [(r["table_name"], r["load_partition"]) for r in out]
 
 
+def common_type(types: set[str]) -> str:
+    """The type that holds the values of columns of all these types."""
+    if len(types) == 1:
+        return next(iter(types))
+    return "BIGINT" if types == {"INT", "BIGINT"} else "STRING"
+
+
+def as_text(value: Column, kind: str) -> Column:
+    """A typed value as text, the same for equal values of different types: whole numbers have no decimals."""
+    if kind == "DOUBLE":
+        whole = (value == F.floor(value)) & (F.abs(value) < 2**53)
+        return F.when(whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    return F.date_format(value, cc.TIMESTAMP_PATTERN) if kind == "TIMESTAMP" else value.cast("string")
+
+
 def table_shapes(report_rows: list[dict]) -> list[dict]:
-    """Per table: columns of the extract that wrote its latest slice, and whether it is partitioned."""
+    """Per table: columns of the extract that wrote its latest slice, and whether it is partitioned.
+
+    A column has the one type that holds the values of all slices.
+    """
     tables: dict[str, dict] = {}
     for r in report_rows:
         t = tables.setdefault(r["table_name"], {"table_name": r["table_name"], "latest": None,
@@ -502,8 +520,13 @@ def table_shapes(report_rows: list[dict]) -> list[dict]:
     for t in tables.values():
         slices = [(r["load_partition"], list(r["names"]), list(r["types"]))
                   for r in report_rows if r["table_name"] == t["table_name"]]
-        out.append({"table_name": t["table_name"], "names": list(t["latest"]["names"]),
-                    "types": list(t["latest"]["types"]), "partitioned": t["partitioned"],
+        held: dict = {}
+        for _, names, types in slices:
+            for n, ty in zip(names, types):
+                held.setdefault(n.lower(), set()).add(ty)
+        names = list(t["latest"]["names"])
+        out.append({"table_name": t["table_name"], "names": names,
+                    "types": [common_type(held[n.lower()]) for n in names], "partitioned": t["partitioned"],
                     "slices": slices})
     return out
 
@@ -675,7 +698,7 @@ def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict],
         listed = _listed_slices(spark, stage_root)
         staged = {p: r for p, r in by_table.get(table, {}).items()
                   if slice_dir("", p).lstrip("/") in listed}
-        members = {p: sorted(staged) if p is None else ([p] if p in staged else []) for p in parts}
+        members = {p: sorted(staged, key=lambda q: (q is not None, q or 0)) if p is None else ([p] if p in staged else []) for p in parts}
         needed = sorted({q for m in members.values() for q in m}, key=lambda q: (q is not None, q or 0))
         counts: dict = {}
         groups: dict = {}
@@ -713,26 +736,27 @@ def read_shape(spark: SparkSession, layout: Layout, shape: dict, root: str | Non
 
     Slices of one table can come from extracts typed differently (an exemplar
     in one group, inference in another).  Each group of slices is read with its
-    own types and cast by name (ignoring case) to the table's declared columns,
-    so the union has the declared schema; a declared column a slice lacks is NULL.
+    own types and brought by name (ignoring case) to the table's declared columns,
+    whose types hold every slice's values; a declared column a slice lacks is NULL.
     """
     root = root or f"{layout.target}/{shape['table_name']}"
     groups: dict = {}
     for p, names, types in shape.get("slices", []):
         groups.setdefault((tuple(names), tuple(types)), []).append(p)
-    if len(groups) <= 1:
+    if len(groups) <= 1:  # one group of slices has the table's own types
         return read_published(spark, layout, shape["table_name"], shape["names"], shape["types"], root=root)
     frames = []
     for (names, types), parts in groups.items():
         schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
         df = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", root) \
             .parquet(*[slice_dir(root, p) for p in parts])
-        lower = {n.lower(): n for n in names}
+        lower = {n.lower(): (n, t) for n, t in zip(names, types)}
         cols = []
         for n, t in zip(shape["names"], shape["types"]):
-            src = lower.get(n.lower())
-            c = F.col(f"`{src}`") if src else F.lit(None)
-            cols.append(c.try_cast(SPARK_TYPES[t]).alias(n))
+            src, own = lower.get(n.lower(), (None, None))
+            c = F.lit(None) if src is None else F.col(f"`{src}`")
+            c = as_text(c, own) if src is not None and t == "STRING" != own else c.cast(SPARK_TYPES[t])
+            cols.append(c.alias(n))
         frames.append(df.select(*cols, F.col("load_partition").cast("bigint").alias("load_partition")))
     out = frames[0]
     for f in frames[1:]:

@@ -117,3 +117,12 @@ def test_grant_twice_equals_once_and_revoke_all_is_a_name(spark):
                              ("dw", "t", A + "role/r", "SELECT", True)]
     revoked = sorted(tuple(r) for r in gr.apply_revokes(start, parsed).collect())
     assert revoked == [("dw", "t", A + "role/r", "SELECT", True)]
+
+
+def test_revokes_when_the_source_role_has_lost_everything(spark):
+    """The target's keys are stale even though its source role holds nothing any more."""
+    grants = spark.createDataFrame([("s", "t", "arn:aws:iam::000000000001:role/target", "SELECT", False), ("s", "t", "arn:x/y", "SELECT", False)],
+                                   "schema_name string, table_name string, principal string, permission string, grantable boolean")
+    inventory = spark.createDataFrame([("s", "t")], "schema_name string, table_name string")
+    mapping = spark.createDataFrame([("target", "gone", "role", "iam", None)], "target_name string, source_role string, target_type string, target_level string, select_only boolean")
+    assert [(r.principal, r.action) for r in gr.role_driven_revokes(grants, inventory, mapping).collect()] == [("arn:aws:iam::000000000001:role/target", "revoke")]
