@@ -58,7 +58,7 @@ def common_subsequence(a: list, b: list) -> int:
     return full & ~free
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, answer_share: float = 0.55, near: float = 0.3, block: int = 512) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, answer_share: float = 0.55, near: float = 0.45, block: int = 512) -> DataFrame:
     """Pairs of a document and a benchmark item that it leaks, with how closely it follows the item.
 
     A passage leaks an item if their longest common subsequence has at least
@@ -97,9 +97,9 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
         total = np.zeros(len(terms) + 1)
         for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
-            start, end = passages(words)
-            total[:-1] += np.bincount(term_rows(words, start, end, terms)[1], minlength=len(terms))
-            total[-1] += len(start)
+            at = np.minimum(np.searchsorted(terms, words.key), len(terms) - 1)
+            total[:-1] += np.bincount(at[terms[at] == words.key], minlength=len(terms))
+            total[-1] += len(passages(words)[0])
         yield sent(total)
 
     counts = add_up(docs.mapInArrow(count, "at long, part binary"), (len(terms) + 1,))
@@ -107,7 +107,7 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
     rarest = np.lexsort((counts[term], row))
     place = np.arange(len(row)) - np.searchsorted(row, row)
     use = np.unique(term[rarest][(place < 8) | (counts[term[rarest]] <= counts[-1] / 100)])
-    terms, weight = terms[use], np.log((counts[-1] + 1) / (counts[use] + 1)) + 1e-3
+    terms, weight = terms[use], np.maximum(np.log((counts[-1] + 1) / (counts[use] + 1)), 0) + 1e-3
 
     def vectors(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors as (row, term, value)."""
@@ -144,7 +144,7 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
     space = (basis @ turn[:, strength > strength.max() * 1e-9]).astype(np.float32)
     targets = dense.astype(np.float32) @ space
     targets /= np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]
-    rarity = np.log((counts[-1] + 1) / (counts[:-1] + 1))[np.searchsorted(np.unique(own.key), own.key)] + 1e-3
+    rarity = np.maximum(np.log((counts[-1] + 1) / (counts[:-1] + 1)), 0)[np.searchsorted(np.unique(own.key), own.key)] + 1e-3
     worth = [rarity[a:b] for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
     keys = [own.key[a:b].tolist() for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
     answers = []
