@@ -25,12 +25,12 @@ PASSAGE, STRIDE = 96, 32
 LEAKS = "doc_id long, item_id long, cosine double, common_words int, item_words int, answer_found boolean"
 
 
-def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of every passage: one each ``STRIDE`` words, until a text is covered."""
+def passages(words: Words, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every passage: one each ``stride`` words, until a text is covered."""
     n = words.counts
-    many = np.where(n > 0, 1 + np.maximum(0, -(-(n - PASSAGE) // STRIDE)), 0)
+    many = np.where(n > 0, 1 + np.maximum(0, -(-(n - PASSAGE) // stride)), 0)
     step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    start = np.repeat(words.first[:-1], many) + STRIDE * step
+    start = np.repeat(words.first[:-1], many) + stride * step
     return start, np.minimum(start + PASSAGE, np.repeat(words.first[1:], many))
 
 
@@ -122,14 +122,15 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
     probe = np.random.default_rng(0).normal(size=(len(terms), rank))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(terms), rank))
+        total, narrow = np.zeros((len(terms), rank)), probe.astype(np.float32)
         for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
-            row, term, value = vectors(words, *passages(words))
+            row, term, value = vectors(words, *passages(words, PASSAGE))  # each word once
+            value = value.astype(np.float32)
             if not len(row):
                 continue
             first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-            latent = np.add.reduceat(probe[term] * value[:, None], first)
+            latent = np.add.reduceat(narrow[term] * value[:, None], first)
             back = latent[np.cumsum(np.append(False, row[1:] != row[:-1]))] * value[:, None]
             order = np.argsort(term, kind="stable")
             first = np.flatnonzero(np.append(True, np.diff(term[order]) > 0))
