@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ def workspace(spark: SparkSession, data_dir: str, name: str, fresh: bool = False
     return f"{path}/{uuid.uuid4().hex[:12]}" if fresh else path
 
 
+#: Latest load per application, folder and routing rule, with the state of the inputs it saw.
 _LOADED: dict = {}
 #: The load whose tables each catalog database shows.
 _SHOWN: dict = {}
@@ -74,19 +76,18 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
                      database: str = "dw") -> tuple[ing.Layout, ing.LoadResult, list[dict]]:
     """The batch load of ``data_dir`` published in this application's workspace.
 
-    The load is incremental (see :mod:`ferryline.plans.ingest`): within one
-    application a second request finds every slice already published and only
-    re-registers the tables.
+    Within one application a second request reuses the load while the input
+    files are unchanged.  When files have changed, the incremental load (see
+    :mod:`ferryline.plans.ingest`) brings the published tables up to date.
     """
     layout = ing.Layout(root=workspace(spark, data_dir, f"warehouse_{rule}"), database=database, rule=rule)
     key = (spark.sparkContext.applicationId, data_dir, rule)
-    if _SHOWN.get(database) != key and spark.catalog.databaseExists(database):
-        for table in spark.catalog.listTables(database):  # definitions of another load's tables; their files stay
-            if table.tableType == "EXTERNAL":
-                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table.name}`")
+    if _SHOWN.get(database) != key:
+        _clear_catalog(spark, database)
     _SHOWN[database] = key
-    if key in _LOADED:
-        result, rows = _LOADED[key]
+    seen = tuple(tables.input_state(spark, data_dir, name) for name in ("landed_files", "extract_records"))
+    if key in _LOADED and _LOADED[key][2] == seen:
+        result, rows, _ = _LOADED[key]
         if not _registered(spark, database, rows):
             ing.register_tables(spark, layout, ing.table_shapes(rows))
     else:
@@ -94,10 +95,18 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
         er = read_table(spark, data_dir, "extract_records")
         result = ing.ingest(spark, lf, er, layout)
         rows = [r.asDict() for r in result.slices.collect()]
-        _LOADED[key] = (result, rows)
+        _LOADED[key] = (result, rows, seen)
     return layout, result, ing.table_shapes(rows)
 
 
+def _clear_catalog(spark: SparkSession, database: str) -> None:
+    """Drop the definitions of another load's tables; their files stay."""
+    if spark.catalog.databaseExists(database):
+        for table in spark.catalog.listTables(database):
+            if table.tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table.name}`")
+
+
 def _registered(spark: SparkSession, database: str, rows: list[dict]) -> bool:
     """Whether every registrable published table is in the catalog (one listing call)."""
     if not spark.catalog.databaseExists(database):
@@ -252,7 +261,7 @@ def per_role_access_files(spark, data_dir, as_of: str = AS_OF):
     """One dated access report folder per principal name; rows and tables per name."""
     listing = gr.access_listing(_grants(spark, data_dir), _inventory(spark, data_dir), as_of)
     root = workspace(spark, data_dir, "role_reports", fresh=True)
-    path = rep.write_report(listing.withColumn("role_folder", F.col("ROLE")), root, "access_by_role",
+    path = rep.write_report(listing.withColumn("role_folder", F.col("ROLE")).hint("rebalance", "role_folder"), root, "access_by_role",
                             as_of, partition_by=["role_folder"])
     text_schema = ", ".join(f"`{c}` string" for c in listing.columns + ["role_folder"])
     written = spark.read.option("header", True).option("multiLine", True).schema(text_schema).csv(path)
@@ -435,6 +444,20 @@ def ingest_single_extract(spark, data_dir, group: str = "core", extract_name: st
     return ing.ingest_extract(spark, lf, er, layout, group, extract_name)
 
 
+def load_into_warehouse(spark, data_dir, extract: tuple[str | None, str] | None = None):
+    """Load one extract again into the fully loaded warehouse; every slice with the load that wrote it.
+
+    ``extract`` is (group_name, extract_name); by default the one the batch load applies first.
+    """
+    lf, er = _lf_er(spark, data_dir)
+    layout = ing.Layout(root=workspace(spark, data_dir, "reload", fresh=True), database="dw_reload")
+    batch = ing.ingest(spark, lf, er, layout)
+    ing.ingest_extract(spark, lf, er, layout, *(extract or ing.first_applied(lf, er, layout)))
+    by = F.when(F.col("loaded_in") > batch.run, F.lit("single")).otherwise(F.lit("batch"))
+    return ing.published_slices(spark, layout).select("table_name", "load_partition", "rows", "group_name",
+                                                      by.alias("loaded_by"))
+
+
 def write_whole_table(spark, data_dir):
     """Replace each table with its latest whole-table extract; rows read back."""
     lf, er = _lf_er(spark, data_dir)
@@ -452,8 +475,7 @@ def write_table_partitions(spark, data_dir):
 
 def publish_stage_to_target(spark, data_dir):
     """Publish requested staged slices into a fresh target, verifying the stage first."""
-    layout, _, _ = loaded_warehouse(spark, data_dir)
-    rows = _LOADED[(spark.sparkContext.applicationId, data_dir, naming.SUFFIX)][1]
+    layout, rows, _ = _slices(spark, data_dir)
     lf, er = _lf_er(spark, data_dir)
     requested = landing.extracts_of(landing.manifest_from_current(landing.current_files(lf, er))) \
         .select("table_name", "load_partition").distinct().collect()
@@ -466,10 +488,13 @@ def publish_stage_to_target(spark, data_dir):
 
 
 def load_reconciliation(spark, data_dir):
-    """Source data records against published rows per slice."""
+    """Data records counted in the landed extracts against published rows per slice."""
     layout, rows, shapes = _slices(spark, data_dir)
-    log = spark.createDataFrame(rows, ing.LOG_SCHEMA).select(
-        "table_name", "load_partition", F.col("rows").alias("source_records"))
+    landed = landing.manifest_from_current(landing.current_files(*_lf_er(spark, data_dir))).groupBy(
+        "group_name", "extract_name").agg(F.sum(F.col("n_records") - 1).cast("bigint").alias("source_records"))
+    log = ex.join_nullsafe(
+        spark.createDataFrame(rows, ing.LOG_SCHEMA).select("table_name", "load_partition", "group_name", "extract_name"),
+        landed, ["group_name", "extract_name"], "left").select("table_name", "load_partition", "source_records")
     pub = chk.published_counts(spark, layout, shapes)
     out = ex.join_nullsafe(log, pub, ["table_name", "load_partition"], "left")
     pr_ = F.coalesce("published_rows", F.lit(0))
@@ -622,9 +647,17 @@ def late_partition_rows(spark, data_dir):
 
 
 def count_validation_report(spark, data_dir):
-    """Check-list count queries run against the published tables, saved as a dated report."""
-    loaded_warehouse(spark, data_dir)
-    out = chk.count_pair_checks(spark, read_table(spark, data_dir, "count_checks"))
+    """Check-list count queries run against the published tables, saved as a dated report.
+
+    Published tables have no owner, so the database of every owner on the list shows the same tables.
+    """
+    layout, _, shapes = loaded_warehouse(spark, data_dir)
+    checks = read_table(spark, data_dir, "count_checks")
+    for row in checks.select(F.lower("owner").alias("owner")).distinct().collect():
+        if row["owner"] != layout.database:
+            _clear_catalog(spark, row["owner"])
+            ing.register_tables(spark, replace(layout, database=row["owner"]), shapes)
+    out = chk.count_pair_checks(spark, checks)
     rep.write_report(out, workspace(spark, data_dir, "reports"), "count_validation", AS_OF_DATE)
     return out
 

@@ -60,7 +60,7 @@ def file_layouts(manifest: DataFrame, exemplar: DataFrame, dictionary: DataFrame
     if use_dictionary:
         d = dic.declared_layouts(dictionary).select(
             "table_name", F.col("names").alias("d_names"), F.col("types").alias("d_types"))
-        m = m.join(F.broadcast(d), "table_name", "left")
+        m = m.join(d, "table_name", "left")
     else:
         m = m.withColumn("d_names", F.lit(None).cast("array<string>")) \
              .withColumn("d_types", F.lit(None).cast("array<string>"))
@@ -121,11 +121,11 @@ def data_records(extract_records: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` must carry file_id and header_no; its other columns are kept.
     The file list is joined by file id; adaptive execution broadcasts it when
-    its measured size allows, and shuffles otherwise.  Records are parsed after
-    :func:`ferryline.sources.tables.spread`, so a record table stored in too
-    few splits is still parsed on every core.
+    its measured size allows, and shuffles otherwise.  Records are dealt evenly
+    (:func:`ferryline.sources.tables.spread`) before they get the file's columns
+    and are parsed, so few or uneven splits don't slow the parse.
     """
-    recs = tables.spread(extract_records.join(files, "file_id"), extract_records)
+    recs = tables.spread(extract_records.select("file_id", "record_no", "record")).join(files, "file_id")
     return recs.filter(F.col("record_no") != F.col("header_no")).withColumn(
         "cells", cc.split_cells(F.col("record"))
     )
@@ -241,7 +241,7 @@ def dictionary_typed_read(landed_files: DataFrame, extract_records: DataFrame,
     cur = landing.current_files(landed_files, extract_records)
     man = landing.manifest_from_current(cur)
     d = dic.declared_layouts(dictionary)
-    files = with_header_check(man.join(F.broadcast(d), "table_name"))
+    files = with_header_check(man.join(d, "table_name"))
     accepted = files.filter(F.col("issue").isNull()).select("file_id", "table_name", "header_no",
                                                            "names", "types")
     rejected = files.filter(F.col("issue").isNotNull()).groupBy("table_name").agg(

@@ -31,16 +31,18 @@ def file_stats(extract_records: DataFrame) -> DataFrame:
     """Per file: record count, the header's record number, the header and the last record.
 
     The header is the record with the smallest ``record_no``; a schema
-    exemplar's dummy row is its last record.  ``min_by``/``max_by`` are partial
-    aggregates, so even a file holding a third of all records is
-    combined in every map task before the shuffle.
+    exemplar's dummy row is its last record.  The numbers are hash-aggregated
+    without the text, combined in every map task before the shuffle; only the
+    two records they name are then picked, so no records are sorted.
     """
-    return extract_records.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.min("record_no").alias("header_no"),
-        F.min_by("record", "record_no").alias("header"),
-        F.max_by("record", "record_no").alias("last_record"),
-    )
+    numbers = extract_records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("record_no").alias("header_no"),
+        F.max("record_no").alias("last_no"))
+    first, last = F.col("record_no") == F.col("header_no"), F.col("record_no") == F.col("last_no")
+    texts = extract_records.join(numbers.drop("n_records"), "file_id").filter(first | last).groupBy("file_id").agg(
+        F.max(F.when(first, F.col("record"))).alias("header"),
+        F.max(F.when(last, F.col("record"))).alias("last_record"))
+    return numbers.drop("last_no").join(texts, "file_id", "left")
 
 
 def latest_per_path(listing: DataFrame) -> DataFrame:

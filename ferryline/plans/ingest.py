@@ -27,6 +27,7 @@ more files landed, or a streaming micro-batch does only the missing work.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -52,8 +53,8 @@ SLICE_COLUMNS = ["table_name", "load_partition", "group_name", "rows", "malforme
 LOG_SCHEMA = (
     "table_name string, load_partition bigint, group_name string, extract_name string, "
     "version string, rows bigint, malformed_rows bigint, last_landed timestamp, "
-    "n_data_columns int, names array<string>, types array<string>, ord_landed timestamp, "
-    "loaded_in int"
+    "n_data_columns int, names array<string>, types array<string>, stored array<string>, "
+    "ord_landed timestamp, loaded_in int"
 )
 
 
@@ -119,6 +120,9 @@ def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
                   rule: str = naming.SUFFIX, work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Checked manifest files and one row per extract with its order and rejection flag.
 
+    An extract's version covers its files, their record counts and its exemplar,
+    in a few bytes however many part files it has.
+
     With ``work`` (a folder on shared storage) the per-file statistics, one row
     per file from a single pass over the records, are written there once and all
     planning reads them.
@@ -137,8 +141,8 @@ def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
         F.first("has_exemplar").alias("has_exemplar"),
         F.max("landed_at").alias("last_landed"),
         F.bool_or(F.col("issue").isNotNull()).alias("rejected"),
-        F.array_join(F.array_sort(F.collect_list(F.concat_ws(
-            ":", F.col("file_id").cast("string"), F.col("n_records").cast("string")))), ",").alias("version"),
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.bit_xor(F.xxhash64("file_id", "n_records")).cast("string"),
+                    F.coalesce(F.max("exemplar_file_id").cast("string"), F.lit("-"))).alias("version"),
         F.min_by("found", "path").alias("first_names"),
         F.first("names", ignorenulls=True).alias("ex_names"),
         F.first("types", ignorenulls=True).alias("ex_types"),
@@ -171,7 +175,7 @@ def winners(extracts: DataFrame) -> DataFrame:
 
 def _read_log(spark: SparkSession, layout: Layout) -> tuple[DataFrame | None, int]:
     try:
-        log = spark.read.parquet(layout.log)
+        log = spark.read.schema(f"{LOG_SCHEMA}, run int").parquet(layout.log)
     except AnalysisException:
         return None, 0
     last = log.agg(F.max("run")).first()[0]
@@ -199,11 +203,14 @@ def _unique_names(names: list[str]) -> list[str]:
     return out
 
 
-def typed_select(parsed: DataFrame, names: list[str], types: list[str]) -> DataFrame:
-    """Typed columns from the cells array, by position; missing cells are NULL."""
+def typed_select(parsed: DataFrame, names: list[str], types: list[str], stored: list[str]) -> DataFrame:
+    """Typed columns from the cells array, by position; missing cells are NULL.
+
+    A cell must convert to the extract's own type and is kept in the table's.
+    """
     cols = [
-        cc.convert(F.try_element_at(F.col("cells"), F.lit(i + 1)), t).cast(SPARK_TYPES[t]).alias(n)
-        for i, (n, t) in enumerate(zip(names, types))
+        restate(cc.convert(F.try_element_at(F.col("cells"), F.lit(i + 1)), own), own, kept).alias(n)
+        for i, (n, own, kept) in enumerate(zip(names, types, stored))
     ]
     return parsed.select(*cols, "load_partition")
 
@@ -333,10 +340,8 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     win = winners(extracts).collect()
     previous, last_run = _read_log(spark, layout)
     run = last_run + 1
-    prev = {}
-    if previous is not None:
-        for r in previous.collect():
-            prev[(r["table_name"], r["load_partition"])] = r.asDict()
+    prev = {} if previous is None else {(r["table_name"], r["load_partition"]): r.asDict()
+                                        for r in previous.collect()}
 
     # Which slices need writing: changed winners; a changed whole winner rewrites its table.
     by_table: dict[str, list] = {}
@@ -345,36 +350,49 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     todo: dict[str, list] = {}
     static_tables = set()
     for table, ws in by_table.items():
-        changed = [w for w in ws if prev.get((table, w["load_partition"]), {}).get("version") != w["version"]
-                   or prev.get((table, w["load_partition"]), {}).get("extract_name") != w["extract_name"]]
-        stale = [k for k in prev if k[0] == table and k[1] not in {w["load_partition"] for w in ws}]
-        whole_changed = any(w["load_partition"] is None for w in changed) or stale
-        if whole_changed:
+        changed = [w for w in ws if _written_by(prev.get((table, w["load_partition"]))) != _written_by(w)]
+        if any(w["load_partition"] is None for w in changed):
             todo[table] = ws
             static_tables.add(table)
         elif changed:
             todo[table] = changed
+    keep = {(w["table_name"], w["load_partition"]) for w in win}
+    dropped = [r for k, r in prev.items() if k not in keep]
+    rewritten = {(t, w["load_partition"]) for t, ws in todo.items() for w in ws}
+    carried = [r for k, r in prev.items() if k in keep and k not in rewritten]
 
-    report_rows = []
-    written = []
+    written: list[dict] = []
     if todo:
-        report_rows, written = _load_winners(spark, layout, extract_records, files, todo,
-                                             static_tables, run)
-    # Slices carried over unchanged from the previous run.
-    new_keys = {(r["table_name"], r["load_partition"]) for r in report_rows}
-    keep = {(w["table_name"], w["load_partition"]) for w in win}
-    for k, r in prev.items():
-        if k in keep and k not in new_keys:
-            report_rows.append(r)
-    log = spark.createDataFrame(report_rows, LOG_SCHEMA)
-    if todo or previous is None:
-        log.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(layout.log)
+        written, carried = _load_winners(spark, layout, extract_records, files, todo, static_tables, run, carried)
+    _empty_slices(spark, layout, [r for r in dropped if r["table_name"] not in static_tables])
+    report_rows = written + carried
+    if todo or dropped or previous is None:
+        _write_log(spark, layout, report_rows, run)
     else:
         run = last_run
-    _define_and_register(spark, layout, report_rows)
-    slices = spark.read.parquet(layout.log).filter(F.col("run") == run).drop("run")
+    _define_and_register(spark, layout, report_rows, {r["table_name"] for r in dropped})
+    slices = spark.read.schema(f"{LOG_SCHEMA}, run int").parquet(layout.log).filter(F.col("run") == run).drop("run")
     rejected = files.filter(F.col("issue").isNotNull())
-    return LoadResult(slices=slices, run=run, written=written, rejected_files=rejected)
+    return LoadResult(slices=slices, run=run, written=[(r["table_name"], r["load_partition"]) for r in written],
+                      rejected_files=rejected)
+
+
+def _written_by(row: dict | None) -> tuple | None:
+    """The extract and version a slice comes from."""
+    return row and (row["group_name"], row["extract_name"], row["version"])
+
+
+def _write_log(spark: SparkSession, layout: Layout, rows: list[dict], run: int) -> None:
+    (spark.createDataFrame(rows, LOG_SCHEMA).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("run").parquet(layout.log))
+
+
+def _empty_slices(spark: SparkSession, layout: Layout, dropped: list[dict]) -> None:
+    """Leave no rows in slices that no extract fills any more; the table's other slices stay as they are."""
+    for r in dropped:
+        for root in (layout.stage, layout.target):
+            _empty(spark, r["names"], r["stored"]).write.mode("overwrite").parquet(
+                slice_dir(f"{root}/{r['table_name']}", r["load_partition"]))
 
 
 def _slice_filter(partitions: list):
@@ -391,8 +409,14 @@ def _slice_filter(partitions: list):
     return cond
 
 
-def _load_winners(spark, layout, extract_records, files, todo, static_tables, run):
-    """Parse, type, stage and publish the given winning extracts."""
+def _load_winners(spark, layout, extract_records, files, todo, static_tables, run, carried=()):
+    """Parse, type, stage and publish the given winning extracts.
+
+    ``carried`` are the log rows of published slices that stay.  A column has one
+    type in all slices of a table, so where a new extract widens a column, the
+    table's other slices are written again in the wider type.  Returns the log
+    rows of the new slices and of the carried ones.
+    """
     wanted = [(w["group_name"], w["extract_name"]) for ws in todo.values() for w in ws]
     keys = spark.createDataFrame(wanted, "group_name string, extract_name string")
     win_files = ex.join_nullsafe(
@@ -432,6 +456,13 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
                 got = inferred.get((w["group_name"], w["extract_name"]), {})
                 types = [got.get(i + 1, "STRING") for i in range(len(names))]
             w["names"], w["types"] = _unique_names(names), types
+    stays: dict[str, list] = {}
+    for r in carried:
+        stays.setdefault(r["table_name"], []).append(r)
+    for table, ws in todo.items():
+        held = column_types(ws + stays.get(table, []))
+        for w in ws:
+            w["stored"] = [held[n.lower()] for n in w["names"]]
 
     # Malformed rows and row counts per slice, in one pass.
     type_rows = [(w["group_name"], w["extract_name"], w["types"]) for ws in todo.values() for w in ws]
@@ -453,38 +484,64 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
         for w in ws:
             groups.setdefault((tuple(w["names"]), tuple(w["types"])), []).append(w)
         results = []
-        first = True
-        for (names, types), gws in groups.items():
-            names, types = list(names), list(types)
-            static = table in static_tables and first
-            first = False
+        for i, ((names, types), gws) in enumerate(groups.items()):
+            names, types, stored = list(names), list(types), gws[0]["stored"]
+            static = table in static_tables and i == 0
             parts = [w["load_partition"] for w in gws]
             rows = parsed.filter((F.col("table_name") == table) & _slice_filter(parts))
-            _write_slices(typed_select(rows, names, types), stage_root, static)
+            _write_slices(typed_select(rows, names, types, stored), stage_root, static)
             stage_counts = {p: counts.get((table, p), (0, 0))[0] for p in parts}
-            for p in parts:
-                if stage_counts[p] == 0:
-                    _empty(spark, names, types).write.mode("overwrite").parquet(slice_dir(stage_root, p))
-            pub = publish_slices(spark, stage_root, target_root, parts, names, types, static,
-                                 stage_counts)
-            for w, r in zip(gws, pub):
-                if r["status"] != "published":
-                    raise RuntimeError(f"publish of {table} slice {r['load_partition']} failed: {r}")
+            _publish_all(spark, table, stage_root, target_root, names, stored, static, stage_counts)
+            for w in gws:
                 n, m = counts.get((table, w["load_partition"]), (0, 0))
                 results.append({
                     "table_name": table, "load_partition": w["load_partition"],
                     "group_name": w["group_name"], "extract_name": w["extract_name"],
                     "version": w["version"], "rows": n, "malformed_rows": m,
                     "last_landed": w["last_landed"], "n_data_columns": len(names),
-                    "names": names, "types": types, "ord_landed": w["ord_landed"], "loaded_in": run,
+                    "names": names, "types": types, "stored": stored, "ord_landed": w["ord_landed"],
+                    "loaded_in": run,
                 })
-        return results
+        return results, _widen(spark, layout, table, stays.get(table, []), column_types(ws + stays.get(table, [])))
 
-    out = []
+    out, kept = [], [r for r in carried if r["table_name"] not in todo]
     with ThreadPoolExecutor(max_workers=layout.threads) as pool:
-        for res in pool.map(load_table, sorted(todo.items())):
-            out.extend(res)
-    return out, [(r["table_name"], r["load_partition"]) for r in out]
+        for new, old in pool.map(load_table, sorted(todo.items())):
+            out.extend(new)
+            kept.extend(old)
+    return out, kept
+
+
+def _publish_all(spark, table, stage_root, target_root, names, stored, static, stage_counts) -> None:
+    """Complete staged slices with the empty ones and publish them; raises when a count differs."""
+    for p, n in stage_counts.items():
+        if n == 0:
+            _empty(spark, names, stored).write.mode("overwrite").parquet(slice_dir(stage_root, p))
+    for r in publish_slices(spark, stage_root, target_root, list(stage_counts), names, stored, static, stage_counts):
+        if r["status"] != "published":
+            raise RuntimeError(f"publish of {table} slice {r['load_partition']} failed: {r}")
+
+
+def _widen(spark: SparkSession, layout: Layout, table: str, slices: list[dict], held: dict[str, str]) -> list[dict]:
+    """Write published slices again whose columns now need a wider type; returns their log rows."""
+    groups: dict = {}
+    out = []
+    for r in slices:
+        stored = [held[n.lower()] for n in r["names"]]
+        if stored != list(r["stored"]):
+            groups.setdefault((tuple(r["names"]), tuple(r["stored"])), []).append(r)
+        out.append({**r, "stored": stored})
+    stage_root, target_root = f"{layout.stage}/{table}", f"{layout.target}/{table}"
+    for (names, before), rs in groups.items():
+        names, stored = list(names), [held[n.lower()] for n in names]
+        schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, before)])
+        old = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", target_root).parquet(
+            *[slice_dir(target_root, r["load_partition"]) for r in rs])
+        _write_slices(old.select(*[restate(F.col(_q(n)), b, t).alias(n) for n, b, t in zip(names, before, stored)],
+                                 "load_partition"), stage_root, False)
+        _publish_all(spark, table, stage_root, target_root, names, stored, False,
+                     {r["load_partition"]: r["rows"] for r in rs})
+    return out
 
 
 def common_type(types: set[str]) -> str:
@@ -502,6 +559,20 @@ def as_text(value: Column, kind: str) -> Column:
     return F.date_format(value, cc.TIMESTAMP_PATTERN) if kind == "TIMESTAMP" else value.cast("string")
 
 
+def restate(value: Column, have: str, want: str) -> Column:
+    """A value of one published type in a type that holds it."""
+    return as_text(value, have) if want == "STRING" != have else value.cast(SPARK_TYPES[want])
+
+
+def column_types(slices: list[dict]) -> dict[str, str]:
+    """Per column of a table, its name in lower case: the one type that holds the values of all slices."""
+    held: dict[str, set] = {}
+    for s in slices:
+        for n, t in zip(s["names"], s["types"]):
+            held.setdefault(n.lower(), set()).add(t)
+    return {n: common_type(types) for n, types in held.items()}
+
+
 def table_shapes(report_rows: list[dict]) -> list[dict]:
     """Per table: columns of the extract that wrote its latest slice, and whether it is partitioned.
 
@@ -513,26 +584,27 @@ def table_shapes(report_rows: list[dict]) -> list[dict]:
                                                 "partitioned": False})
         if r["load_partition"] is not None:
             t["partitioned"] = True
-        key = (r["ord_landed"], r["load_partition"] is not None)
+        key = (r["ord_landed"], r["extract_name"], r["group_name"] or "", r["load_partition"] is not None)
         if t["latest"] is None or key > t["latest_key"]:
             t["latest"], t["latest_key"] = r, key
     out = []
     for t in tables.values():
-        slices = [(r["load_partition"], list(r["names"]), list(r["types"]))
-                  for r in report_rows if r["table_name"] == t["table_name"]]
-        held: dict = {}
-        for _, names, types in slices:
-            for n, ty in zip(names, types):
-                held.setdefault(n.lower(), set()).add(ty)
+        rows = [r for r in report_rows if r["table_name"] == t["table_name"]]
+        held = column_types(rows)
         names = list(t["latest"]["names"])
-        out.append({"table_name": t["table_name"], "names": names,
-                    "types": [common_type(held[n.lower()]) for n in names], "partitioned": t["partitioned"],
-                    "slices": slices})
+        out.append({"table_name": t["table_name"], "names": names, "types": [held[n.lower()] for n in names],
+                    "partitioned": t["partitioned"],
+                    "slices": [(r["load_partition"], list(r["names"]), list(r["types"])) for r in rows]})
     return out
 
 
-def _define_and_register(spark: SparkSession, layout: Layout, report_rows: list[dict]) -> None:
+def _define_and_register(spark: SparkSession, layout: Layout, report_rows: list[dict],
+                         dropped: set[str] = frozenset()) -> None:
+    """Define and register all published tables; ``dropped`` names tables that may have lost their last slice."""
     shapes = table_shapes(report_rows)
+    for table in dropped - {s["table_name"] for s in shapes}:
+        if CATALOG_NAME.match(table):
+            spark.sql(f"DROP TABLE IF EXISTS {_q(layout.database)}.{_q(table)}")
     if not shapes:
         return
     ddl_rows = [(s["table_name"], table_definition(layout.database, s["table_name"], s["names"], s["types"],
@@ -569,34 +641,52 @@ def _extract_plan(row) -> dict:
 
 def ingest_extract(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
                    layout: Layout, group: str | None, extract_name: str) -> DataFrame:
-    """Load one named extract of one group: route, read, stage, publish, define.
+    """Load one named extract of one group, as if it had landed last: route, read, stage, publish, define.
 
     Raises when no current landing file of the group carries that extract name.
     A NULL partition replaces the whole table; a number replaces that slice only.
-    Returns one row: table_name, load_partition, has_exemplar, rows,
-    malformed_rows, rejected_files.
+    All other slices, tables and definitions of the warehouse stay.  An extract
+    with a rejected file changes nothing, as in the batch load.  Returns one row:
+    table_name, load_partition, has_exemplar, rows, malformed_rows, rejected_files.
     """
     files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
-    grp = F.col("group_name").isNull() if group is None else (F.col("group_name") == group)
-    found = extracts.filter(grp & (F.col("extract_name") == extract_name)).collect()
+    mine = F.col("group_name").eqNullSafe(F.lit(group)) & (F.col("extract_name") == extract_name)
+    found = extracts.filter(mine).collect()
     if not found:
         raise ValueError(f"no current extract {extract_name!r} in group {group!r}")
     w = _extract_plan(found[0])
-    rejected = files.filter(grp & (F.col("extract_name") == extract_name)
-                            & F.col("issue").isNotNull()).count()
-    static = {w["table_name"]} if w["load_partition"] is None else set()
-    rows, _ = _load_winners(spark, layout, extract_records, files, {w["table_name"]: [w]}, static, 1)
-    log = spark.createDataFrame(rows, LOG_SCHEMA)
-    log.withColumn("run", F.lit(1)).write.mode("append").partitionBy("run").parquet(layout.log)
-    _define_and_register(spark, layout, rows)
-    r = rows[0]
+    table, part = w["table_name"], w["load_partition"]
+    n, malformed = 0, 0
+    if not w["rejected"]:
+        previous, last_run = _read_log(spark, layout)
+        prev = [] if previous is None else [r.asDict() for r in previous.collect()]
+        stays = [r for r in prev if r["table_name"] != table or (part is not None and r["load_partition"] != part)]
+        w["ord_landed"] = max([w["last_landed"]] + [r["ord_landed"] + dt.timedelta(microseconds=1) for r in stays])
+        new, stays = _load_winners(spark, layout, extract_records, files, {table: [w]},
+                                   {table} if part is None else set(), last_run + 1, stays)
+        _write_log(spark, layout, new + stays, last_run + 1)
+        _define_and_register(spark, layout, new + stays)
+        n, malformed = new[0]["rows"], new[0]["malformed_rows"]
+    rejected = files.filter(mine & F.col("issue").isNotNull()).count()
     return spark.createDataFrame(
-        [(r["table_name"], r["load_partition"], bool(w["has_exemplar"]), r["rows"], r["malformed_rows"],
-          rejected)],
+        [(table, part, bool(w["has_exemplar"]), n, malformed, rejected)],
         "table_name string, load_partition bigint, has_exemplar boolean, rows bigint, "
         "malformed_rows bigint, rejected_files bigint")
 
 
+def first_applied(landed_files: DataFrame, extract_records: DataFrame, layout: Layout) -> tuple[str | None, str]:
+    """Group and name of the extract that a batch load applies first."""
+    _, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
+    r = extracts.filter(~F.col("rejected")).orderBy("last_landed", "extract_name", "group_name").first()
+    return r["group_name"], r["extract_name"]
+
+
+def published_slices(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The load log's rows for the slices that are published now."""
+    log, _ = _read_log(spark, layout)
+    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+
+
 def replace_whole_tables(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
                          layout: Layout) -> DataFrame:
     """Replace every table that has a whole-table extract with its latest one.
@@ -615,7 +705,7 @@ def replace_whole_tables(spark: SparkSession, landed_files: DataFrame, extract_r
     rows, _ = _load_winners(spark, layout, extract_records, files, todo, set(todo), 2)
     out = []
     for r in rows:
-        back = read_published(spark, layout, r["table_name"], r["names"], r["types"])
+        back = read_published(spark, layout, r["table_name"], r["names"], r["stored"])
         n = back.agg(F.count(F.lit(1)), F.sum(F.hash(*[F.col(f"`{c}`") for c in r["names"]]))).first()[0]
         out.append((r["table_name"], r["group_name"], r["extract_name"], n))
     return spark.createDataFrame(out, "table_name string, group_name string, extract_name string, rows bigint")
@@ -647,13 +737,14 @@ def two_partition_loads(spark: SparkSession, landed_files: DataFrame, extract_re
                 last[r["load_partition"]] = _extract_plan(r)
             if last:
                 loads[load][table] = list(last.values())
-    final: dict = {}
+    final: list[dict] = []
     for load in (1, 2):
         if loads[load]:
-            written, _ = _load_winners(spark, layout, extract_records, files, loads[load], set(), load)
-            for w in written:
-                final[(w["table_name"], w["load_partition"])] = (w["rows"], load)
-    return spark.createDataFrame([(t, p, n, load) for (t, p), (n, load) in final.items()],
+            now = {(t, w["load_partition"]) for t, ws in loads[load].items() for w in ws}
+            stays = [r for r in final if (r["table_name"], r["load_partition"]) not in now]
+            written, stays = _load_winners(spark, layout, extract_records, files, loads[load], set(), load, stays)
+            final = written + stays
+    return spark.createDataFrame([(r["table_name"], r["load_partition"], r["rows"], r["loaded_in"]) for r in final],
                                  "table_name string, load_partition bigint, rows bigint, written_in int")
 
 
@@ -704,7 +795,7 @@ def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict],
         groups: dict = {}
         for q in needed:
             r = staged[q]
-            groups.setdefault((tuple(r["names"]), tuple(r["types"])), []).append(q)
+            groups.setdefault((tuple(r["names"]), tuple(r["stored"])), []).append(q)
         for (names, types), qs in groups.items():
             for res in publish_slices(spark, stage_root, f"{target_root}/{table}", qs, list(names),
                                       list(types), static=False):
@@ -732,33 +823,5 @@ def publish_requested(spark: SparkSession, layout: Layout, log_rows: list[dict],
 
 
 def read_shape(spark: SparkSession, layout: Layout, shape: dict, root: str | None = None) -> DataFrame:
-    """A published table read slice group by slice group, each with the schema it was written with.
-
-    Slices of one table can come from extracts typed differently (an exemplar
-    in one group, inference in another).  Each group of slices is read with its
-    own types and brought by name (ignoring case) to the table's declared columns,
-    whose types hold every slice's values; a declared column a slice lacks is NULL.
-    """
-    root = root or f"{layout.target}/{shape['table_name']}"
-    groups: dict = {}
-    for p, names, types in shape.get("slices", []):
-        groups.setdefault((tuple(names), tuple(types)), []).append(p)
-    if len(groups) <= 1:  # one group of slices has the table's own types
-        return read_published(spark, layout, shape["table_name"], shape["names"], shape["types"], root=root)
-    frames = []
-    for (names, types), parts in groups.items():
-        schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
-        df = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", root) \
-            .parquet(*[slice_dir(root, p) for p in parts])
-        lower = {n.lower(): (n, t) for n, t in zip(names, types)}
-        cols = []
-        for n, t in zip(shape["names"], shape["types"]):
-            src, own = lower.get(n.lower(), (None, None))
-            c = F.lit(None) if src is None else F.col(f"`{src}`")
-            c = as_text(c, own) if src is not None and t == "STRING" != own else c.cast(SPARK_TYPES[t])
-            cols.append(c.alias(n))
-        frames.append(df.select(*cols, F.col("load_partition").cast("bigint").alias("load_partition")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """A published table read with its declared columns; a column that a slice lacks is NULL there."""
+    return read_published(spark, layout, shape["table_name"], shape["names"], shape["types"], root=root)

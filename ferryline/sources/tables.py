@@ -10,18 +10,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than there are cores.
-
-    A table stored as one large file with one row group is scanned by a single
-    task, and so would be everything up to the first shuffle (record parsing,
-    map-side aggregation).  Round-robin repartitioning then spreads rows evenly,
-    whatever their keys.  When the scan already has enough splits, as large
-    tables on a cluster do, the input is returned unchanged and no shuffle is added.
-    ``source`` is the scan whose splits decide (default ``df`` itself), so a
-    derived plan can be spread by its input's layout without planning it.
+def input_state(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Names, sizes and times of an input table's files; it changes when files land or are replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a table's rows evenly over the cluster, whatever its files and keys.
+
+    Row groups can differ a lot in size, and one large row group is scanned by
+    one task, as would be everything up to the first shuffle.  Costly work on
+    single rows, such as parsing, is therefore put behind one even shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if (source if source is not None else df).rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    return df.hint("repartition")

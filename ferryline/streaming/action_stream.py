@@ -7,6 +7,7 @@ associative max per key, so the state after any sequence of batches equals the
 state of the whole log, whatever the arrival order, and duplicate deliveries of
 an action id change nothing.  Each batch writes the new state and the grants
 derived from it to fresh folders; the stream's checkpoint records progress.
+After a stop the next batch goes on from the newest complete version there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.operators import grants as gr
+from ferryline.streaming.landing_stream import latest_version
 
 STATE_SCHEMA = ("schema_name string, table_name string, principal string, permission string, "
                 "last struct<ord:struct<submitted_at:timestamp,action_id:bigint>,action:string>, "
@@ -51,23 +53,21 @@ def run_action_stream(spark: SparkSession, actions_source: str, start_grants: Da
                       checkpoint_root: str, output_root: str, region: str) -> DataFrame:
     """Run the request stream until caught up; return the current grants."""
     schema = spark.read.parquet(actions_source).schema
-    versions: list[str] = []
 
     def apply(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         parsed = gr.parse_access_actions(df.dropDuplicates(["action_id"]), region)
         new = batch_state(parsed)
-        if versions:
-            new = merge_state(s.read.parquet(f"{versions[-1]}/state"), new)
+        last = latest_version(s, output_root, "grants", before=batch_id)
+        if last:
+            new = merge_state(s.read.parquet(f"{last}/state"), new)
         out = f"{output_root}/v={batch_id}"
         new.write.mode("overwrite").parquet(f"{out}/state")
         grants_from_state(start_grants, s.read.parquet(f"{out}/state")) \
             .write.mode("overwrite").parquet(f"{out}/grants")
-        versions.append(out)
 
     q = (spark.readStream.schema(schema).parquet(actions_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{checkpoint_root}/actions").trigger(availableNow=True).start())
     q.awaitTermination()
-    if not versions:
-        return start_grants.select(*gr.GRANT_COLUMNS)
-    return spark.read.parquet(f"{versions[-1]}/grants")
+    last = latest_version(spark, output_root, "grants")
+    return spark.read.parquet(f"{last}/grants") if last else start_grants.select(*gr.GRANT_COLUMNS)

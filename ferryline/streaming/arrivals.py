@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.streaming.landing_stream import append_batch
+from ferryline.streaming.landing_stream import append_batch, latest_version
 
 
 def hourly_arrivals(files: DataFrame) -> DataFrame:
@@ -31,22 +31,18 @@ def run_arrivals_stream(spark: SparkSession, listing_source: str, checkpoint_roo
                         bronze_root: str, output_root: str) -> DataFrame:
     """Run the listing stream until caught up; return the latest hourly view."""
     schema = spark.read.parquet(listing_source).schema
-    latest: list[str] = []
 
     def update(df: DataFrame, batch_id: int) -> None:
         append_batch(df.select("file_id", "group_name", "path", "size_bytes", "landed_at"),
                      bronze_root, batch_id)
         s = df.sparkSession
-        out = f"{output_root}/v={batch_id}"
-        hourly_arrivals(s.read.parquet(bronze_root)).write.mode("overwrite").parquet(out)
-        latest.append(out)
+        hourly_arrivals(s.read.parquet(bronze_root)).write.mode("overwrite").parquet(f"{output_root}/v={batch_id}")
 
     q = (spark.readStream.schema(schema).parquet(listing_source).writeStream.foreachBatch(update)
          .option("checkpointLocation", f"{checkpoint_root}/arrivals").trigger(availableNow=True).start())
     q.awaitTermination()
-    if not latest:
-        return hourly_arrivals(spark.createDataFrame([], schema))
-    return spark.read.parquet(latest[-1])
+    last = latest_version(spark, output_root)
+    return spark.read.parquet(last) if last else hourly_arrivals(spark.createDataFrame([], schema))
 
 
 # Reference SQL (DuckDB dialect) for the final hourly view over the whole listing, used by the tests.

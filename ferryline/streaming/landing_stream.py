@@ -13,6 +13,7 @@ checkpoint folders, load progress in the load log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.plans import ingest as ing
@@ -27,10 +28,26 @@ def read_bronze(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything stored so far (empty with the given schema when nothing has arrived)."""
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def latest_version(spark: SparkSession, root: str, part: str = "", before: int | None = None) -> str | None:
+    """The newest completely written ``<root>/v=<batch id>``, if any.
+
+    A version counts once its folder ``part`` is complete.  A batch passes its own
+    id as ``before``, so that a replayed batch doesn't build on its own result.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = hadoop.Path(f"{root}/v=*/{part}/_SUCCESS" if part else f"{root}/v=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    ids = [int(f.getPath().toString().rsplit("/v=", 1)[1].split("/")[0]) for f in found]
+    ids = [i for i in ids if before is None or i < before]
+    return f"{root}/v={max(ids)}" if ids else None
+
+
 def run_landing_stream(spark: SparkSession, listing_source: str, records_source: str,
                        layout: ing.Layout, checkpoint_root: str, bronze_root: str,
                        available_now: bool = True) -> ing.LoadResult | None:

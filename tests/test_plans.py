@@ -31,7 +31,8 @@ def test_no_pair_producing_joins(spark, data_root, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_file_statistics_aggregate_map_side(spark, data_root):
+def test_file_statistics_aggregate_map_side_without_the_text(spark, data_root):
     er = jobs.read_table(spark, f"{data_root}/sf0.01", "extract_records")
     plan = _formatted(landing.file_stats(er))
-    assert "partial_min_by" in plan and "partial_count" in plan
+    counting = [step for step in plan.split("\n\n") if "partial_count" in step]
+    assert counting and all("HashAggregate" in step and "record#" not in step for step in counting)
