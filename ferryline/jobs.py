@@ -242,6 +242,11 @@ def replay_access_actions(spark, data_dir):
     return gr.replay_actions(_grants(spark, data_dir), _parsed_actions(spark, data_dir))
 
 
+def access_history(spark, data_dir):
+    """Periods in which each principal held each permission, from the listings and the request log."""
+    return gr.access_history(_grants(spark, data_dir), _parsed_actions(spark, data_dir))
+
+
 def unapplied_grant_requests(spark, data_dir):
     """Grant requests the current listings do not show."""
     return gr.unapplied_grant_requests(_grants(spark, data_dir), _parsed_actions(spark, data_dir))

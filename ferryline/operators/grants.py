@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferryline.functions import principals as pr
@@ -282,6 +282,30 @@ def replay_actions(grants: DataFrame, parsed_actions: DataFrame) -> DataFrame:
     return both.filter(present).select(*KEY, grantable.alias("grantable"))
 
 
+def access_history(grants: DataFrame, parsed_actions: DataFrame) -> DataFrame:
+    """Periods in which each key was held with the same grant option.
+
+    held_from is NULL for access held from the start, held_to for access that
+    never ended.  Requests are first reduced to the state after each moment, so
+    only moments, not requests, are ordered within a key; requests that change
+    nothing and states that last no time show no period.
+    """
+    moments = request_keys(parsed_actions).groupBy(*KEY, F.col("submitted_at").alias("at")).agg(
+        (F.max_by("action", "action_id") == "grant").alias("held"), F.bool_or(F.col("action") == "revoke").alias("revoked"),
+        F.lit(False).alias("option"))
+    start = grants.select(*KEY, F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("held"),
+                          F.lit(False).alias("revoked"), F.coalesce("grantable", F.lit(False)).alias("option"))
+    in_time = Window.partitionBy(*KEY).orderBy(F.col("at").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The grant option comes only from the start and is lost with the first revoke.
+    option = F.max("option").over(so_far) & ~F.max("revoked").over(so_far)
+    states = start.unionByName(moments).withColumn("state", F.struct("held", (F.col("held") & option).alias("grantable")))
+    changes = states.withColumn("before", F.lag("state").over(in_time)).filter(
+        F.col("before").isNull() | (F.col("before") != F.col("state")))
+    return changes.withColumn("held_to", F.lead("at").over(in_time)).filter("state.held").select(
+        *KEY, "state.grantable", F.col("at").alias("held_from"), "held_to")
+
+
 # --------------------------------------------------------------------------
 # Audits
 # --------------------------------------------------------------------------
