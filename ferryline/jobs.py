@@ -427,6 +427,15 @@ def ingest_landing_batch(spark, data_dir):
     return ing.slice_report(result)
 
 
+def landing_file_outcomes(spark, data_dir):
+    """What the batch load made of every landed file; the rejected ones are saved as a dated report."""
+    layout = ing.Layout(root=workspace(spark, data_dir, "outcomes", fresh=True))
+    out = ing.materialize(ing.file_outcomes(*_lf_er(spark, data_dir), layout), f"{layout.root}/files")
+    rejected = out.filter(F.col("outcome").isin("header_mismatch", "extract_rejected"))
+    rep.write_report(rejected, workspace(spark, data_dir, "reports"), "rejected_files", AS_OF_DATE, files=None)
+    return out
+
+
 def ingest_six_digit_rule(spark, data_dir):
     """Batch load routed by the anchored six-digit rule."""
     _, result, _ = loaded_warehouse(spark, data_dir, rule=naming.SIX_DIGIT, database="dw_six_digit")

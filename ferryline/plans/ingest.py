@@ -173,6 +173,30 @@ def winners(extracts: DataFrame) -> DataFrame:
                       F.col("whole_ord").isNotNull().alias("table_has_whole"))
 
 
+def file_outcomes(landed_files: DataFrame, extract_records: DataFrame, layout: Layout) -> DataFrame:
+    """What a batch load makes of every landed file: one row per file id with its outcome.
+
+    ``no_records``, ``old_version`` (its path has a newer file), ``header_mismatch``,
+    ``extract_rejected`` (for another file of its extract), ``replaced`` (a later
+    extract took its slice) or ``live``.
+    """
+    files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
+    keys = ["group_name", "extract_name"]
+    judged = ex.join_nullsafe(files.select("file_id", "issue", *keys), extracts.select(*keys, "rejected"), keys)
+    live = winners(extracts).select(*keys, F.lit(True).alias("live"))
+    judged = ex.join_nullsafe(judged, live, keys, "left").select("file_id", "issue", "rejected", "live")
+    table, part = naming.route(F.col("extract_name"), layout.rule)
+    records = extract_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    outcome = (F.when(F.col("n").isNull(), "no_records").when(F.col("rejected").isNull(), "old_version")
+               .when(F.col("issue").isNotNull(), "header_mismatch").when(F.col("rejected"), "extract_rejected")
+               .when(F.col("live"), "live").otherwise("replaced"))
+    return (landing.unique_listing(landed_files).filter(F.col("path").startswith(landing.LANDING_ROOT))
+            .withColumn("extract_name", naming.extract_name(F.col("path"), F.col("group_name")))
+            .join(records, "file_id", "left").join(judged, "file_id", "left")
+            .select("file_id", "path", "group_name", table.alias("table_name"), part.alias("load_partition"),
+                    F.coalesce(F.col("n") - 1, F.lit(0)).alias("data_records"), outcome.alias("outcome")))
+
+
 def _read_log(spark: SparkSession, layout: Layout) -> tuple[DataFrame | None, int]:
     try:
         log = spark.read.schema(f"{LOG_SCHEMA}, run int").parquet(layout.log)
