@@ -16,7 +16,7 @@ def _inputs(spark, files: dict[str, list[str]]):
     """Landing tables from path -> records; files land an hour apart in the given order."""
     listing, records = [], []
     for i, (path, lines) in enumerate(files.items(), 1):
-        group = None if path.startswith("/schema") else "core"
+        group = None if path.startswith("/schemas") else "core"
         listing.append((i, group, path, 10, dt.datetime(2024, 5, 1, i)))
         records += [(i, n, line) for n, line in enumerate(lines)]
     return (spark.createDataFrame(listing, "file_id bigint, group_name string, path string, size_bytes bigint, "
@@ -61,3 +61,14 @@ def test_one_extract_into_a_used_warehouse(spark):
         row = ing.ingest_extract(spark, listing, records, layout, "core", "T_202401.csv").first()
         assert (row["load_partition"], row["rows"], row["rejected_files"]) == (202401, 1, 0)
         assert _table(spark, "dw_used.T") == [(1, 202401), (2, 202402)] and _table(spark, "dw_used.ONLY") == [(3,)]
+
+
+def test_a_late_exemplar_types_or_rejects_what_was_loaded(spark):
+    layout = _layout("dw_late")
+    files = {JAN: ["K", "1"], ONLY: ["K", "3"]}
+    ing.ingest(spark, *_inputs(spark, files), layout)
+    late = files | {"/schemas/core/T.csv": ["K", "text"], "/schemas/core/ONLY.csv": ["OTHER", "1"]}
+    result = ing.ingest(spark, *_inputs(spark, late), layout)
+    assert [(r["table_name"], r["loaded_in"]) for r in result.slices.collect()] == [("T", 2)]
+    assert _table(spark, "dw_late.T") == [("1", 202401)]
+    assert not spark.catalog.tableExists("dw_late.ONLY")
