@@ -30,6 +30,8 @@ ABOUT = ("ids", "text_keys", "lengths")
 SHAPES = [(CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (3 * HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 #: Steps of back-propagation, and texts or stretches of text that are read side by side.
 WINDOW, STREAMS = 16, 256
+#: States whose class scores fit a core's cache, and words whose texts are scored side by side.
+ROWS, TOGETHER = 512, 1 << 22
 
 
 def endings(words: Words) -> np.ndarray:
@@ -51,18 +53,37 @@ class Network:
 
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after reading one class in each stream, and what a backward step needs."""
-        given, carried = self.enter[tokens] + self.bias, state @ self.recur
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])))
+        given, carried = self.enter[tokens], state @ self.recur
+        given += self.bias
+        gates = given[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
         return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * HIDDEN :]
 
+    def levels(self, states: np.ndarray) -> np.ndarray:
+        """Score of every class as the next one, less the highest score."""
+        scores = states @ self.leave
+        scores += self.level
+        scores -= scores.max(1, keepdims=True)
+        return scores
+
     def chances(self, states: np.ndarray) -> np.ndarray:
         """Natural log probability of every class as the next one."""
-        scores = states @ self.leave + self.level
-        scores -= scores.max(1, keepdims=True)
+        scores = self.levels(states)
         return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
+    def chance_of(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural log probability of one class for each state."""
+        out = np.empty(len(states), states.dtype)
+        for at in range(0, len(states), ROWS):
+            scores = self.levels(states[at : at + ROWS])
+            chosen = scores[np.arange(len(scores)), target[at : at + ROWS]]
+            out[at : at + ROWS] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+        return out
+
     def learn(self, text: np.ndarray, rate: float = 0.004) -> None:
         """Read a long row of classes in parallel streams and update the weights after every window."""
         streams = min(STREAMS, max(1, len(text) // (64 * WINDOW)))
@@ -82,26 +103,33 @@ class Network:
             steps.append(self.step(tokens, state))
             state = steps[-1][0]
         states = np.concatenate([s[0] for s in steps])
-        error = np.exp(self.chances(states))
-        error[np.arange(len(error)), target.ravel()] -= 1
-        error /= len(error)
-        grown = np.zeros_like(self.weights)
+        grown, wanted = np.zeros_like(self.weights), target.ravel()
         enter, recur, bias, leave, level = Network.views(grown)
-        leave += states.T @ error
-        level += error.sum(0)
-        back = (error @ self.leave.T).reshape(len(given), -1, HIDDEN)
+        back = np.empty_like(states)
+        for at in range(0, len(states), ROWS):
+            some, error = states[at : at + ROWS], self.levels(states[at : at + ROWS])
+            np.exp(error, out=error)
+            error /= error.sum(1, keepdims=True) * len(states)
+            error[np.arange(len(error)), wanted[at : at + ROWS]] -= 1 / len(states)
+            leave += some.T @ error
+            level += error.sum(0)
+            back[at : at + ROWS] = error @ self.leave.T
+        back = back.reshape(len(given), -1, HIDDEN)
         after = np.zeros_like(state)
-        slopes = []
+        slopes = np.empty((*given.shape, 3 * HIDDEN), np.float32)  # towards the input of each step
+        inner = np.empty_like(slopes)  # towards what each step takes from the state
         for i in range(len(given) - 1, -1, -1):
             _, keep, reset, fresh, carried = steps[i]
             change = back[i] + after
-            new = change * (1 - keep) * (1 - fresh**2)
-            both = np.concatenate([change * (before[i] - fresh) * keep * (1 - keep), new * carried * reset * (1 - reset)], 1)
-            inner = np.concatenate([both, new * reset], 1)
-            recur += before[i].T @ inner
-            after = (inner @ self.recur.T + change * keep) * (given[i] > 0)[:, None]
-            slopes.append(np.concatenate([both, new], 1))
-        slopes, tokens = np.concatenate(slopes[::-1]), given.ravel()
+            new = change * (1 - keep) * (1 - fresh * fresh)
+            slopes[i, :, :HIDDEN] = change * (before[i] - fresh) * keep * (1 - keep)
+            slopes[i, :, HIDDEN : 2 * HIDDEN] = new * carried * reset * (1 - reset)
+            slopes[i, :, 2 * HIDDEN :] = new
+            inner[i, :, : 2 * HIDDEN] = slopes[i, :, : 2 * HIDDEN]
+            inner[i, :, 2 * HIDDEN :] = new * reset
+            after = (inner[i] @ self.recur.T + change * keep) * (given[i] > 0)[:, None]
+        recur += np.concatenate(before).T @ inner.reshape(-1, 3 * HIDDEN)
+        slopes, tokens = slopes.reshape(-1, 3 * HIDDEN), given.ravel()
         bias += slopes.sum(0)
         order = np.argsort(tokens, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(tokens[order]) > 0))
@@ -122,20 +150,22 @@ class Network:
         """Log10 probability of the classes of each text and of its end.  The state is carried from its first word to its last."""
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
-        size, start, total = size[order], first[:-1][order], np.zeros(len(size))
-        state, given = np.zeros((len(size), HIDDEN), np.float32), np.zeros(len(size), np.int64)
-        states, targets, texts = [], [], []
-        for at in range(int(size.max(initial=-1)) + 1):
-            live = int(np.searchsorted(-size, -at, side="right"))
-            state = self.step(given[:live], state[:live])[0]
-            given = np.where(size[:live] > at, classes[np.minimum(start[:live] + at, len(classes) - 1)] if len(classes) else 0, 0)
+        ended = np.insert(classes, first[1:], 0)
+        start = (first[:-1] + np.arange(len(size)))[order]
+        live = np.searchsorted(-size[order], -np.arange(size.max(initial=-1) + 1), side="right").tolist()
+        total, state, given = np.zeros(len(size)), np.zeros((len(size), HIDDEN), np.float32), np.zeros(len(size), np.int64)
+        states, targets, held = [], [], 0
+        for at, n in enumerate(live):
+            state = self.step(given[:n], state[:n])[0]
+            given = ended[start[:n] + at]
             states.append(state)
             targets.append(given)
-            texts.append(np.arange(live))
-            if sum(map(len, texts[-WINDOW:])) * WINDOW > 8192 and len(texts) >= WINDOW or len(texts) >= 1024 or at == size[0]:
-                target = np.concatenate(targets)
-                total += np.bincount(np.concatenate(texts), self.chances(np.concatenate(states))[np.arange(len(target)), target], len(size))
-                states, targets, texts = [], [], []
+            held += n
+            if held >= 4 * ROWS or at + 1 == len(live):
+                chance = self.chance_of(np.concatenate(states), np.concatenate(targets))
+                texts = np.concatenate([np.arange(len(x)) for x in targets])
+                total[: len(targets[0])] += np.bincount(texts, chance, len(targets[0]))
+                states, targets, held = [], [], 0
         out = np.empty(len(size))
         out[order] = total / np.log(10)
         return out
@@ -250,12 +280,24 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, documents_pe
         weights = (total[:-1] / total[-1]).astype(np.float32) if total[-1] else weights
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
-        for part in slices(batches, size=1 << 22):
+        network, held, size = Network(weights), [], 0
+
+        def scored() -> pa.RecordBatch:
+            about, own, counts, worth = zip(*held, strict=True)
+            order = network.score(np.concatenate(own), np.cumsum(np.concatenate([[0], *counts]), dtype=np.int64)) - np.concatenate(worth) - np.log10(mass[0])
+            table = pa.Table.from_batches(about).combine_chunks()
+            return table.append_column("order", pa.array(order)).to_batches()[0]
+
+        for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
             own = classes(words)
-            order = network.score(own, words.first) - sums(np.log10(mass)[own], words.first) - np.log10(mass[0])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), part.column("held_out"), pa.array(order)], names=["doc_id", "text_key", "held_out", "order"])
+            held.append((part.select(["doc_id", "text_key", "held_out"]), own.astype(np.uint8), words.counts, sums(np.log10(mass)[own], words.first)))
+            size += len(own)
+            if size >= TOGETHER:
+                yield scored()
+                held, size = [], 0
+        if held:
+            yield scored()
 
     predicted = docs.select("doc_id", "text_key", "held_out", "text").mapInArrow(predict, "doc_id long, text_key long, held_out boolean, order double")
     summed = (counted.drop("totals", "frequent").groupBy("slice").applyInArrow(_gathered, "doc_id long, text_key long, n_words long, worth double, known long")
