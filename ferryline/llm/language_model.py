@@ -32,6 +32,7 @@ SHAPES = [(CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (3 * HIDDEN,), (HIDDEN, C
 WINDOW, STREAMS = 16, 256
 #: States whose class scores fit a core's cache, and words whose texts are scored side by side.
 ROWS, TOGETHER = 512, 1 << 22
+ONES = np.ones(CLASSES, np.float32)
 
 
 def endings(words: Words) -> np.ndarray:
@@ -64,10 +65,11 @@ class Network:
         return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * HIDDEN :]
 
     def levels(self, states: np.ndarray) -> np.ndarray:
-        """Score of every class as the next one, less the highest score."""
+        """Score of every class as the next one, in a range whose exponentials are finite."""
         scores = states @ self.leave
         scores += self.level
-        scores -= scores.max(1, keepdims=True)
+        if np.abs(self.leave).sum(0).max() + np.abs(self.level).max() > 80:  # states lie between -1 and 1
+            scores -= scores.max(1, keepdims=True)
         return scores
 
     def chances(self, states: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ class Network:
         for at in range(0, len(states), ROWS):
             scores = self.levels(states[at : at + ROWS])
             chosen = scores[np.arange(len(scores)), target[at : at + ROWS]]
-            out[at : at + ROWS] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+            out[at : at + ROWS] = chosen - np.log(np.exp(scores, out=scores) @ ONES)
         return out
 
     def learn(self, text: np.ndarray, rate: float = 0.004) -> None:
@@ -109,31 +111,31 @@ class Network:
         for at in range(0, len(states), ROWS):
             some, error = states[at : at + ROWS], self.levels(states[at : at + ROWS])
             np.exp(error, out=error)
-            error /= error.sum(1, keepdims=True) * len(states)
+            error *= 1 / (error @ ONES * len(states))[:, None]
             error[np.arange(len(error)), wanted[at : at + ROWS]] -= 1 / len(states)
             leave += some.T @ error
             level += error.sum(0)
             back[at : at + ROWS] = error @ self.leave.T
         back = back.reshape(len(given), -1, HIDDEN)
         after = np.zeros_like(state)
-        slopes = np.empty((*given.shape, 3 * HIDDEN), np.float32)  # towards the input of each step
-        inner = np.empty_like(slopes)  # towards what each step takes from the state
+        slopes = np.empty((*given.shape, 4 * HIDDEN), np.float32)  # the gates, then what a step takes from the state and from its input
+        inner = slopes[:, :, : 3 * HIDDEN]
         for i in range(len(given) - 1, -1, -1):
             _, keep, reset, fresh, carried = steps[i]
             change = back[i] + after
             new = change * (1 - keep) * (1 - fresh * fresh)
             slopes[i, :, :HIDDEN] = change * (before[i] - fresh) * keep * (1 - keep)
             slopes[i, :, HIDDEN : 2 * HIDDEN] = new * carried * reset * (1 - reset)
-            slopes[i, :, 2 * HIDDEN :] = new
-            inner[i, :, : 2 * HIDDEN] = slopes[i, :, : 2 * HIDDEN]
-            inner[i, :, 2 * HIDDEN :] = new * reset
+            slopes[i, :, 2 * HIDDEN : 3 * HIDDEN] = new * reset
+            slopes[i, :, 3 * HIDDEN :] = new
             after = (inner[i] @ self.recur.T + change * keep) * (given[i] > 0)[:, None]
-        recur += np.concatenate(before).T @ inner.reshape(-1, 3 * HIDDEN)
-        slopes, tokens = slopes.reshape(-1, 3 * HIDDEN), given.ravel()
-        bias += slopes.sum(0)
+        slopes, tokens = slopes.reshape(-1, 4 * HIDDEN), given.ravel().astype(np.uint8)
+        recur += np.concatenate(before).T @ slopes[:, : 3 * HIDDEN]
         order = np.argsort(tokens, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(tokens[order]) > 0))
-        enter[tokens[order][first]] = np.add.reduceat(slopes[order], first)
+        first = np.flatnonzero(np.append(True, tokens[order][1:] != tokens[order][:-1]))
+        summed = np.add.reduceat(slopes[order], first)
+        enter[tokens[order][first]] = np.delete(summed, np.s_[2 * HIDDEN : 3 * HIDDEN], axis=1)
+        bias += enter.sum(0)
         self.updates += 1
         self.moments[0] += 0.1 * (grown - self.moments[0])
         self.moments[1] += 0.01 * (grown**2 - self.moments[1])
