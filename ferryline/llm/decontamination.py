@@ -1,6 +1,7 @@
 """Documents that leak benchmark items, found by latent semantic retrieval.
 
-Documents are cut into overlapping passages.  Passages and items become TF-IDF
+Documents are cut into overlapping passages, longer ones for longer items, so
+that one of them holds a copy whole.  Passages and items become TF-IDF
 vectors over the words that tell the items apart, and a randomised singular
 value decomposition of all of them gives a latent space.  Passages near an item
 there are compared with it word by word: the longest common subsequence says how
@@ -21,17 +22,18 @@ from pyspark.sql import functions as F
 from ferryline.llm.gather import add_up, sent
 from ferryline.llm.words import Words, slices, split_words
 
-PASSAGE, STRIDE = 96, 32
+#: Words of the shortest passages.  One starts every third of a passage, so any run of two thirds of a passage lies whole in one.
+PASSAGE = 96
 LEAKS = "doc_id long, item_id long, cosine double, common_words int, item_words int, answer_found boolean"
 
 
-def passages(words: Words, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of every passage: one each ``stride`` words, until a text is covered."""
+def passages(words: Words, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every passage of ``size`` words: one each ``stride`` words, until a text is covered."""
     n = words.counts
-    many = np.where(n > 0, 1 + np.maximum(0, -(-(n - PASSAGE) // stride)), 0)
+    many = np.where(n > 0, 1 + np.maximum(0, -(-(n - size) // stride)), 0)
     step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     start = np.repeat(words.first[:-1], many) + stride * step
-    return start, np.minimum(start + PASSAGE, np.repeat(words.first[1:], many))
+    return start, np.minimum(start + size, np.repeat(words.first[1:], many))
 
 
 def term_rows(words: Words, start: np.ndarray, end: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,26 +69,31 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     counts by its inverse document frequency, as frequent words follow one
     another in any text.  The answer is the column ``answer`` of
     ``benchmark`` if there is one, else the item's last sentence, if that has
-    three words or more.  Items are searched for in blocks of ``block``, so the
-    size of a broadcast doesn't depend on the benchmark.  Null and empty texts
+    three words or more.  Items of similar length are searched for together, in
+    blocks of ``block``, or of fewer the longer they are, so the size of a
+    broadcast doesn't depend on the benchmark.  Null and empty texts
     leak nothing and aren't leaked; rows of ``docs`` that share a ``doc_id``
     count as one document.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.where("length(trim(text)) > 0").select("item_id", "text", answer.alias("answer")).distinct()
-    found, some = [], []
+    found, waiting = [], {}
     for item in items.toLocalIterator():
+        size = PASSAGE
+        while 3 * len(split_words(pa.array([item.text, item.answer], pa.string())).key) > 2 * size:
+            size *= 2
+        some = waiting.setdefault(size, [])
         some.append(item)
-        if len(some) == block:
-            found.append(_search(docs, some, least_share, answer_share, near))
-            some = []
-    if some or not found:
-        found.append(_search(docs, some, least_share, answer_share, near))
+        if len(some) >= block * PASSAGE // size:
+            found.append(_search(docs, waiting.pop(size), size, least_share, answer_share, near))
+    found += [_search(docs, some, size, least_share, answer_share, near) for size, some in waiting.items()]
+    if not found:
+        found.append(_search(docs, [], PASSAGE, least_share, answer_share, near))
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id", "item_words")
             .agg(F.max("cosine").alias("cosine"), F.max("common_words").alias("common_words"), F.bool_or("answer_found").alias("answer_found")))
 
 
-def _search(docs: DataFrame, items: list, least_share: float, answer_share: float, near: float) -> DataFrame:
+def _search(docs: DataFrame, items: list, size: int, least_share: float, answer_share: float, near: float) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     if not items:
         return docs.limit(0).selectExpr("doc_id", "0L item_id", "0D cosine", "0 common_words", "0 item_words", "false answer_found")
@@ -99,7 +106,7 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
             words = split_words(part.column("text"), lower=True)
             at = np.minimum(np.searchsorted(terms, words.key), len(terms) - 1)
             total[:-1] += np.bincount(at[terms[at] == words.key], minlength=len(terms))
-            total[-1] += len(passages(words)[0])
+            total[-1] += len(passages(words, PASSAGE, PASSAGE // 3)[0])  # so rarity is the same for items of any length
         yield sent(total)
 
     counts = add_up(docs.mapInArrow(count, "at long, part binary"), (len(terms) + 1,))
@@ -125,7 +132,7 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
         total, narrow = np.zeros((len(terms), rank)), probe.astype(np.float32)
         for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
-            row, term, value = vectors(words, *passages(words, PASSAGE))  # each word once
+            row, term, value = vectors(words, *passages(words, size, size))  # each word once
             value = value.astype(np.float32)
             if not len(row):
                 continue
@@ -158,7 +165,7 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
-            start, end = passages(words)
+            start, end = passages(words, size, size // 3)
             row, term, value = vectors(words, start, end)
             if not len(row):
                 continue
@@ -180,8 +187,8 @@ def _search(docs: DataFrame, items: list, least_share: float, answer_share: floa
                         if whole or share >= least_share:
                             out.append((int(np.searchsorted(words.first, start[at], side="right")) - 1, ids[item], float(cosine[i, item]), common, len(keys[item]), whole))
             if out:
-                text, item, cosine, common, size, whole = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(item, pa.int64()), pa.array(cosine), pa.array(common, pa.int32()), pa.array(size, pa.int32()), pa.array(whole)],
+                text, item, cosine, common, length, whole = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(item, pa.int64()), pa.array(cosine), pa.array(common, pa.int32()), pa.array(length, pa.int32()), pa.array(whole)],
                                                  names=["doc_id", "item_id", "cosine", "common_words", "item_words", "answer_found"])
 
     return docs.mapInArrow(search, LEAKS)

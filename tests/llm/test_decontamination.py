@@ -36,6 +36,25 @@ def test_planted_leaks(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_long_items(spark):
+    """Items longer than the shortest passages are found wherever they stand, alone or beside short ones."""
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefghijklm", k=5)) for _ in range(3000)]
+    prose = lambda n: draw.choices(vocabulary, k=n)
+    items = [prose(n) for n in (300, 40, 170, 1500)]
+    reworded = [draw.choice(vocabulary) if i % 5 == 0 else x for i, x in enumerate(items[0])]
+    texts = [prose(500) for _ in range(100)]
+    for doc, copy in enumerate([*items, reworded]):
+        at = 150 * doc % 500
+        texts[doc][at:at] = copy
+    texts[5] += items[0][:100]  # a third of an item is no leak
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.common_words for r in benchmark_leaks(docs, benchmark).collect()}
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)}
+    assert all(found[i, i] == len(item) for i, item in enumerate(items))
+
+
 def test_common_subsequence():
     draw = random.Random(2)
     for _ in range(200):
