@@ -60,7 +60,7 @@ def common_subsequence(a: list, b: list) -> int:
     return full & ~free
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, answer_share: float = 0.55, near: float = 0.45, block: int = 512) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, answer_share: float = 0.55, near: float = 0.3, block: int = 512) -> DataFrame:
     """Pairs of a document and a benchmark item that it leaks, with how closely it follows the item.
 
     A passage leaks an item if their longest common subsequence has at least
@@ -155,6 +155,7 @@ def _search(docs: DataFrame, items: list, size: int, least_share: float, answer_
     rarity = np.maximum(np.log((counts[-1] + 1) / (counts[:-1] + 1)), 0)[np.searchsorted(np.unique(own.key), own.key)] + 1e-3
     worth = [rarity[a:b] for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
     keys = [own.key[a:b].tolist() for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
+    known = [frozenset(x) for x in keys]
     answers = []
     for item in items:
         text = item.answer or re.split(r"(?<=[.?!])\s+", item.text.strip())[-1]
@@ -179,7 +180,10 @@ def _search(docs: DataFrame, items: list, size: int, least_share: float, answer_
                 for i, item in zip(*np.nonzero(cosine >= near), strict=True):
                     at = row[first[some[i]]]
                     passage = words.key[start[at] : end[at]].tolist()
-                    grows, answer = common_subsequence(keys[item], passage), answers[item]
+                    shared = [x for x in passage if x in known[item]]
+                    if len(shared) / len(keys[item]) < answer_share:  # no subsequence is longer
+                        continue
+                    grows, answer = common_subsequence(keys[item], shared), answers[item]
                     common = grows.bit_count()
                     share = min(common / len(keys[item]), sum(x for j, x in enumerate(worth[item]) if grows >> j & 1) / worth[item].sum())
                     if share >= answer_share:

@@ -36,6 +36,23 @@ def test_planted_leaks(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_full_block_of_items(spark):
+    """Copies are found also when the items of a block hold every word of the language between them."""
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choices("abcdefghijklm", k=5)) for _ in range(3000)]
+    prose = lambda n: draw.choices(vocabulary, k=n)
+    items = [prose(draw.randint(16, 59)) for _ in range(512)]
+    texts = [prose(400) for _ in range(1024)]
+    for doc, text in enumerate(texts):
+        copy = list(items[doc % 512])
+        if doc >= 512:  # every eighth word is another
+            copy[4::8] = prose(len(copy[4::8]))
+        text[150:150] = copy
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, i % 512) for i in range(1024)}
+
+
 def test_long_items(spark):
     """Items longer than the shortest passages are found wherever they stand, alone or beside short ones."""
     draw = random.Random(5)
