@@ -3,12 +3,14 @@
 Repetition is read off a suffix array over words.  Two neighbours in the array
 share their longest common prefix, so the larger of a word's two neighbouring
 prefixes is the longest repeat that starts there.  The union of these spans is
-the part of the text that repeated substrings cover.
+the part of the text that repeated substrings cover.  Short phrases recur in any
+long text, so for them only repeats within a stretch of fixed length count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 
 from ferryline.llm.words import NEWLINE, WHITE, Words, mix, slices, split_words, sums
 
+#: Words within which short phrases count as repeated.
+STRETCH = 1000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STATISTICS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "covered_words long, longest_repeat long, base_failed boolean, kept boolean")
@@ -74,6 +78,13 @@ def covered(longest: np.ndarray, least: int, width: int | None = None) -> np.nda
     return np.cumsum(change[:-1]) > 0
 
 
+def stretches(words: Words) -> Words:
+    """The same words with every text cut into stretches of ``STRETCH`` words; the last one may be shorter."""
+    many = -(-words.counts // STRETCH)
+    step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    return replace(words, first=np.append(np.repeat(words.first[:-1], many) + STRETCH * step, len(words.key)))
+
+
 def text_statistics(texts: pa.Array, least: int = 3) -> dict[str, np.ndarray]:
     """Counts for every text: words, their characters, symbols, repeated lines and repeated words."""
     words = split_words(texts)
@@ -84,6 +95,7 @@ def text_statistics(texts: pa.Array, least: int = 3) -> dict[str, np.ndarray]:
     distinct = np.unique(mix(lines.key[worded] ^ mix(lines.text[worded].astype(np.uint64) + np.uint64(1))), return_index=True)[1]
     line_count = np.bincount(lines.text[worded], minlength=len(texts))
     longest = longest_repeats(words)
+    nearby = longest_repeats(stretches(words)) if words.counts.max(initial=0) > STRETCH else longest
     most = np.zeros(len(texts), np.int64)
     np.maximum.at(most, words.text, longest)
     return {
@@ -92,7 +104,7 @@ def text_statistics(texts: pa.Array, least: int = 3) -> dict[str, np.ndarray]:
         "n_symbols": sums(SYMBOLS[data], at),
         "n_dup_lines": line_count - np.bincount(lines.text[worded][distinct], minlength=len(texts)),
         "n_repeat_words": sums(covered(longest, 8, 8), first),
-        "covered_words": sums(covered(longest, least), first),
+        "covered_words": sums(covered(nearby, least), first),
         "longest_repeat": most,
     }
 
@@ -110,7 +122,9 @@ def apply_rules(docs: DataFrame, max_covered: float = 0.5, max_repeat: float = 0
     A text fails at first if it has under 20 words, or if over 30 % of them lie
     in 8-word windows that occur twice.  Of the rest, a text is rejected when
     repeats of three words or more cover over ``max_covered`` of its words, or
-    when its longest repeat is over ``max_repeat`` of them.  Null and empty
+    when its longest repeat is over ``max_repeat`` of them.  The covered words
+    are those repeated within the same ``STRETCH`` words of the text, as in the
+    whole of a long text most phrases of clean prose occur twice.  Null and empty
     texts have no words and fail.  Repeated rows are judged one by one.
     """
 

@@ -7,7 +7,7 @@ import re
 
 import pyarrow as pa
 
-from ferryline.llm.quality_rules import apply_rules, keep_good, longest_repeats
+from ferryline.llm.quality_rules import apply_rules, covered, keep_good, longest_repeats, text_statistics, verdict
 from ferryline.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +55,19 @@ def test_counts_and_verdicts(spark):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_long_clean_text_is_kept():
+    """In a long text most short phrases occur twice, though few do on any page."""
+    draw = random.Random(4)
+    idioms = [[f"w{draw.randrange(5000)}" for _ in range(draw.randint(3, 5))] for _ in range(8000)]
+    text = [x for _ in range(30_000) for x in (*draw.choice(idioms), f"w{draw.randrange(5000)}")]
+    phrases = [" ".join(["all", "work", "and", "no", "play", str(i)]) for i in range(20_000)]
+    found = text_statistics(pa.array([" ".join(text), " ".join(text[:900]), " ".join(phrases)]))
+    whole = covered(longest_repeats(split_words(pa.array([" ".join(text)]))), 3).mean()
+    assert whole > 0.5 and found["n_words"][0] == len(text)
+    failed, kept = verdict(found)
+    assert failed.tolist() == [False] * 3 and kept.tolist() == [True, True, False]
+
+
 def test_phrases_repeated_over_and_over_are_rejected(spark):
     """Repeats of five words stay under the 8-word windows but cover the text."""
     phrase = "all work and no play "
