@@ -89,10 +89,11 @@ class Network:
     def learn(self, text: np.ndarray, rate: float = 0.004) -> None:
         """Read a long row of classes in parallel streams and update the weights after every window."""
         streams = min(STREAMS, max(1, len(text) // (64 * WINDOW)))
-        length = (len(text) - 1) // streams
+        length = -(-(len(text) - 1) // streams)
         if length < 1:
             return
-        given, target = (text[i : i + streams * length].reshape(streams, length).T for i in (0, 1))
+        short = np.zeros(streams * length - len(text) + 1, np.int64)  # fills up the last stream; nothing is learned there
+        given, target = (np.append(x, fill).reshape(streams, length).T for x, fill in ((text[:-1], short), (text[1:], short - 1)))
         state = np.zeros((streams, HIDDEN), np.float32)
         for at in range(0, length, WINDOW):
             state = self._window(given[at : at + WINDOW], target[at : at + WINDOW], state, rate)
@@ -113,6 +114,7 @@ class Network:
             np.exp(error, out=error)
             error *= 1 / (error @ ONES * len(states))[:, None]
             error[np.arange(len(error)), wanted[at : at + ROWS]] -= 1 / len(states)
+            error[wanted[at : at + ROWS] < 0] = 0
             leave += some.T @ error
             level += error.sum(0)
             back[at : at + ROWS] = error @ self.leave.T

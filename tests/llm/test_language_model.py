@@ -38,6 +38,20 @@ def test_gradient(monkeypatch):
         assert abs((high - loss(values)) / 2e-5 - slope[i]) < 1e-4
 
 
+def test_every_word_is_learned_from():
+    """Also those left over when a text is cut into equal streams; what fills up the last stream teaches nothing."""
+    text = np.random.default_rng(6).integers(0, 9, 5 * 64 * lm.WINDOW + 4)
+    learned = []
+    for last in (1, 2):
+        text[-1] = last
+        learned.append(lm.Network())
+        learned[-1].learn(text)
+    assert not np.array_equal(learned[0].weights, learned[1].weights)
+    network = lm.Network()
+    network._window(np.zeros((4, 3), int), np.full((4, 3), -1), np.zeros((3, lm.HIDDEN), np.float32), rate=0.1)
+    assert not network.moments.any()
+
+
 def test_scores(spark):
     draw = random.Random(3)
     tongues = [["".join(draw.choices(letters, k=draw.randint(2, 5))) for _ in range(150)] for letters in ("abcde", "vwxyz")]
