@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ferryline.llm import decontamination, language_model, line_dedup, near_duplicates, packing, passage_dedup, quality_classifier, quality_rules, secret_scan, web_archive
+from ferryline.llm import (decontamination, language_id, language_model, line_dedup, near_duplicates, packing, passage_dedup, quality_classifier, quality_rules,
+                           secret_scan, source_divergence, web_archive)
 from ferryline.sources.tables import read_input
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that leak a benchmark item, with how closely they follow it."""
     return decontamination.benchmark_leaks(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that set each one apart."""
+    return source_divergence.source_divergence(read_input(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str, folds: int = 4, held_out: int = 2) -> DataFrame:
+    """Language of each document, learned from the documents outside the fold that the CRC-32 of ``doc_id`` holds out."""
+    docs = read_input(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    found = language_id.identify_languages(docs, docs.where(fold != held_out), tokenizer_file(PIECES))
+    return found.select("doc_id", F.coalesce(fold == held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")

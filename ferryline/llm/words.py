@@ -127,3 +127,29 @@ def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between each two neighbours of ``at``."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[at[1:]] - total[at[:-1]]
+
+
+def word_texts(words: Words, at: np.ndarray, glue: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the given words one after another, and where each begins (with one end mark).
+
+    Words marked in ``glue`` are followed by a space.
+    """
+    size = (words.end - words.start)[at] + (0 if glue is None else glue)
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    data = words.data[np.repeat(words.start[at] - bounds[:-1], size) + np.arange(bounds[-1])]
+    if glue is not None:
+        data[bounds[1:][glue] - 1] = ord(" ")
+    return data, bounds
+
+
+def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Arrow strings from UTF-8 bytes and the bounds of each string."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+
+
+def joined(words: Words, stays: np.ndarray) -> pa.Array:
+    """Each text's marked words, joined by one space."""
+    at = np.flatnonzero(stays)
+    text = words.text[at]
+    data, bounds = word_texts(words, at, np.append(text[1:] == text[:-1], False)[: len(at)])
+    return strings(data, bounds[np.searchsorted(at, words.first)])
