@@ -100,11 +100,11 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, rule: str = naming.SUFF
 
 
 def _clear_catalog(spark: SparkSession, database: str) -> None:
-    """Drop the definitions of another load's tables; their files stay."""
+    """Drop the definitions of another load's tables; their files stay, and so do tables that others defined."""
     if spark.catalog.databaseExists(database):
         for table in spark.catalog.listTables(database):
             if table.tableType == "EXTERNAL":
-                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table.name}`")
+                ing.drop_registered(spark, database, table.name)
 
 
 def _registered(spark: SparkSession, database: str, rows: list[dict]) -> bool:

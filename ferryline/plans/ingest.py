@@ -28,6 +28,7 @@ more files landed, or a streaming micro-batch does only the missing work.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -43,18 +44,23 @@ from ferryline.functions import naming
 from ferryline.operators import extracts as ex
 from ferryline.operators import landing
 
+LOG = logging.getLogger(__name__)
 NULL_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
 CATALOG_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 SPARK_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
                "TIMESTAMP": T.TimestampType(), "STRING": T.StringType()}
 CATALOG_TYPES = {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double",
                  "TIMESTAMP": "timestamp", "STRING": "string"}
+#: Columns that every published file has besides the declared ones: the record that a row comes from.
+SOURCE_FILE, SOURCE_RECORD = "_source_file", "_source_record"
+#: Table property that marks the catalog entries which this library made; no other entry is ever replaced or dropped.
+MARK = "ferryline.root"
 SLICE_COLUMNS = ["table_name", "load_partition", "group_name", "rows", "malformed_rows", "last_landed"]
 LOG_SCHEMA = (
     "table_name string, load_partition bigint, group_name string, extract_name string, "
     "version string, rows bigint, malformed_rows bigint, last_landed timestamp, "
     "n_data_columns int, names array<string>, types array<string>, stored array<string>, "
-    "ord_landed timestamp, loaded_in int"
+    "ord_landed timestamp, loaded_in int, file_ids array<bigint>, exemplar_id bigint"
 )
 
 
@@ -120,8 +126,7 @@ def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
                   rule: str = naming.SUFFIX, work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Checked manifest files and one row per extract with its order and rejection flag.
 
-    An extract's version covers its files, their record counts and its exemplar,
-    in a few bytes however many part files it has.
+    An extract's version covers its files, their record counts and its exemplar.
 
     With ``work`` (a folder on shared storage) the per-file statistics, one row
     per file from a single pass over the records, are written there once and all
@@ -146,6 +151,8 @@ def plan_extracts(landed_files: DataFrame, extract_records: DataFrame,
         F.min_by("found", "path").alias("first_names"),
         F.first("names", ignorenulls=True).alias("ex_names"),
         F.first("types", ignorenulls=True).alias("ex_types"),
+        F.array_sort(F.collect_set("file_id")).alias("file_ids"),
+        F.max("exemplar_file_id").alias("exemplar_id"),
     )
     return files, extracts
 
@@ -162,7 +169,7 @@ def winners(extracts: DataFrame) -> DataFrame:
                         .alias("g"), F.col("group_name").isNotNull().alias("gn")))
     best = applied.groupBy("table_name", "load_partition").agg(F.max_by(
         F.struct("group_name", "extract_name", "last_landed", "has_exemplar", "version",
-                 "first_names", "ex_names", "ex_types"), "ord").alias("w"),
+                 "first_names", "ex_names", "ex_types", "file_ids", "exemplar_id"), "ord").alias("w"),
         F.max("ord").alias("ord"))
     whole = best.filter(F.col("load_partition").isNull()).select(
         "table_name", F.col("ord").alias("whole_ord"))
@@ -213,7 +220,7 @@ def _read_log(spark: SparkSession, layout: Layout) -> tuple[DataFrame | None, in
 # --------------------------------------------------------------------------
 
 def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
+    seen: dict[str, int] = {SOURCE_FILE: 0, SOURCE_RECORD: 0}
     out = []
     for n in names:
         n = n if n else "_c"
@@ -236,12 +243,17 @@ def typed_select(parsed: DataFrame, names: list[str], types: list[str], stored:
         restate(cc.convert(F.try_element_at(F.col("cells"), F.lit(i + 1)), own), own, kept).alias(n)
         for i, (n, own, kept) in enumerate(zip(names, types, stored))
     ]
-    return parsed.select(*cols, "load_partition")
+    return parsed.select(*cols, F.col("file_id").alias(SOURCE_FILE), F.col("record_no").alias(SOURCE_RECORD), "load_partition")
+
+
+def file_schema(names: list[str], types: list[str]) -> T.StructType:
+    """Columns of a slice's files: the declared ones and the source record of each row."""
+    return (T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
+            .add(SOURCE_FILE, T.LongType()).add(SOURCE_RECORD, T.LongType()))
 
 
 def _empty(spark: SparkSession, names: list[str], types: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], file_schema(names, types))
 
 
 def _write_slices(df: DataFrame, table_root: str, static: bool) -> None:
@@ -277,7 +289,7 @@ def publish_slices(spark: SparkSession, stage_root: str, target_root: str, parti
     Returns one dict per slice: load_partition, stage_rows, target_rows, status.
     Raises nothing itself; callers decide whether a failed slice is fatal.
     """
-    schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
+    schema = file_schema(names, types)
     if stage_counts is None:
         stage_counts = _slice_counts(spark, stage_root, partitions, names, types)
     paths = [slice_dir(stage_root, p) for p in partitions]
@@ -314,9 +326,26 @@ def table_definition(database: str, table: str, names: list[str], types: list[st
             f"{part}STORED AS PARQUET\nLOCATION '{loc}'")
 
 
+def drop_registered(spark: SparkSession, database: str, table: str) -> bool:
+    """Drop a catalog entry that this library made; says whether the name is free now.
+
+    Tables and views that others defined stay as they are.
+    """
+    name = f"{_q(database)}.{_q(table)}"
+    if not spark.catalog.tableExists(name):
+        return True
+    if MARK not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+        return False
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return True
+
+
 def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) -> None:
     """Register published tables in the session catalog so their partitions are visible.
 
+    A table of the same name that was defined elsewhere is left alone, and the
+    published one is then not registered.
+
     The session catalog ignores case, so among names that differ only in case
     the all-upper-case one is registered, else the smallest.
     """
@@ -334,13 +363,16 @@ def register_tables(spark: SparkSession, layout: Layout, tables: list[dict]) ->
         name = f"{_q(layout.database)}.{_q(t['table_name'])}"
         cols = ", ".join(f"{_q(n)} {CATALOG_TYPES[ty]}" for n, ty in zip(t["names"], t["types"]))
         loc = f"{layout.target}/{t['table_name']}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if not drop_registered(spark, layout.database, t["table_name"]):
+            LOG.warning("%s is not registered: the catalog has a table of that name from elsewhere", name)
+            return
+        mark = f"TBLPROPERTIES ('{MARK}' = '{layout.root}')"
         if t["partitioned"]:
             spark.sql(f"CREATE TABLE {name} ({cols}, {_q('load_partition')} bigint) USING parquet "
-                      f"PARTITIONED BY ({_q('load_partition')}) LOCATION '{loc}'")
+                      f"PARTITIONED BY ({_q('load_partition')}) LOCATION '{loc}' {mark}")
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         else:
-            spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{slice_dir(loc, None)}'")
+            spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{slice_dir(loc, None)}' {mark}")
 
     # The session catalog only holds names of letters, digits and underscores;
     # other tables stay published and defined, but are not registered.
@@ -367,7 +399,7 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     prev = {} if previous is None else {(r["table_name"], r["load_partition"]): r.asDict()
                                         for r in previous.collect()}
 
-    # Which slices need writing: changed winners; a changed whole winner rewrites its table.
+    # Only changed winners are written; a table of which nothing stays is replaced as a whole.
     by_table: dict[str, list] = {}
     for w in win:
         by_table.setdefault(w["table_name"], []).append(w.asDict())
@@ -375,11 +407,10 @@ def ingest(spark: SparkSession, landed_files: DataFrame, extract_records: DataFr
     static_tables = set()
     for table, ws in by_table.items():
         changed = [w for w in ws if _written_by(prev.get((table, w["load_partition"]))) != _written_by(w)]
-        if any(w["load_partition"] is None for w in changed):
-            todo[table] = ws
-            static_tables.add(table)
-        elif changed:
+        if changed:
             todo[table] = changed
+        if len(changed) == len(ws) and any(w["load_partition"] is None for w in changed):
+            static_tables.add(table)
     keep = {(w["table_name"], w["load_partition"]) for w in win}
     dropped = [r for k, r in prev.items() if k not in keep]
     rewritten = {(t, w["load_partition"]) for t, ws in todo.items() for w in ws}
@@ -524,7 +555,7 @@ def _load_winners(spark, layout, extract_records, files, todo, static_tables, ru
                     "version": w["version"], "rows": n, "malformed_rows": m,
                     "last_landed": w["last_landed"], "n_data_columns": len(names),
                     "names": names, "types": types, "stored": stored, "ord_landed": w["ord_landed"],
-                    "loaded_in": run,
+                    "loaded_in": run, "file_ids": w["file_ids"], "exemplar_id": w["exemplar_id"],
                 })
         return results, _widen(spark, layout, table, stays.get(table, []), column_types(ws + stays.get(table, [])))
 
@@ -558,11 +589,11 @@ def _widen(spark: SparkSession, layout: Layout, table: str, slices: list[dict],
     stage_root, target_root = f"{layout.stage}/{table}", f"{layout.target}/{table}"
     for (names, before), rs in groups.items():
         names, stored = list(names), [held[n.lower()] for n in names]
-        schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, before)])
+        schema = file_schema(names, before)
         old = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", target_root).parquet(
             *[slice_dir(target_root, r["load_partition"]) for r in rs])
         _write_slices(old.select(*[restate(F.col(_q(n)), b, t).alias(n) for n, b, t in zip(names, before, stored)],
-                                 "load_partition"), stage_root, False)
+                                 SOURCE_FILE, SOURCE_RECORD, "load_partition"), stage_root, False)
         _publish_all(spark, table, stage_root, target_root, names, stored, False,
                      {r["load_partition"]: r["rows"] for r in rs})
     return out
@@ -603,7 +634,9 @@ def table_shapes(report_rows: list[dict]) -> list[dict]:
     A column has the one type that holds the values of all slices.
     """
     tables: dict[str, dict] = {}
+    slices: dict[str, list] = {}
     for r in report_rows:
+        slices.setdefault(r["table_name"], []).append(r)
         t = tables.setdefault(r["table_name"], {"table_name": r["table_name"], "latest": None,
                                                 "partitioned": False})
         if r["load_partition"] is not None:
@@ -613,7 +646,7 @@ def table_shapes(report_rows: list[dict]) -> list[dict]:
             t["latest"], t["latest_key"] = r, key
     out = []
     for t in tables.values():
-        rows = [r for r in report_rows if r["table_name"] == t["table_name"]]
+        rows = slices[t["table_name"]]
         held = column_types(rows)
         names = list(t["latest"]["names"])
         out.append({"table_name": t["table_name"], "names": names, "types": [held[n.lower()] for n in names],
@@ -628,7 +661,7 @@ def _define_and_register(spark: SparkSession, layout: Layout, report_rows: list[
     shapes = table_shapes(report_rows)
     for table in dropped - {s["table_name"] for s in shapes}:
         if CATALOG_NAME.match(table):
-            spark.sql(f"DROP TABLE IF EXISTS {_q(layout.database)}.{_q(table)}")
+            drop_registered(spark, layout.database, table)
     if not shapes:
         return
     ddl_rows = [(s["table_name"], table_definition(layout.database, s["table_name"], s["names"], s["types"],
@@ -646,9 +679,9 @@ def slice_report(result: LoadResult) -> DataFrame:
 
 
 def read_published(spark: SparkSession, layout: Layout, table: str, names: list[str],
-                   types: list[str], root: str | None = None) -> DataFrame:
-    """A published table read with its declared columns plus load_partition."""
-    schema = T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
+                   types: list[str], root: str | None = None, sources: bool = False) -> DataFrame:
+    """A published table read with its declared columns plus load_partition, with ``sources`` also each row's record."""
+    schema = file_schema(names, types) if sources else T.StructType([T.StructField(n, SPARK_TYPES[t]) for n, t in zip(names, types)])
     root = root or f"{layout.target}/{table}"
     return spark.read.schema(schema.add("load_partition", T.LongType())).parquet(root)
 
@@ -663,6 +696,28 @@ def _extract_plan(row) -> dict:
     return w
 
 
+def _apply(spark: SparkSession, layout: Layout, extract_records: DataFrame, files: DataFrame, todo: dict[str, list],
+           whole: set[str]) -> tuple[list[dict], list[dict]]:
+    """Load the given extracts of each table as if they had landed last, whatever was published before.
+
+    Tables in ``whole`` are replaced, all other slices stay.  The load log and the
+    table definitions follow, so that later loads know what is there.  Returns the
+    log rows of the new slices and of those that stay.
+    """
+    previous, last_run = _read_log(spark, layout)
+    prev = [] if previous is None else [r.asDict() for r in previous.collect()]
+    now = {(table, w["load_partition"]) for table, ws in todo.items() for w in ws}
+    stays = [r for r in prev if r["table_name"] not in whole and (r["table_name"], r["load_partition"]) not in now]
+    after = max([dt.datetime.min, *(r["ord_landed"] + dt.timedelta(microseconds=1) for r in stays)])
+    for ws in todo.values():
+        for w in ws:
+            w["ord_landed"] = max(w["last_landed"], after)
+    new, stays = _load_winners(spark, layout, extract_records, files, todo, whole, last_run + 1, stays)
+    _write_log(spark, layout, new + stays, last_run + 1)
+    _define_and_register(spark, layout, new + stays)
+    return new, stays
+
+
 def ingest_extract(spark: SparkSession, landed_files: DataFrame, extract_records: DataFrame,
                    layout: Layout, group: str | None, extract_name: str) -> DataFrame:
     """Load one named extract of one group, as if it had landed last: route, read, stage, publish, define.
@@ -682,14 +737,7 @@ def ingest_extract(spark: SparkSession, landed_files: DataFrame, extract_records
     table, part = w["table_name"], w["load_partition"]
     n, malformed = 0, 0
     if not w["rejected"]:
-        previous, last_run = _read_log(spark, layout)
-        prev = [] if previous is None else [r.asDict() for r in previous.collect()]
-        stays = [r for r in prev if r["table_name"] != table or (part is not None and r["load_partition"] != part)]
-        w["ord_landed"] = max([w["last_landed"]] + [r["ord_landed"] + dt.timedelta(microseconds=1) for r in stays])
-        new, stays = _load_winners(spark, layout, extract_records, files, {table: [w]},
-                                   {table} if part is None else set(), last_run + 1, stays)
-        _write_log(spark, layout, new + stays, last_run + 1)
-        _define_and_register(spark, layout, new + stays)
+        new, _ = _apply(spark, layout, extract_records, files, {table: [w]}, {table} if part is None else set())
         n, malformed = new[0]["rows"], new[0]["malformed_rows"]
     rejected = files.filter(mine & F.col("issue").isNotNull()).count()
     return spark.createDataFrame(
@@ -726,7 +774,7 @@ def replace_whole_tables(spark: SparkSession, landed_files: DataFrame, extract_r
     todo = {r["table_name"]: [_extract_plan(r)] for r in best.collect()}
     if not todo:
         return spark.createDataFrame([], "table_name string, group_name string, extract_name string, rows bigint")
-    rows, _ = _load_winners(spark, layout, extract_records, files, todo, set(todo), 2)
+    rows, _ = _apply(spark, layout, extract_records, files, todo, set(todo))
     out = []
     for r in rows:
         back = read_published(spark, layout, r["table_name"], r["names"], r["stored"])
@@ -741,13 +789,12 @@ def two_partition_loads(spark: SparkSession, landed_files: DataFrame, extract_re
 
     Load 1 writes the first half of the table's partitioned extracts (in
     landing order), load 2 the rest; each load writes only its partitions
-    (dynamic overwrite), so the others stay as they were.
+    (dynamic overwrite), so the others stay as they were.  Rejected extracts
+    count in that order, but are not applied.
     """
     files, extracts = plan_extracts(landed_files, extract_records, layout.rule, layout.work)
-    part = extracts.filter(F.col("load_partition").isNotNull() & ~F.col("rejected"))
-    rows = part.collect()
     per_table: dict = {}
-    for r in rows:
+    for r in extracts.filter(F.col("load_partition").isNotNull()).collect():
         per_table.setdefault(r["table_name"], []).append(r)
     loads: dict = {1: {}, 2: {}}
     for table, rs in per_table.items():
@@ -756,19 +803,17 @@ def two_partition_loads(spark: SparkSession, landed_files: DataFrame, extract_re
         rs.sort(key=lambda r: (r["last_landed"], r["extract_name"], r["group_name"] or ""))
         half = len(rs) // 2
         for load, chunk in ((1, rs[:half]), (2, rs[half:])):
-            last: dict = {}
-            for r in chunk:
-                last[r["load_partition"]] = _extract_plan(r)
+            last = {r["load_partition"]: _extract_plan(r) for r in chunk if not r["rejected"]}
             if last:
                 loads[load][table] = list(last.values())
     final: list[dict] = []
     for load in (1, 2):
         if loads[load]:
-            now = {(t, w["load_partition"]) for t, ws in loads[load].items() for w in ws}
-            stays = [r for r in final if (r["table_name"], r["load_partition"]) not in now]
-            written, stays = _load_winners(spark, layout, extract_records, files, loads[load], set(), load, stays)
-            final = written + stays
-    return spark.createDataFrame([(r["table_name"], r["load_partition"], r["rows"], r["loaded_in"]) for r in final],
+            written, stays = _apply(spark, layout, extract_records, files, loads[load], set())
+            before = {(r["table_name"], r["load_partition"]): r["written_in"] for r in final}
+            final = [r | {"written_in": load} for r in written]
+            final += [r | {"written_in": before[at]} for r in stays if (at := (r["table_name"], r["load_partition"])) in before]
+    return spark.createDataFrame([(r["table_name"], r["load_partition"], r["rows"], r["written_in"]) for r in final],
                                  "table_name string, load_partition bigint, rows bigint, written_in int")
 
 
