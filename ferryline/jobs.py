@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 from ferryline.functions import naming
 from ferryline.operators import catalog as cat
 from ferryline.operators import checks as chk
+from ferryline.operators import constraints as con
 from ferryline.operators import dictionary as dic
 from ferryline.operators import extracts as ex
 from ferryline.operators import grants as gr
 from ferryline.operators import landing
+from ferryline.operators import reconciliation as rec
 from ferryline.plans import export as exp
+from ferryline.plans import history as his
 from ferryline.plans import ingest as ing
 from ferryline.plans import reports as rep
+from ferryline.plans import signoff as sig
 from ferryline.sources import action_files, tables
 from ferryline.streaming import action_stream as ast
 from ferryline.streaming import arrivals as arr
@@ -140,6 +144,13 @@ def _snapshot(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> D
     return spark.read.parquet(path)
 
 
+def _reported(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Compute a result once, save it as a dated report and return it."""
+    out = ing.materialize(df, workspace(spark, data_dir, f"results/{name}", fresh=True))
+    rep.write_report(out, workspace(spark, data_dir, "reports"), name, AS_OF_DATE, files=None)
+    return out
+
+
 # --------------------------------------------------------------------------
 # Access
 # --------------------------------------------------------------------------
@@ -451,6 +462,13 @@ def two_run_incremental_load(spark, data_dir, cutoff: str = "2024-07-01 00:00:00
     return result.slices.select(*ing.SLICE_COLUMNS, "loaded_in")
 
 
+def load_history(spark, data_dir, cutoffs: tuple[str, ...] = ("2024-04-01", "2024-07-01", "2024-10-01")):
+    """Slices after each of several load runs into one warehouse, with the extract version behind them and what changed."""
+    layout = ing.Layout(root=workspace(spark, data_dir, "history", fresh=True), database="dw_history")
+    runs = his.load_in_runs(spark, *_lf_er(spark, data_dir), layout, list(cutoffs))
+    return his.load_history(spark, layout, runs)
+
+
 def ingest_single_extract(spark, data_dir, group: str = "core", extract_name: str = "LEDGER_ENTRY_202406.csv"):
     """Load one named extract of one group and publish its slice."""
     lf, er = _lf_er(spark, data_dir)
@@ -517,6 +535,20 @@ def load_reconciliation(spark, data_dir):
                       (F.col("source_records") == pr_).alias("valid"))
 
 
+def cell_reconciliation(spark, data_dir):
+    """Source, rejected, published and lost cells of every published column, saved as a dated report."""
+    layout, rows, _ = _slices(spark, data_dir)
+    out = rec.cell_reconciliation(spark, layout, rows, read_table(spark, data_dir, "extract_records"))
+    return _reported(spark, data_dir, out, "cell_reconciliation")
+
+
+def migration_signoff(spark, data_dir, owner: str = "DW"):
+    """One row per source table: loaded, complete, unique in its key and accessible; saved as a dated report."""
+    tables = read_table(spark, data_dir, "column_dictionary").filter(F.col("owner") == owner)
+    out = sig.migration_signoff(tables, load_reconciliation(spark, data_dir), key_uniqueness_check(spark, data_dir), _grants(spark, data_dir))
+    return _reported(spark, data_dir, out, "migration_signoff")
+
+
 def published_table_stats(spark, data_dir):
     """Slices, rows, column count and partition range per published table."""
     _, rows, shapes = _slices(spark, data_dir)
@@ -660,6 +692,13 @@ def late_partition_rows(spark, data_dir):
     return chk.late_partition_rows(spark, layout, shapes)
 
 
+def constraint_validation(spark, data_dir):
+    """Declared primary and foreign keys checked over all slices of the published tables; saved as a dated report."""
+    layout, _, shapes = _slices(spark, data_dir)
+    out = con.constraint_validation(spark, layout, shapes, read_table(spark, data_dir, "source_constraints"))
+    return _reported(spark, data_dir, out, "constraint_validation")
+
+
 def count_validation_report(spark, data_dir):
     """Check-list count queries run against the published tables, saved as a dated report.
 
