@@ -28,9 +28,11 @@ from ferryline.operators import extracts as ex
 from ferryline.operators import grants as gr
 from ferryline.operators import landing
 from ferryline.operators import reconciliation as rec
+from ferryline.operators import versions as ver
 from ferryline.plans import export as exp
 from ferryline.plans import history as his
 from ferryline.plans import ingest as ing
+from ferryline.plans import repair
 from ferryline.plans import reports as rep
 from ferryline.plans import signoff as sig
 from ferryline.sources import action_files, tables
@@ -330,6 +332,17 @@ def empty_extracts(spark, data_dir):
     return landing.empty_extracts(*_lf_er(spark, data_dir))
 
 
+def relanded_file_changes(spark, data_dir):
+    """Rows unchanged, removed and added by each new version of a landed file; the changed rows are written too."""
+    lf, er = _lf_er(spark, data_dir)
+    root = workspace(spark, data_dir, "relanded", fresh=True)
+    versions = ing.materialize(ver.file_versions(lf, er), f"{root}/versions")
+    rows = ing.materialize(ver.changed_rows(versions, er), f"{root}/rows")
+    kind = F.when(F.col("added") > 0, "added").otherwise("removed")
+    rows.filter(F.col("record").isNotNull()).select("file_id", kind.alias("change"), F.greatest("added", "removed").alias("times"), "record").write.parquet(f"{root}/changes")
+    return ver.version_changes(versions, rows)
+
+
 def slice_conflicts(spark, data_dir):
     """Pairs of current extracts claiming overlapping target slices."""
     return landing.slice_conflicts(*_lf_er(spark, data_dir))
@@ -633,6 +646,26 @@ def extract_roundtrip_check(spark, data_dir):
     return chk._union(frames)
 
 
+# --------------------------------------------------------------------------
+# Repairs of published tables
+# --------------------------------------------------------------------------
+
+def deduplicate_published_keys(spark, data_dir):
+    """Load a warehouse, publish it with every declared primary key once, and return the rows set aside."""
+    lf, er = _lf_er(spark, data_dir)
+    layout = ing.Layout(root=workspace(spark, data_dir, "unique_keys", fresh=True), database="dw_unique_keys")
+    ing.ingest(spark, lf, er, layout)
+    return repair.deduplicate_keys(spark, layout, lf, read_table(spark, data_dir, "source_constraints"))
+
+
+def recover_failed_cells(spark, data_dir, layouts: tuple[str, ...] = repair.LAYOUTS):
+    """Load a warehouse, read its failed cells a second time, publish what that recovers, and return all failed cells."""
+    lf, er = _lf_er(spark, data_dir)
+    layout = ing.Layout(root=workspace(spark, data_dir, "recovered", fresh=True), database="dw_recovered")
+    ing.ingest(spark, lf, er, layout)
+    return repair.recover_cells(spark, layout, er, layouts)
+
+
 # --------------------------------------------------------------------------
 # Checks on published tables
 # --------------------------------------------------------------------------

@@ -577,6 +577,26 @@ def _publish_all(spark, table, stage_root, target_root, names, stored, static, s
             raise RuntimeError(f"publish of {table} slice {r['load_partition']} failed: {r}")
 
 
+def replace_slices(spark: SparkSession, layout: Layout, table: str, rows: DataFrame, names: list[str], stored: list[str],
+                   counts: dict) -> None:
+    """Stage and publish other rows for slices of one table that share their columns.
+
+    ``rows`` has the columns of the slices' files and ``load_partition``; it may
+    read the published slices themselves.  ``counts`` says how many rows each
+    slice will hold.
+    """
+    stage_root, target_root = f"{layout.stage}/{table}", f"{layout.target}/{table}"
+    _write_slices(rows, stage_root, False)
+    _publish_all(spark, table, stage_root, target_root, names, stored, False, counts)
+
+
+def log_changes(spark: SparkSession, layout: Layout, slices: list[dict], changed: list[dict]) -> None:
+    """Log the published ``slices`` (log rows) once more, with ``changed`` in place of the same slices."""
+    new = {(r["table_name"], r["load_partition"]): r for r in changed}
+    _, last_run = _read_log(spark, layout)
+    _write_log(spark, layout, [new.get((r["table_name"], r["load_partition"]), r) for r in slices], last_run + 1)
+
+
 def _widen(spark: SparkSession, layout: Layout, table: str, slices: list[dict], held: dict[str, str]) -> list[dict]:
     """Write published slices again whose columns now need a wider type; returns their log rows."""
     groups: dict = {}
@@ -586,16 +606,14 @@ def _widen(spark: SparkSession, layout: Layout, table: str, slices: list[dict],
         if stored != list(r["stored"]):
             groups.setdefault((tuple(r["names"]), tuple(r["stored"])), []).append(r)
         out.append({**r, "stored": stored})
-    stage_root, target_root = f"{layout.stage}/{table}", f"{layout.target}/{table}"
+    target_root = f"{layout.target}/{table}"
     for (names, before), rs in groups.items():
         names, stored = list(names), [held[n.lower()] for n in names]
         schema = file_schema(names, before)
         old = spark.read.schema(schema.add("load_partition", T.LongType())).option("basePath", target_root).parquet(
             *[slice_dir(target_root, r["load_partition"]) for r in rs])
-        _write_slices(old.select(*[restate(F.col(_q(n)), b, t).alias(n) for n, b, t in zip(names, before, stored)],
-                                 SOURCE_FILE, SOURCE_RECORD, "load_partition"), stage_root, False)
-        _publish_all(spark, table, stage_root, target_root, names, stored, False,
-                     {r["load_partition"]: r["rows"] for r in rs})
+        wider = old.select(*[restate(F.col(_q(n)), b, t).alias(n) for n, b, t in zip(names, before, stored)], SOURCE_FILE, SOURCE_RECORD, "load_partition")
+        replace_slices(spark, layout, table, wider, names, stored, {r["load_partition"]: r["rows"] for r in rs})
     return out
 
 
