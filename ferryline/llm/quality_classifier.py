@@ -39,7 +39,7 @@ def features(texts: pa.Array) -> np.ndarray:
     capital = UPPER[data[words.start]] if len(folded) else np.empty(0, bool)
     shouted = sums(UPPER[data], np.append(words.start, len(data))) > 1 if len(folded) else np.empty(0, bool)
     columns = [
-        np.log1p(words.counts), letters / n, np.sqrt(sums((size - letters.sum() / max(1, len(size))) ** 2, first) / n),
+        np.log1p(words.counts), letters / n, np.sqrt(sums((size - (letters / n)[text]) ** 2, first) / n),
         *(sums(kind[data], at) / letters for kind in (UPPER, LETTER, DIGIT, *MARKS.values())),
         sums(data >= 0xC3, at) / letters, sums(capital, first) / n, sums(shouted, first) / n, sums(size > 14, first) / n, sums(size < 3, first) / n,
         distinct(folded, text) / n, sums(twice, first) / n, distinct(pairs[inside], text[: len(pairs)][inside]) / n,

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from ferryline.llm.quality_classifier import fit, score_quality
+from ferryline.llm.quality_classifier import features, fit, score_quality
 
 
 def test_trees_learn_an_interaction():
@@ -34,3 +35,19 @@ def test_held_out_accuracy(spark):
     nothing = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in score_quality(docs, nothing).collect()} == {0.5}
     assert score_quality(docs.limit(0), nothing).count() == 0
+
+
+def test_statistics_are_the_text_s_own():
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("ab \nC9.", k=draw.randint(0, 200))) for _ in range(200)] + ["word " * 50, None]
+    together = features(pa.array(texts))
+    assert (together == np.concatenate([features(pa.array([t], pa.string())) for t in texts])).all()
+
+
+def test_scores_are_the_same_however_texts_are_dealt(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join("".join(draw.choices("abcdeXY!", k=draw.randint(1, 12))) for _ in range(draw.randint(1, 60)))) for i in range(300)]
+    labels = spark.createDataFrame([(i, len(text) % 2) for i, text in rows], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_quality(docs.repartition(n), labels).collect()} for n in (1, 40))
+    assert one == many
