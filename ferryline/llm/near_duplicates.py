@@ -24,7 +24,8 @@ from ferryline.llm.components import connected
 from ferryline.llm.storage import settled
 from ferryline.llm.words import mix, runs, slices, split_words
 
-BANDS, ROWS = 28, 5
+#: Texts with four fifths of their shingles in common miss each other once in 80,000 pairs; of those that share half, two thirds are never compared.
+BANDS, ROWS = 48, 7
 BLOCK = 1024
 
 
@@ -77,14 +78,15 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     m, size = len(sets), np.array([len(s) for s in sets])
     _, ids, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(m), size)
-    shared = np.zeros((m, m), np.float32)
+    exact = np.float32 if size.max() < 1 << 24 else np.float64
+    shared = np.zeros((m, m), exact)
     common = np.flatnonzero(count > max(8, m // 16))
     if len(common):
         column = np.full(len(count), -1)
         for some in np.array_split(common, -(-len(common) // 2048)):
             column[:] = -1
             column[some] = np.arange(len(some))
-            dense, use = np.zeros((m, len(some)), np.float32), column[ids] >= 0
+            dense, use = np.zeros((m, len(some)), exact), column[ids] >= 0
             dense[owner[use], column[ids[use]]] = 1
             shared += dense @ dense.T
     rare = (count > 1) & (count <= max(8, m // 16))
@@ -98,6 +100,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             pairs, times = np.unique(a * m + b, return_counts=True)
             shared[pairs // m, pairs % m] += times
             shared[pairs % m, pairs // m] += times
+    shared = shared.astype(np.int64)
     link = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
     first = np.full(m, -1)
     for start in range(m):

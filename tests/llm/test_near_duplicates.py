@@ -83,3 +83,11 @@ def test_linked_counts_every_pair():
 def test_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert {r.id: r.component for r in connected(links).collect()} == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
+
+
+def test_ties_of_huge_sets_are_exact():
+    """850,017 of 1,000,020 shingles in common are 85 % to the last one; one fewer is not."""
+    both = np.arange(850_017, dtype=np.uint64)
+    own = np.arange(2_000_000, 2_150_003, dtype=np.uint64)
+    assert nd.linked([np.append(both, own[:75_000]), np.append(both, own[75_000:])], 85).tolist() == [0, 0]
+    assert nd.linked([np.append(both[1:], own[:75_000]), np.append(both, own[75_000:])], 85).tolist() == [0, 1]
