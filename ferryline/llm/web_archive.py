@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ferryline.llm.storage import shared_folder
 
 END = "\r\n\r\n"
+#: Captures that a task of the index merges on average.
+TASK_ROWS = 50_000
 CAPTURES = ("url_key string, captured_at string, page_id long, record_type string, refers_to long, payload_bytes long, "
             "payload_digest string, url string, archive string, place long")
 
@@ -46,7 +48,8 @@ def write_archives(pages: DataFrame, folder: str, first_capture: str = "2024-01-
     smallest ``page_id`` becomes a response record and the others revisit it.
     Rows that repeat that ``page_id`` are responses too.  A null payload is
     empty.  A page is taken to be captured ``page_id`` seconds after
-    ``first_capture``; a row without ``page_id`` is captured at that time.
+    ``first_capture``, counted anew after 68 years; a row without ``page_id`` is
+    captured at that time.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
@@ -54,7 +57,7 @@ def write_archives(pages: DataFrame, folder: str, first_capture: str = "2024-01-
               .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     page = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("none"))
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    time = F.timestamp_seconds(F.unix_timestamp(F.lit(first_capture)) + F.coalesce("page_id", F.lit(0)))
+    time = F.timestamp_seconds(F.unix_timestamp(F.lit(first_capture)) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 31)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload"), F.lit(END))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     head = F.concat(
@@ -71,16 +74,20 @@ def write_archives(pages: DataFrame, folder: str, first_capture: str = "2024-01-
 
 def records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each WARC record in a stream of bytes."""
-    data = b""
+    data, head, size = bytearray(), None, 0
     for chunk in chunks:
         data += chunk
-        while (cut := data.find(b"\r\n\r\n")) >= 0:
-            head = dict(line.split(": ", 1) for line in data[:cut].decode().strip().split("\r\n")[1:])
-            end = cut + 4 + int(head["Content-Length"])
-            if len(data) < end + 4:
+        while head is not None or b"\r\n\r\n" in data:
+            if head is None:
+                cut = data.index(b"\r\n\r\n")
+                head = dict(line.split(": ", 1) for line in data[:cut].decode().strip().split("\r\n")[1:])
+                size = int(head["Content-Length"])
+                del data[: cut + 4]
+            if len(data) < size + 4:
                 break
-            yield head, data[cut + 4 : end]
-            data = data[end + 4 :]
+            yield head, bytes(data[:size])
+            del data[: size + 4]
+            head = None
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,10 +160,12 @@ def merge_runs(runs: list[list]) -> Iterator:
         winner = replay(winner)
 
 
-def capture_index(captures: DataFrame) -> DataFrame:
+def capture_index(captures: DataFrame, parts: int | None = None) -> DataFrame:
     """All captures in order of URL key, time and page, from archives that are sorted runs.
 
-    Partitions follow one another in that order, and so do the rows of each.
+    Partitions follow one another in that order, and so do the rows of each.  A
+    task holds one partition; ``parts`` says how many there are, by default as many
+    as the session's shuffles have.
     """
     names = [x.split()[0] for x in CAPTURES.split(", ")]
     low = lambda value: (value is not None, value or 0)
@@ -173,7 +182,10 @@ def capture_index(captures: DataFrame) -> DataFrame:
             run.sort()  # linear on a run that arrives in order
         yield from table.take(pa.array([row[-1] for row in merge_runs(list(runs.values()))], pa.int64())).to_batches()
 
-    return captures.select(names).repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, CAPTURES)
+    order = ["url_key", "captured_at", "page_id"]
+    captures = captures.select(names)
+    dealt = captures.repartitionByRange(*order) if parts is None else captures.repartitionByRange(parts, *order)
+    return dealt.mapInArrow(merge, CAPTURES)
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -181,4 +193,4 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     spark = pages.sparkSession
     folder = f"{shared_folder(spark)}/web-archive-{uuid.uuid4().hex}"
     write_archives(pages, folder, least_bytes=least_bytes)
-    return capture_index(read_archives(spark, folder))
+    return capture_index(read_archives(spark, folder), parts=1 + pages.count() // TASK_ROWS)

@@ -53,3 +53,10 @@ def test_merge_runs():
     for k in range(9):
         runs = [sorted(draw.choices(range(30), k=draw.randint(0, 9))) for _ in range(k)]
         assert list(merge_runs(runs)) == sorted(x for run in runs for x in run)
+
+
+def test_large_ids_and_many_blank_lines(spark):
+    rows = [(2**62, "http://a.org", "\r\n\r\n" * 100_000), (2**62 + 1, "http://a.org", "x"), (-5, "http://a.org", "y")]
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.payload_bytes) for r in found} == {(2**62, 400_000), (2**62 + 1, 1), (-5, 1)}
+    assert all(len(r.captured_at) == 20 for r in found)
