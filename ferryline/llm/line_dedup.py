@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferryline.llm.storage import spare_prefix
+
 BLANK = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,25 +72,29 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, slices: int = 64)
     Every row and column stays.  ``text`` holds the lines that are left, joined
     by line breaks, and is null only where it was null.
     """
-    return _kept_lines(docs, min_length, slices).withColumn("text", F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n"))).select(docs.columns)
+    kept = F.array_join(f"{spare_prefix(docs)}kept", "\n")
+    return _kept_lines(docs, min_length, slices).withColumn("text", F.when(F.col("text").isNotNull(), kept)).select(*(f"`{c}`" for c in docs.columns))
 
 
 def _kept_lines(docs: DataFrame, min_length: int, slices: int) -> DataFrame:
-    keep = keep_bitmaps(docs, min_length, slices).select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "text_key", "keep")))
-    marked = docs.withColumn("_row_key", F.xxhash64("text"))
-    joined = marked.join(keep, marked["doc_id"].eqNullSafe(keep["_doc_id"]) & (marked["_row_key"] == keep["_text_key"]), "left")
+    """``docs`` with the lines that stay in a further column, named by :func:`spare_prefix` and ``kept``."""
+    own = spare_prefix(docs)
+    keep = keep_bitmaps(docs, min_length, slices).select(*(F.col(c).alias(f"{own}{c}") for c in ("doc_id", "text_key", "keep")))
+    marked = docs.withColumn(f"{own}row_key", F.xxhash64("text"))
+    joined = marked.join(keep, F.col("doc_id").eqNullSafe(F.col(f"{own}doc_id")) & (F.col(f"{own}row_key") == F.col(f"{own}text_key")), "left")
 
     def stays(line: Column, position: Column) -> Column:
-        word = F.element_at("_keep", F.floor(position / 64).cast("int"))
+        word = F.element_at(f"{own}keep", F.floor(position / 64).cast("int"))
         return F.coalesce(F.getbit(word, position % 64) == 1, F.lit(True))
 
     lines = text_lines(F.col("text"))
-    return joined.withColumn("_kept", F.when(F.col("_keep").isNull(), lines).otherwise(F.filter(lines, stays)))
+    return joined.withColumn(f"{own}kept", F.when(F.col(f"{own}keep").isNull(), lines).otherwise(F.filter(lines, stays)))
 
 
 def line_dedup_digest(docs: DataFrame, min_length: int = 10, slices: int = 64) -> DataFrame:
     """For each document: its lines, how many went, and the SHA-256 of what is left."""
     total = F.size(text_lines(F.col("text"))).cast("long")
+    kept = f"{spare_prefix(docs)}kept"
     return (_kept_lines(docs, min_length, slices)
-            .select("doc_id", total.alias("n_lines"), (total - F.size("_kept")).alias("n_dropped"),
-                    F.sha2(F.array_join("_kept", "\n").cast("binary"), 256).alias("kept_sha256")))
+            .select("doc_id", total.alias("n_lines"), (total - F.size(kept)).alias("n_dropped"),
+                    F.sha2(F.array_join(kept, "\n").cast("binary"), 256).alias("kept_sha256")))

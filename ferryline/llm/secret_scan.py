@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.line_dedup import LOWER, UPPER
+from ferryline.llm.storage import spare_prefix
 
 
 @dataclass(frozen=True)
@@ -150,16 +151,18 @@ def spans(text: Column, rule: Rule) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """Every row of ``docs`` with one column per rule, ``found_<name>``, that lists the spans of its matches.
 
-    A null text is searched as an empty one.  Other columns stay as they are.
+    A null text is searched as an empty one.  Other columns stay as they are,
+    except that a column of the same name as a new one gives way to it.
     """
+    own = spare_prefix(docs)
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
-    hits = candidates(docs, indexed).select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "text_key", "rules")))
-    marked = docs.withColumn("_row_key", F.xxhash64("text"))
-    joined = marked.join(hits, marked["doc_id"].eqNullSafe(hits["_doc_id"]) & (marked["_row_key"] == hits["_text_key"]), "left")
+    hits = candidates(docs, indexed).select(*(F.col(c).alias(f"{own}{c}") for c in ("doc_id", "text_key", "rules")))
+    marked = docs.withColumn(f"{own}row_key", F.xxhash64("text"))
+    joined = marked.join(hits, F.col("doc_id").eqNullSafe(F.col(f"{own}doc_id")) & (F.col(f"{own}row_key") == F.col(f"{own}text_key")), "left")
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
-    found = {f"found_{rule.name}": F.when(F.array_contains("_rules", rule.name), spans(text, rule)).otherwise(none) if rule in indexed else spans(text, rule) for rule in rules}
-    return joined.select(*(joined[c] for c in docs.columns), *(column.alias(name) for name, column in found.items()))
+    found = {f"found_{rule.name}": F.when(F.array_contains(f"{own}rules", rule.name), spans(text, rule)).otherwise(none) if rule in indexed else spans(text, rule) for rule in rules}
+    return joined.select(*(f"`{c}`" for c in docs.columns if c.lower() not in found), *(column.alias(name) for name, column in found.items()))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:

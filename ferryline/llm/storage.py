@@ -24,6 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def spare_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` begins with, to name helper columns beside any others."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, so that no later step computes it again."""
     shared_folder(df.sparkSession)

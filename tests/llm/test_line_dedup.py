@@ -54,3 +54,11 @@ def test_plan_runs_in_the_jvm(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = line_dedup_digest(docs)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_helper_columns_never_clash(spark):
+    names = ["_keep", "_doc_id", "_text_key", "_kept", "_row_key", "__kept", "text_key", "a.b"]
+    docs = spark.createDataFrame([(1, "one long line", *range(8)), (2, "one long line\nb", *range(8))], "doc_id long, text string, " + ", ".join(f"`{c}` int" for c in names))
+    out = drop_repeated_lines(docs)
+    assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == [(1, "one long line", *range(8)), (2, "b", *range(8))]
+    assert {r.n_dropped for r in line_dedup_digest(docs).collect()} == {0, 1}

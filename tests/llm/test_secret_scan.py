@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from ferryline.llm.secret_scan import secret_spans, trigram_query
+from ferryline.llm.secret_scan import find_secrets, secret_spans, trigram_query
 
 PLAIN = {
     "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, lambda m: len(m[2]) >= 6),
@@ -51,3 +51,11 @@ def test_trigram_queries():
 def test_plan_runs_in_the_jvm(spark):
     plan = secret_spans(spark.createDataFrame([(1, "a")], "doc_id long, text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_helper_columns_never_clash(spark):
+    docs = spark.createDataFrame([(1, "passwd=abcdef", 2, 3, 4, 5)], "doc_id long, text string, _rules int, _doc_id int, _row_key int, found_hex int")
+    row = find_secrets(docs).first()
+    assert (row["_rules"], row["_doc_id"], row["_row_key"], row["found_hex"]) == (2, 3, 4, []) and [tuple(x) for x in row["found_assign"]] == [(0, "assign", 13)]
+    assert find_secrets(docs).columns.count("found_hex") == 1
+    assert secret_spans(docs.limit(0)).count() == 0
