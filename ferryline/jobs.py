@@ -806,5 +806,4 @@ def action_stream_apply(spark, data_dir):
 def landing_arrivals_hourly(spark, data_dir):
     """Files, bytes and re-landed files per group and hour from the listing stream."""
     root = workspace(spark, data_dir, "arrivals", fresh=True)
-    return arr.run_arrivals_stream(spark, stream_source(data_dir, "landed_files"), f"{root}/_checkpoints",
-                                   f"{root}/bronze", f"{root}/hourly")
+    return arr.run_arrivals_stream(spark, stream_source(data_dir, "landed_files"), f"{root}/_checkpoints", f"{root}/hourly")

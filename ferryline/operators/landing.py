@@ -20,6 +20,8 @@ from ferryline.functions import naming
 
 LANDING_ROOT = "/landing/"
 SCHEMA_ROOT = "/schemas/"
+#: Words of 64 bits in the filter that finds headers among all records.
+FILTER_WORDS = 1 << 20
 
 
 def unique_listing(landed_files: DataFrame) -> DataFrame:
@@ -27,19 +29,35 @@ def unique_listing(landed_files: DataFrame) -> DataFrame:
     return landed_files.dropDuplicates(["file_id"])
 
 
+def marked_records(extract_records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Records that are among ``wanted`` (file_id, record_no), and a few others that share their mark.
+
+    A filter of at most 64 million bits, whatever the number of files, goes to
+    every task.  So the text of all other records stays where it is read, even if
+    ``wanted`` is too large to broadcast.
+    """
+    mark = F.xxhash64("file_id", "record_no")
+    word, bit = F.pmod(mark, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(mark, 32), F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return (extract_records.select("file_id", "record_no", "record", word.alias("word"), bit.alias("bit"))
+            .join(F.broadcast(bits), "word").filter(F.getbit("bits", "bit") == 1).select("file_id", "record_no", "record"))
+
+
 def file_stats(extract_records: DataFrame) -> DataFrame:
     """Per file: record count, the header's record number, the header and the last record.
 
     The header is the record with the smallest ``record_no``; a schema
     exemplar's dummy row is its last record.  The numbers are hash-aggregated
     without the text, combined in every map task before the shuffle; only the
-    two records they name are then picked, so no records are sorted.
+    two records they name are then picked, so no records are sorted and no other
+    text is shuffled.
     """
     numbers = extract_records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("record_no").alias("header_no"),
         F.max("record_no").alias("last_no"))
     first, last = F.col("record_no") == F.col("header_no"), F.col("record_no") == F.col("last_no")
-    texts = extract_records.join(numbers.drop("n_records"), "file_id").filter(first | last).groupBy("file_id").agg(
+    picked = marked_records(extract_records, numbers.select("file_id", F.explode(F.array("header_no", "last_no")).alias("record_no")))
+    texts = picked.join(numbers.drop("n_records"), "file_id").filter(first | last).groupBy("file_id").agg(
         F.max(F.when(first, F.col("record"))).alias("header"),
         F.max(F.when(last, F.col("record"))).alias("last_record"))
     return numbers.drop("last_no").join(texts, "file_id", "left")

@@ -1,20 +1,23 @@
 """Continuous landing ingest with Structured Streaming.
 
-The landing listing and the extract records arrive as two streams.  Each
-micro-batch is appended to a bronze table under a folder named by its batch
+The landing listing and the extract records arrive as one stream of two sources.
+Each micro-batch is appended to bronze tables under folders named by its batch
 id, overwritten on replay, so a restarted query never stores a batch twice.
-After every listing batch the incremental batch load
+After every batch the incremental batch load
 (:func:`ferryline.plans.ingest.ingest`) runs over everything that has arrived:
 slices whose winning extract version (file ids and record counts) is already
-published are skipped, so each file is loaded once per version and late
-records simply make their extract a new version.  Stream progress lives in the
-checkpoint folders, load progress in the load log.
+published are skipped, so each file is loaded once per version.  Records that
+arrive after their listing row make their extract a new version and trigger a
+load themselves.  Stream progress lives in the checkpoint folder, load progress
+in the load log.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.plans import ingest as ing
 
@@ -50,44 +53,33 @@ def latest_version(spark: SparkSession, root: str, part: str = "", before: int |
 
 def run_landing_stream(spark: SparkSession, listing_source: str, records_source: str,
                        layout: ing.Layout, checkpoint_root: str, bronze_root: str,
-                       available_now: bool = True) -> ing.LoadResult | None:
-    """Run the two landing streams; return the load state after the last listing batch.
+                       available_now: bool = True, every: str = "1 minute") -> ing.LoadResult | StreamingQuery:
+    """Run the landing stream.
 
-    With ``available_now`` both queries process what is available and stop
-    (the form used for scheduled runs and tests); otherwise they keep running
-    and this function returns once the records stream is started.
+    With ``available_now`` it processes what is available, stops, and the load
+    state is returned (the form used for scheduled runs and tests).  Otherwise it
+    keeps running, with a batch ``every`` so often, and its query is returned.
     """
-    listing_schema = spark.read.parquet(listing_source).schema
-    records_schema = spark.read.parquet(records_source).schema
-    records_root = f"{bronze_root}/extract_records"
-    listing_root = f"{bronze_root}/landed_files"
+    schemas = {"landed_files": spark.read.parquet(listing_source).schema, "extract_records": spark.read.parquet(records_source).schema}
+    sources = {"landed_files": listing_source, "extract_records": records_source}
     state: dict = {}
 
-    def store_records(df: DataFrame, batch_id: int) -> None:
-        append_batch(df, records_root, batch_id)
+    def arrived(s: SparkSession) -> list[DataFrame]:
+        listing, records = (read_bronze(s, f"{bronze_root}/{name}", schema) for name, schema in schemas.items())
+        return [listing, records.dropDuplicates(["file_id", "record_no"])]
 
-    def load_listing(df: DataFrame, batch_id: int) -> None:
-        append_batch(df, listing_root, batch_id)
-        s = df.sparkSession
-        listing = read_bronze(s, listing_root, listing_schema)
-        records = read_bronze(s, records_root, records_schema).dropDuplicates(["file_id", "record_no"])
-        state["result"] = ing.ingest(s, listing, records, layout)
+    def store_and_load(df: DataFrame, batch_id: int) -> None:
+        for name in schemas:
+            append_batch(df.filter(F.col(name).isNotNull()).select(f"{name}.*"), f"{bronze_root}/{name}", batch_id)
+        state["result"] = ing.ingest(df.sparkSession, *arrived(df.sparkSession), layout)
 
-    def start(source, schema, fn, name):
-        w = spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(fn) \
-            .option("checkpointLocation", f"{checkpoint_root}/{name}").queryName(f"landing_{name}")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    def source(name: str) -> DataFrame:
+        rows = spark.readStream.schema(schemas[name]).parquet(sources[name])
+        return rows.select(*[(F.struct("*") if n == name else F.lit(None).cast(schema)).alias(n) for n, schema in schemas.items()])
 
-    records_q = start(records_source, records_schema, store_records, "records")
+    writer = (source("landed_files").union(source("extract_records")).writeStream.foreachBatch(store_and_load)
+              .option("checkpointLocation", f"{checkpoint_root}/landing").queryName("landing"))
     if not available_now:
-        start(listing_source, listing_schema, load_listing, "listing")
-        return None
-    records_q.awaitTermination()
-    listing_q = start(listing_source, listing_schema, load_listing, "listing")
-    listing_q.awaitTermination()
-    if "result" not in state:
-        listing = read_bronze(spark, listing_root, listing_schema)
-        records = read_bronze(spark, records_root, records_schema).dropDuplicates(["file_id", "record_no"])
-        state["result"] = ing.ingest(spark, listing, records, layout)
-    return state["result"]
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return state.get("result") or ing.ingest(spark, *arrived(spark), layout)

@@ -36,3 +36,14 @@ def test_file_statistics_aggregate_map_side_without_the_text(spark, data_root):
     plan = _formatted(landing.file_stats(er))
     counting = [step for step in plan.split("\n\n") if "partial_count" in step]
     assert counting and all("HashAggregate" in step and "record#" not in step for step in counting)
+
+
+def test_headers_are_found_without_moving_other_texts(spark):
+    records = spark.range(200_000).selectExpr("id % 500 AS file_id", "id DIV 500 AS record_no", "CAST(id AS STRING) AS record")
+    wanted = records.filter("record_no IN (0, 399)").select("file_id", "record_no")
+    picked = landing.marked_records(records, wanted)
+    assert wanted.subtract(picked.select("file_id", "record_no")).isEmpty() and picked.count() < 1100
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    stats = landing.file_stats(records)
+    assert stats.filter("header <> file_id OR last_record <> file_id + 399 * 500 OR n_records <> 400").isEmpty() and stats.count() == 500

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -38,6 +39,22 @@ def test_requests_go_on_from_the_stored_state(spark, data_root):
 def test_arrivals_stay_after_a_restart(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.read_table(spark, f"{data_root}/sf0.001", "landed_files").write.parquet(f"{root}/in")
-    args = (spark, f"{root}/in", f"{root}/ck", f"{root}/bronze", f"{root}/hourly")
+    args = (spark, f"{root}/in", f"{root}/ck", f"{root}/hourly")
     first = _rows(arrivals.run_arrivals_stream(*args))
     assert first and _rows(arrivals.run_arrivals_stream(*args)) == first
+
+
+def test_late_listings_change_only_their_hours(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = (spark, f"{root}/in", f"{root}/ck", f"{root}/hourly")
+
+    def land(*rows):
+        listing = [(i, g, path, size, dt.datetime(2024, 5, 1, hour, 30)) for i, g, path, size, hour in rows]
+        schema = "file_id bigint, group_name string, path string, size_bytes bigint, landed_at timestamp"
+        spark.createDataFrame(listing, schema).write.mode("append").parquet(f"{root}/in")
+        return {(r.group_name, r.window_start.hour, r.files, r.bytes, r.relanded) for r in arrivals.run_arrivals_stream(*args).collect()}
+
+    assert land((1, "a", "x", 5, 3), (1, "a", "x", 5, 3), (2, None, "y", None, 3)) == {("a", 3, 1, 5, 0), (None, 3, 1, 0, 0)}
+    assert land((1, "a", "x", 5, 3), (3, "b", "x", 7, 1)) == {("a", 3, 1, 5, 1), (None, 3, 1, 0, 0), ("b", 1, 1, 7, 0)}
+    assert land((4, "b", "x", 1, 1)) == {("a", 3, 1, 5, 1), (None, 3, 1, 0, 0), ("b", 1, 2, 8, 0)}
+    assert [tuple(r)[2:5] for r in spark.read.parquet(f"{root}/hourly/batch=2").collect()] == [(1, 1, 0)]

@@ -45,3 +45,21 @@ def test_restart_and_new_arrivals(spark):
     assert _slices(third) == {("A", 1, 3), ("A", 2, 1), ("B", None, 1)}
     assert set(third.written) == {("A", 1), ("A", 2)}
     assert spark.table("dw_stream_test.a").count() == 4
+
+
+def test_late_records_are_published_without_a_new_listing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{root}/src"
+    _land(spark, src, 1, [(1, "/landing/g/A_1.csv", ["K", "1"]), (2, "/landing/g/B.csv", [])])
+    layout = ing.Layout(root=f"{root}/wh", database="dw_late_records")
+    query = lst.run_landing_stream(spark, f"{src}/landed_files", f"{src}/extract_records", layout, f"{root}/ck", f"{root}/bronze",
+                                   available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+        published = lambda: {(r.table_name, r.load_partition, r.rows) for r in ing.published_slices(spark, layout).collect()}
+        assert published() == {("A", 1, 1)}
+        spark.createDataFrame([(1, 5, "2"), (1, 5, "2"), (2, 0, "K"), (2, 1, "7")], RECORDS).write.parquet(f"{src}/extract_records/batch=2")
+        query.processAllAvailable()
+        assert published() == {("A", 1, 2), ("B", None, 1)}
+    finally:
+        query.stop()
