@@ -100,8 +100,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             pairs, times = np.unique(a * m + b, return_counts=True)
             shared[pairs // m, pairs % m] += times
             shared[pairs % m, pairs // m] += times
-    shared = shared.astype(np.int64)
-    link = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
+    link = np.empty((m, m), bool)
+    for a in range(0, m, 64):  # whole numbers are exact, and a few rows at a time take little memory
+        some = shared[a : a + 64].astype(np.int64)
+        link[a : a + 64] = 100 * some >= percent * (size[a : a + 64, None] + size[None, :] - some)
+    del shared
     first = np.full(m, -1)
     for start in range(m):
         if first[start] < 0:
