@@ -5,8 +5,10 @@ its class comes from its count in the corpus.  Frequent words are classes of
 their own, the others share one by their last letters.  So the network stays
 small, while every word of the corpus keeps its own probability.
 
-Counts never form one table: words are dealt to parts by their hash, and each
-part counts its words and adds up what they contribute to every document.
+Counts never form one table.  Common words are counted by partial sums, one for
+each task, and their counts are sent to every task.  All other words are dealt to
+parts by their hash, and each part counts its words and adds up what they
+contribute to every document.
 """
 
 from __future__ import annotations
@@ -175,30 +177,69 @@ class Network:
         return out
 
 
-def _count(docs: DataFrame, parts: int) -> DataFrame:
+def _common_words(docs: DataFrame, most: int) -> np.ndarray:
+    """Hashes of up to ``most`` common words, in order.
+
+    They are looked for in a tenth of the documents, which is enough: the choice
+    only says where a word is counted, never what its count is.
+    """
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, size=1 << 21):
+            key, times = np.unique(split_words(part.column("text"), lower=True).key, return_counts=True)
+            yield pa.RecordBatch.from_arrays([key[times > 1].view(np.int64), times[times > 1]], names=["word", "times"])
+
+    found = docs.where("learned AND round = 0").select("text").mapInArrow(often, "word long, times long")
+    rows = found.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word").toArrow()
+    return np.sort(rows.column("word").to_numpy().view(np.uint64))
+
+
+def _places(key: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted ones of ``known``, and where these stand there."""
+    if not len(known):
+        return np.zeros(len(key), bool), np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+    found = known[at] == key
+    return found, at[found]
+
+
+def _count(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
     """Per slice of documents and part of the words: what these words add to each document's score, and totals by class.
 
-    ``words`` and ``known`` hold a number per document of the slice; ``totals``
-    (tokens and different words by ending) and ``frequent`` stand once per part.
+    ``words`` and ``known`` hold a number per document of the slice, common words
+    left out; ``totals`` (tokens and different words by ending), ``frequent`` and
+    ``common`` (common words with their counts) stand once per part.  Rows with a
+    negative ``slice`` come from sums over a task and belong to no document.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed, ends_in = np.zeros(len(common)), np.zeros(len(common), np.uint8)
         for number, part in enumerate(slices(batches, size=1 << 20)):
             words = split_words(part.column("text"), lower=True)
             learned = part.column("learned").to_numpy(zero_copy_only=False)
-            order = np.lexsort((words.text, words.key))
-            key, text = words.key[order], words.text[order]
+            ending = endings(words)
+            often, place = _places(words.key, common)
+            summed += np.bincount(place, learned[words.text[often]], len(common))
+            ends_in[place] = ending[often]
+            key, text, ending = words.key[~often], words.text[~often], ending[~often]
+            order = np.lexsort((text, key))
+            key, text = key[order], text[order]
             new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)])
             times = np.diff(np.append(new, len(key))).astype(np.uint32)
-            key, text, ending = key[new], text[new].astype(np.uint32), endings(words)[order][new].astype(np.uint8)
-            at = np.searchsorted(key, np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)).tolist()
-            some = [(i, a, b) for i, (a, b) in enumerate(zip(at, [*at[1:], len(key)], strict=True)) if a < b] or [(0, 0, 0)]
-            about = [pa.array([x] + [None] * (len(some) - 1), pa.list_(pa.int64())) for x in (part.column("doc_id").to_pylist(), part.column("text_key").to_pylist(), words.counts.tolist())]
-            cut = lambda x: pa.array([x[a:b].tobytes() for _, a, b in some], pa.binary())
-            slice_id = (TaskContext.get().partitionId() << 32) + number
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in some], pa.int64()), pa.array([slice_id] * len(some), pa.int64()), cut(key), cut(text), cut(times), cut(learned[text]), cut(ending),
-                                              pa.array([part.num_rows] * len(some), pa.int64()), *about],
-                                             names=["part", "slice", "keys", "texts", "times", "learned", "endings", "size", *ABOUT])
+            key, text, ending = key[new], text[new].astype(np.uint32), ending[order][new].astype(np.uint8)
+            about = part.column("doc_id").to_pylist(), part.column("text_key").to_pylist(), words.counts.tolist()
+            yield dealt_out((TaskContext.get().partitionId() << 32) + number, key, text, times, learned[text], ending, part.num_rows, about)
+        seen = summed > 0
+        yield dealt_out(-1, common[seen], np.zeros(seen.sum(), np.uint32), summed[seen].astype(np.uint32), np.ones(seen.sum(), bool), ends_in[seen], 0, (None, None, None))
+
+    def dealt_out(slice_id: int, key: np.ndarray, text: np.ndarray, times: np.ndarray, learned: np.ndarray, ending: np.ndarray, size: int, about: tuple) -> pa.RecordBatch:
+        """One row for each part that has some of these words."""
+        at = np.searchsorted(key, np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)).tolist()
+        some = [(i, a, b) for i, (a, b) in enumerate(zip(at, [*at[1:], len(key)], strict=True)) if a < b] or [(0, 0, 0)]
+        cut = lambda x: pa.array([x[a:b].tobytes() for _, a, b in some], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in some], pa.int64()), pa.array([slice_id] * len(some), pa.int64()), cut(key), cut(text), cut(times), cut(learned), cut(ending),
+                                           pa.array([size] * len(some), pa.int64()), *(pa.array([x] + [None] * (len(some) - 1), pa.list_(pa.int64())) for x in about)],
+                                          names=["part", "slice", "keys", "texts", "times", "learned", "endings", "size", *ABOUT])
 
     def tally(key: tuple, table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
@@ -210,19 +251,22 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
         totals = np.concatenate([np.bincount(ending[one], count, ENDINGS), np.bincount(ending[one], seen, ENDINGS)])
         top = np.lexsort((different, -count))[:FREQUENT]
         top = top[count[top] > 0]
+        often = _places(different, common)[0]
         rows, at = [], 0
         for i, (size, data) in enumerate(zip(table.column("size").to_pylist(), table.column("keys").to_pylist(), strict=True)):
             own = slice(at, at := at + len(data) // 8)
             rows.append((np.bincount(texts[own], worth[own], size).tobytes(), np.bincount(texts[own], known[own], size).tobytes(), totals.tolist() if not i else None,
-                         [{"word": int(w), "count": int(c), "ending": int(e)} for w, c, e in zip(different[top].view(np.int64), count[top], ending[one[top]], strict=True)] if not i else None))
-        worth, known, totals, frequent = zip(*rows, strict=True)
+                         [{"word": int(w), "count": int(c), "ending": int(e)} for w, c, e in zip(different[top].view(np.int64), count[top], ending[one[top]], strict=True)] if not i else None,
+                         [{"word": int(w), "count": int(c)} for w, c in zip(different[often].view(np.int64), count[often], strict=True)] if not i else None))
+        worth, known, totals, frequent, counts = zip(*rows, strict=True)
+        pairs = pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64())]))
         kinds = pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64()), ("ending", pa.int64())]))
         return pa.table({"slice": table.column("slice"), "words": pa.array(worth, pa.binary()), "known": pa.array(known, pa.binary()), "totals": pa.array(totals, pa.list_(pa.float64())), "frequent": pa.array(frequent, kinds),
-                         **{name: table.column(name) for name in ABOUT}})
+                         "common": pa.array(counts, pairs), **{name: table.column(name) for name in ABOUT}})
 
     about = ", ".join(f"{name} array<bigint>" for name in ABOUT)
     dealt = docs.select("doc_id", "text_key", "text", "learned").mapInArrow(deal, f"part long, slice long, keys binary, texts binary, times binary, learned binary, endings binary, size long, {about}")
-    return dealt.groupBy("part").applyInArrow(tally, f"slice long, words binary, known binary, totals array<double>, frequent array<struct<word:bigint,count:bigint,ending:bigint>>, {about}")
+    return dealt.groupBy("part").applyInArrow(tally, f"slice long, words binary, known binary, totals array<double>, frequent array<struct<word:bigint,count:bigint,ending:bigint>>, common array<struct<word:bigint,count:bigint>>, {about}")
 
 
 def _gathered(key: tuple, table: pa.Table) -> pa.Table:
@@ -232,21 +276,27 @@ def _gathered(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(about["ids"], pa.int64()), "text_key": pa.array(about["text_keys"], pa.int64()), "n_words": pa.array(about["lengths"], pa.int64()), "worth": worth, "known": known.astype(np.int64)})
 
 
-def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, documents_per_part: int = 4000) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, documents_per_part: int = 4000, common_words: int = 1 << 15) -> DataFrame:
     """Log10 probability of every row of ``docs`` (``doc_id``, ``text``), by word counts alone and by the network.
 
     Both learn from all documents outside the held-out fold, which the CRC-32 of
     ``doc_id`` picks.  The network passes over them once, in three rounds of
     growing size: tasks train copies of it on their documents, and the mean of
     the copies starts the next round.  Null and empty texts consist of their end
-    alone.  Rows without ``doc_id`` are scored but not learned from.
+    alone.  Rows without ``doc_id`` are scored but not learned from.  Up to
+    ``common_words`` words are counted by partial sums; results don't depend on it.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumns({
         "text_key": F.coalesce(F.xxhash64("text"), F.lit(0)), "held_out": F.coalesce(fold % folds == held_out, F.lit(False)),
         "learned": F.coalesce(fold % folds != held_out, F.lit(False)), "round": F.floor(fold / folds) % 10})
     texts, ends = docs.agg(F.count("*"), F.count_if("learned")).first()
-    counted = settled(_count(docs, max(1, texts // documents_per_part)))
+    common = _common_words(docs, common_words)
+    counted = settled(_count(docs, max(1, texts // documents_per_part), common))
+    found = counted.select(F.inline("common")).toArrow()
+    often = np.zeros(len(common))
+    often[np.searchsorted(common, found.column("word").to_numpy().view(np.uint64))] = found.column("count").to_numpy()
+    often_worth = np.log10(often + 0.5)
     totals = np.zeros(2 * ENDINGS)
     for at, total in counted.select(F.posexplode("totals").alias("at", "total")).groupBy("at").agg(F.sum("total")).collect():
         totals[at] = total
@@ -295,7 +345,12 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, documents_pe
         for part in slices(batches):
             words = split_words(part.column("text"), lower=True)
             own = classes(words)
-            held.append((part.select(["doc_id", "text_key", "held_out"]), own.astype(np.uint8), words.counts, sums(np.log10(mass)[own], words.first)))
+            which, place = _places(words.key, common)
+            bounds = np.concatenate([[0], np.cumsum(which)])[words.first]
+            about = part.select(["doc_id", "text_key", "held_out"])
+            about = pa.RecordBatch.from_arrays([*about.columns, pa.array(sums(often_worth[place], bounds)), pa.array(sums(often[place] > 0, bounds).astype(np.int64))],
+                                               names=[*about.schema.names, "common_worth", "common_known"])
+            held.append((about, own.astype(np.uint8), words.counts, sums(np.log10(mass)[own], words.first)))
             size += len(own)
             if size >= TOGETHER:
                 yield scored()
@@ -303,11 +358,11 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, documents_pe
         if held:
             yield scored()
 
-    predicted = docs.select("doc_id", "text_key", "held_out", "text").mapInArrow(predict, "doc_id long, text_key long, held_out boolean, order double")
-    summed = (counted.drop("totals", "frequent").groupBy("slice").applyInArrow(_gathered, "doc_id long, text_key long, n_words long, worth double, known long")
+    predicted = docs.select("doc_id", "text_key", "held_out", "text").mapInArrow(predict, "doc_id long, text_key long, held_out boolean, common_worth double, common_known long, order double")
+    summed = (counted.where("slice >= 0").drop("totals", "frequent", "common").groupBy("slice").applyInArrow(_gathered, "doc_id long, text_key long, n_words long, worth double, known long")
               .dropDuplicates(["doc_id", "text_key"]).withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
     end = float(np.log10(ends + 0.5))
-    n = F.col("n_words") + 1
+    n, worth = F.col("n_words") + 1, F.col("worth") + F.col("common_worth") + end
     return (predicted.join(summed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key")))
-            .select("doc_id", "held_out", n.alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("worth") + end - n * float(np.log10(tokens + 0.5 * (kinds + 1)))).alias("base_score"), (F.col("worth") + end + F.col("order")).alias("score")))
+            .select("doc_id", "held_out", n.alias("n_tokens"), (F.col("known") + F.col("common_known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                    (worth - n * float(np.log10(tokens + 0.5 * (kinds + 1)))).alias("base_score"), (worth + F.col("order")).alias("score")))

@@ -6,9 +6,9 @@ words or more always holds a whole block, so each of its copies is hit.  Around
 the hits, windows of twenty words are compared between all documents; their
 union is the maximal repeats.
 
-Documents are dealt into groups once, by a hash of ``doc_id``; every step reads
-the same shuffle.  A group sends each different run once, so a passage that most
-documents share costs one entry per group.
+Documents are dealt into groups of some megabytes once, by a hash of ``doc_id``;
+every step reads the same shuffle.  A group sends each different run once, so a
+passage that most documents share costs one entry per group.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ class Group:
         return at[near], key[near]
 
 
-def repeated_passages(docs: DataFrame, group_rows: int = 500) -> DataFrame:
+def repeated_passages(docs: DataFrame, group_bytes: int = 8 << 20) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``) without passages that occur earlier.
 
     A word goes if it lies in a window of 20 words of its text that also starts
@@ -105,7 +105,7 @@ def repeated_passages(docs: DataFrame, group_rows: int = 500) -> DataFrame:
     that stay, joined by spaces, and ``text``, those words themselves.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    groups = max(1, -(-docs.count() // group_rows))
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes
     parts = max(1, groups // 4)
     dealt = docs.withColumn("group", F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(groups)))
     last = np.iinfo(np.int64).max

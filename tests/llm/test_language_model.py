@@ -57,7 +57,8 @@ def test_scores(spark):
     tongues = [["".join(draw.choices(letters, k=draw.randint(2, 5))) for _ in range(150)] for letters in ("abcde", "vwxyz")]
     rows = [(i, " ".join(draw.choice(tongues[i % 2]) for _ in range(draw.randint(1, 200)))) for i in range(600)]
     rows += [(1000, None), (1001, ""), (1002, "Never seen ÉÉ"), rows[4], (None, "abc no id"), (4, "abc other text")]
-    out = lm.score_texts(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, known int"), documents_per_part=150).collect()
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, known int")
+    out = lm.score_texts(docs, documents_per_part=150, common_words=40).collect()
     assert len(out) == len(rows)
     fold = lambda doc: zlib.crc32(str(doc).encode()) % 5
     split = lambda text: re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")) + ["\n"]
@@ -68,6 +69,8 @@ def test_scores(spark):
     assert sorted(((*tuple(r)[:5], round(r.base_score, 6)) for r in out), key=str) == sorted(expected, key=str)
     held = [r for r in out if r.held_out]
     assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held) and all(r.score < 0 for r in out)
+    fixed = lambda found: sorted(((*tuple(r)[:5], round(r.base_score, 6)) for r in found), key=str)
+    assert fixed(lm.score_texts(docs).collect()) == fixed(out)  # where a word is counted never changes its count
     assert lm.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 

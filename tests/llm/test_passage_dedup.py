@@ -36,8 +36,8 @@ def test_matches_all_windows(spark):
         rows.append((i, " ".join(words)))
     rows += [(300, "la " * 70), (301, "la " * 21 + "end"), (302, None), (303, ""), (304, "x"), (305, rows[3][1]), (3, rows[3][1]), (-5, rows[9][1])]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, group string")
-    for size in (1000, 5):
-        found = [tuple(r)[:4] for r in repeated_passages(docs, group_rows=size).collect()]
+    for size in (1 << 20, 4000):
+        found = [tuple(r)[:4] for r in repeated_passages(docs, group_bytes=size).collect()]
         assert sorted(found) == sorted(expected(rows))
 
 
