@@ -92,7 +92,7 @@ class Group:
         return at[near], key[near]
 
 
-def repeated_passages(docs: DataFrame, group_bytes: int = 8 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, group_bytes: int = 4 << 20) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``) without passages that occur earlier.
 
     A word goes if it lies in a window of 20 words of its text that also starts
