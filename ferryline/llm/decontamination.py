@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.gather import add_up, sent
-from ferryline.llm.words import Words, slices, split_words
+from ferryline.llm.words import Words, slices, split_words, sums
 
 #: Words of the shortest passages.  One starts every third of a passage, so any run of two thirds of a passage lies whole in one.
 PASSAGE = 96
@@ -47,6 +47,24 @@ def term_rows(words: Words, start: np.ndarray, end: np.ndarray, terms: np.ndarra
     return np.divmod(np.unique(row * len(terms) + term), len(terms))
 
 
+def words_held(words: Words, start: np.ndarray, end: np.ndarray, items: Words, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many words of a passage its item holds, repeated ones included, for each pair (``passage``, ``item``)."""
+    known = np.unique(items.key)
+    holds = np.zeros((len(items.first) - 1, len(known)), bool)
+    holds[items.text, np.searchsorted(known, items.key)] = True
+    code = np.minimum(np.searchsorted(known, words.key), len(known) - 1)
+    place = np.flatnonzero(known[code] == words.key)
+    code, low, high = code[place], np.searchsorted(place, start), np.searchsorted(place, end)
+    out = np.zeros(len(passage), np.int64)
+    step = max(1, (1 << 20) // int((high - low).max(initial=1)))
+    for a in range(0, len(passage), step):  # so that memory doesn't grow with the number of pairs
+        first, size, owner = low[passage[a : a + step]], (high - low)[passage[a : a + step]], item[a : a + step]
+        bounds = np.append(0, np.cumsum(size))
+        held = holds[np.repeat(owner, size), code[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], size)]]
+        out[a : a + step] = sums(held, bounds)
+    return out
+
+
 def common_subsequence(a: list, b: list) -> int:
     """A bit for each item of ``a`` at which the longest common subsequence with ``b`` grows; their number is its length."""
     where: dict = {}
@@ -171,25 +189,25 @@ def _search(docs: DataFrame, items: list, size: int, least_share: float, answer_
             if not len(row):
                 continue
             first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-            out = []
+            out, close = [], []
             for some in np.array_split(np.arange(len(first)), -(-len(first) // 512)):
                 low, high = first[some[0]], first[some[-1] + 1] if some[-1] + 1 < len(first) else len(row)
                 latent = np.add.reduceat(space[term[low:high]] * value[low:high, None].astype(np.float32), first[some] - low)
                 latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
                 cosine = latent @ targets.T
-                for i, item in zip(*np.nonzero(cosine >= near), strict=True):
-                    at = row[first[some[i]]]
-                    passage = words.key[start[at] : end[at]].tolist()
-                    shared = [x for x in passage if x in known[item]]
-                    if len(shared) / len(keys[item]) < answer_share:  # no subsequence is longer
-                        continue
-                    grows, answer = common_subsequence(keys[item], shared), answers[item]
-                    common = grows.bit_count()
-                    share = min(common / len(keys[item]), sum(x for j, x in enumerate(worth[item]) if grows >> j & 1) / worth[item].sum())
-                    if share >= answer_share:
-                        whole = bool(answer) and common_subsequence(answer, passage).bit_count() == len(answer)
-                        if whole or share >= least_share:
-                            out.append((int(np.searchsorted(words.first, start[at], side="right")) - 1, ids[item], float(cosine[i, item]), common, len(keys[item]), whole))
+                i, item = np.nonzero(cosine >= near)
+                close.append((row[first[some[i]]], item, cosine[i, item]))
+            at, item, cosine = (np.concatenate(x) for x in zip(*close, strict=True))
+            enough = words_held(words, start, end, own, at, item) / own.counts[item] >= answer_share  # no subsequence is longer
+            for at, item, cosine in zip(at[enough].tolist(), item[enough].tolist(), cosine[enough].tolist(), strict=True):
+                passage = words.key[start[at] : end[at]].tolist()
+                grows, answer = common_subsequence(keys[item], [x for x in passage if x in known[item]]), answers[item]
+                common = grows.bit_count()
+                share = min(common / len(keys[item]), sum(x for j, x in enumerate(worth[item]) if grows >> j & 1) / worth[item].sum())
+                if share >= answer_share:
+                    whole = bool(answer) and common_subsequence(answer, passage).bit_count() == len(answer)
+                    if whole or share >= least_share:
+                        out.append((int(np.searchsorted(words.first, start[at], side="right")) - 1, ids[item], cosine, common, len(keys[item]), whole))
             if out:
                 text, item, cosine, common, length, whole = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(item, pa.int64()), pa.array(cosine), pa.array(common, pa.int32()), pa.array(length, pa.int32()), pa.array(whole)],
