@@ -37,7 +37,7 @@ def longest_repeats(words: Words) -> np.ndarray:
     symbol = mix(words.key ^ mix(words.text.astype(np.uint64) + np.uint64(1)))
     order = np.argsort(symbol)
     new = np.append(True, symbol[order][1:] != symbol[order][:-1])
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32 if n < 1 << 31 else np.int64)  # one array is kept for each doubling
     rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
     levels, width = [rank], 1
     tied = order[~(new & np.append(new[1:], True))]
