@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+from collections import Counter
 
-from ferryline.llm.passage_dedup import repeated_passages
+import numpy as np
+
+from ferryline.llm.passage_dedup import repeated_blocks, repeated_passages
 
 
 def expected(rows: list[tuple]) -> list[tuple]:
@@ -46,3 +50,14 @@ def test_empty_and_without_ids(spark):
     rows = spark.createDataFrame([(None, text), (4, text), (None, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_removed) for r in repeated_passages(rows).collect()} == {(None, 30), (4, 0), (None, 0)}
     assert repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_blocks_shared_by_many_groups_are_found_in_one_go():
+    numbers = np.random.default_rng(5)
+    own = [np.unique(numbers.integers(0, 1 << 21, 1500)).astype(np.uint32) | np.uint32((g % 3 == 0) << 30) for g in range(1500)]
+    began = time.monotonic()
+    found = repeated_blocks(own)
+    assert time.monotonic() - began < 15
+    times = Counter(k for x in own for k in (x & 0x3FFFFFFF).tolist())
+    blocks = {k for x in own[::3] for k in (x & 0x3FFFFFFF).tolist()}
+    assert [x.tolist() for x in found] == [[k for k in (x & 0x3FFFFFFF).tolist() if times[k] > 1 and k in blocks] for x in own]
