@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
 from landed import load
 
@@ -22,3 +25,14 @@ def test_jobs_of_a_load_follow_column_layouts_not_tables(spark):
         return last_job() - before - 2 * (tables + 1)
 
     assert jobs(14) - jobs(4) < 10
+
+
+def test_exports_of_a_table_are_read_and_compared_together(spark):
+    files = {f"/landing/core/A B_{p}.csv": ["a,b", *lines] for p, lines in ((202401, ["1, x ", "1, x ", "2,"]), (202402, []), (7, ['3,"q,""r"""']))}
+    layout, rows, shapes = load(spark, files, "dw_exports")
+    before = ing.read_shape(spark, layout, shapes[0])
+    slices = exp.export_table(spark, before, "A B", f"{layout.root}/export", [r["load_partition"] for r in rows])
+    back = exp.read_exports(spark, f"{layout.root}/export", slices, shapes[0]["names"], shapes[0]["types"])
+    differences = lambda after: sorted(tuple(r) for r in exp.slice_differences(before, after).collect())
+    assert differences(back) == [(7, 1, 1, 0), (202401, 3, 3, 0)]
+    assert differences(back.dropDuplicates().filter(F.col("load_partition") != 7)) == [(7, 1, 0, 1), (202401, 3, 2, 1)]
