@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ferryline.operators import checks as chk
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
 from landed import load
@@ -27,6 +28,17 @@ def test_jobs_of_a_load_follow_column_layouts_not_tables(spark):
     assert jobs(14) - jobs(4) < 10
 
 
+def test_only_tables_in_the_catalog_are_probed(spark, monkeypatch):
+    load(spark, {"/landing/core/HERE_202401.csv": ["a", "1"]}, "dw_probes")
+    probed, probe = [], chk._probe
+    monkeypatch.setattr(chk, "_probe", lambda spark, schema, table, limit: probed.append(table) or probe(spark, schema, table, limit))
+    inventory = spark.createDataFrame([("DW_probes", "here"), *[("dw_probes", f"gone_{i}") for i in range(50)], ("nowhere", "here")], "schema_name string, table_name string")
+    for limit in (10, None):
+        found = {(r.schema_name, r.table_name): r.status for r in chk.probe_tables(spark, inventory, limit).collect()}
+        assert len(found) == 52 and [k for k, status in found.items() if status == chk.OK] == [("DW_probes", "here")]
+    assert probed == ["here", "here"]
+
+
 def test_exports_of_a_table_are_read_and_compared_together(spark):
     files = {f"/landing/core/A B_{p}.csv": ["a,b", *lines] for p, lines in ((202401, ["1, x ", "1, x ", "2,"]), (202402, []), (7, ['3,"q,""r"""']))}
     layout, rows, shapes = load(spark, files, "dw_exports")
