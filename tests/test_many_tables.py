@@ -45,6 +45,15 @@ def test_exports_of_a_table_are_read_and_compared_together(spark):
     before = ing.read_shape(spark, layout, shapes[0])
     slices = exp.export_table(spark, before, "A B", f"{layout.root}/export", [r["load_partition"] for r in rows])
     back = exp.read_exports(spark, f"{layout.root}/export", slices, shapes[0]["names"], shapes[0]["types"])
-    differences = lambda after: sorted(tuple(r) for r in exp.slice_differences(before, after).collect())
+    differences = lambda after: sorted(tuple(r) for r in exp.slice_differences(exp.row_balance(before, after), ["load_partition"]).collect())
     assert differences(back) == [(7, 1, 1, 0), (202401, 3, 3, 0)]
     assert differences(back.dropDuplicates().filter(F.col("load_partition") != 7)) == [(7, 1, 0, 1), (202401, 3, 2, 1)]
+
+
+def test_counting_published_rows_reads_every_column_in_one_aggregation(spark):
+    files = {f"/landing/core/C{i}X_{p}.csv": ["a,b", "1,x", "2,y"] for i in range(3) for p in (202401, 202402)}
+    layout, rows, shapes = load(spark, files, "dw_counted")
+    counts = chk.published_counts(spark, layout, shapes)
+    assert sorted(tuple(r) for r in counts.collect()) == [(f"C{i}X", p, 2) for i in range(3) for p in (202401, 202402)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and plan.count("hash(a") == 3
