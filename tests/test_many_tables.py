@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from ferryline.operators import checks as chk
@@ -28,6 +30,18 @@ def test_jobs_of_a_load_follow_column_layouts_not_tables(spark):
     assert jobs(14) - jobs(4) < 10
 
 
+def test_slices_whose_own_types_differ_are_written_together(spark):
+    files = {"/landing/core/D_202401.csv": ["a,b", "007,1.50", "8,"], "/landing/core/D_202402.csv": ["a,b", "x,2", "007,many"],
+             "/landing/core/D_202403.csv": ["a,b"], "/landing/core/E_202401.csv": ["a,c", "1,2"], "/landing/core/E_202402.csv": ["a", "3"]}
+    layout, rows, shapes = load(spark, files, "dw_own_types")
+    assert {(r["table_name"], r["load_partition"]): r["rows"] for r in rows} == {("D", 202401): 2, ("D", 202402): 2, ("D", 202403): 0, ("E", 202401): 1, ("E", 202402): 1}
+    for root in (layout.stage, layout.target):
+        held = ing.read_shape(spark, layout, next(s for s in shapes if s["table_name"] == "D"), f"{root}/D").collect()
+        assert {(r["load_partition"], r["a"], r["b"]) for r in held} == {(202401, "7", "1.5"), (202401, "8", None), (202402, "x", "2"), (202402, "007", "many")}
+    columns = {tuple(r["names"]) for r in rows}
+    assert len(list(Path(layout.work.removeprefix("file:")).glob("*/new_*"))) == len(columns) == 3
+
+
 def test_only_tables_in_the_catalog_are_probed(spark, monkeypatch):
     load(spark, {"/landing/core/HERE_202401.csv": ["a", "1"]}, "dw_probes")
     probed, probe = [], chk._probe
