@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferryline.operators import checks as chk
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
-from landed import load
+from landed import load, new_layout
 
 
 def test_jobs_of_a_load_follow_column_layouts_not_tables(spark):
@@ -71,3 +71,16 @@ def test_counting_published_rows_reads_every_column_in_one_aggregation(spark):
     assert sorted(tuple(r) for r in counts.collect()) == [(f"C{i}X", p, 2) for i in range(3) for p in (202401, 202402)]
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1 and plan.count("hash(a") == 3
+
+
+def test_a_profile_job_reads_a_few_tables_however_many_there_are(spark, monkeypatch):
+    layout = new_layout("dw_profiled")
+    shapes = [{"table_name": f"P{i}", "names": ["k"], "types": ["BIGINT"]} for i in range(5)]
+    for i, s in enumerate(shapes):
+        spark.range(i, 7).selectExpr("id as k", "202401L as load_partition").coalesce(1).write.partitionBy("load_partition").parquet(f"{layout.target}/{s['table_name']}")
+    together, union = [], chk._union
+    monkeypatch.setattr(chk, "_union", lambda frames: together.append(len(frames)) or union(frames))
+    monkeypatch.setattr(chk, "TABLES_AT_ONCE", 2)
+    found = chk.column_profile(spark, layout, shapes).collect()
+    assert sorted(tuple(r) for r in found) == [(f"P{i}", "k", 7 - i, 0, 7 - i, str(i), "6") for i in range(5)]
+    assert sorted(together) == [1, 2, 2, 3]
