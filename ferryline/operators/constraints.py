@@ -18,20 +18,32 @@ from ferryline.plans import ingest as ing
 NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
 
-def by_value(text: Column) -> Column:
+def by_value(text: Column, kind: str = "STRING") -> Column:
     """Text that is equal for texts of equal numbers, exact at any size; other text stays as it is.
 
     A number becomes its significant digits and the place of its decimal point.
     That form is itself a number's text, so no other text is equal to it.
+    ``kind`` is the type of the column that the text comes from: whole numbers
+    need no pattern to be taken apart, and times are no numbers.
     """
-    sign, whole, part, exponent = (F.regexp_extract(text, NUMBER_PARTS, i) for i in range(1, 5))
-    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
-    digits = F.concat(whole, part)
-    leading = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
-    significant = F.btrim(digits, F.lit("0"))
-    number = F.when(significant == "", F.lit("0")).otherwise(
-        F.concat(F.when(sign == "-", "-").otherwise(""), significant, F.lit("e"), (F.length(whole) + shift - leading).cast("string")))
-    return F.when(text.rlike(cc.DECIMAL_TEXT), F.coalesce(number, text)).otherwise(text)
+    if kind == "TIMESTAMP":
+        return text
+    if kind in ("BIGINT", "INT"):
+        digits = F.ltrim(text, F.lit("-"))
+        return F.when(text == "0", text).otherwise(F.concat(
+            F.when(text.startswith("-"), "-").otherwise(""), F.rtrim(digits, F.lit("0")), F.lit("e"), F.length(digits).cast("string")))
+
+    def number(part: Column) -> Column:
+        shift = F.when(part["exponent"] == "", F.lit(0)).otherwise(part["exponent"].try_cast("int"))
+        digits = F.concat(part["whole"], part["fraction"])
+        leading = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+        significant = F.btrim(digits, F.lit("0"))
+        return F.when(significant == "", F.lit("0")).otherwise(
+            F.concat(F.when(part["sign"] == "-", "-").otherwise(""), significant, F.lit("e"), (F.length(part["whole"]) + shift - leading).cast("string")))
+
+    # Inside the function each part has a name, so its pattern is matched once and not wherever it is used.
+    parts = F.struct(*[F.regexp_extract(text, NUMBER_PARTS, i).alias(name) for i, name in enumerate(("sign", "whole", "fraction", "exponent"), 1)])
+    return F.when(text.rlike(cc.DECIMAL_TEXT), F.coalesce(F.get(F.transform(F.array(parts), number), F.lit(0)), text)).otherwise(text)
 
 
 def key_of(shape: dict, columns: list[str]) -> Column | None:
@@ -42,10 +54,10 @@ def key_of(shape: dict, columns: list[str]) -> Column | None:
     held = {n.lower(): (n, t) for n, t in zip(shape["names"], shape["types"])}
     if not all(c.lower() in held for c in columns):
         return None
-    parts = [by_value(ing.as_text(F.col(ing._q(n)), t)) for n, t in (held[c.lower()] for c in columns)]
+    parts = [by_value(ing.as_text(F.col(ing._q(n)), t), t) for n, t in (held[c.lower()] for c in columns)]
     complete = F.lit(True)
-    for part in parts:
-        complete = complete & part.isNotNull()
+    for c in columns:
+        complete = complete & F.col(ing._q(held[c.lower()][0])).isNotNull()
     return F.when(complete, F.array(*parts))
 
 

@@ -52,6 +52,17 @@ def test_numbers_by_value(spark):
     assert sorted((r.i, r.n) for r in found) == [([i], len(group)) for i, group in enumerate(same)]
 
 
+def test_whole_numbers_are_keys_without_patterns(spark):
+    """Columns of whole numbers meet text columns with the same values."""
+    numbers = [0, 7, -7, 120, -1200, 10**18, -2**63, 2**63 - 1, None]
+    held = spark.createDataFrame([(n, None if n is None else str(n)) for n in numbers], "n bigint, t string")
+    keys = [con.key_of({"names": ["n", "t"], "types": ["BIGINT", "STRING"]}, [c]) for c in ("N", "T")]
+    found = held.select(*[k.alias(c) for k, c in zip(keys, ("n", "t"))])
+    rows = found.collect()
+    assert [r.n for r in rows] == [r.t for r in rows] and rows[-1].n is None
+    assert "regexp" not in held.select(keys[0])._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_constraints_of_all_kinds(spark):
     layout, _, shapes = load(spark, FILES, "dw_constraints")
     got = {r.constraint_name: r for r in con.constraint_validation(spark, layout, shapes, spark.createDataFrame(DECLARED, SCHEMA)).collect()}
