@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ferryline.operators import checks as chk
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
-from landed import load, new_layout
+from landed import landed, load, new_layout
 
 
 def test_jobs_of_a_load_follow_column_layouts_not_tables(spark):
@@ -84,3 +85,14 @@ def test_a_profile_job_reads_a_few_tables_however_many_there_are(spark, monkeypa
     found = chk.column_profile(spark, layout, shapes).collect()
     assert sorted(tuple(r) for r in found) == [(f"P{i}", "k", 7 - i, 0, 7 - i, str(i), "6") for i in range(5)]
     assert sorted(together) == [1, 2, 2, 3]
+
+
+def test_tables_with_the_same_columns_are_exported_together(spark):
+    files = {f"/landing/core/E{i} X_{p}.csv": ["a,b", *[f"v{i},x"] * i] for i in range(3) for p in (202401, 202402)}
+    layout, _, shapes = load(spark, files, "dw_alike")
+    tables = {s["table_name"]: (ing.read_shape(spark, layout, s), f"{layout.root}/out/{s['table_name']}", [202401, 202402]) for s in shapes}
+    found = exp.export_tables(spark, tables, f"{layout.root}/out/_written")
+    assert sorted((o["table_name"], o["load_partition"], o["rows"]) for o in found) == [(f"E{i} X", p, i) for i in range(3) for p in (202401, 202402)]
+    for o in found:
+        back = spark.read.option("header", True).csv(f"{layout.root}/out/{o['table_name']}/{o['extract_name']}")
+        assert back.columns == ["a", "b"] and back.count() == o["rows"]
