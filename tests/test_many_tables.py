@@ -96,3 +96,11 @@ def test_tables_with_the_same_columns_are_exported_together(spark):
     for o in found:
         back = spark.read.option("header", True).csv(f"{layout.root}/out/{o['table_name']}/{o['extract_name']}")
         assert back.columns == ["a", "b"] and back.count() == o["rows"]
+
+
+
+def test_malformed_records_are_told_while_they_are_parsed(spark):
+    files = {"/schemas/core/M.csv": ["a,b", "1,2024/01/01 00:00:00"], "/landing/core/M_1.csv": ["a,b", "1,2024/05/01 10:00:00", "x,", "2", ",,", "3,"], "/landing/core/N_1.csv": ["a,b", "1,x", "2", "z,y,"]}
+    layout, rows, _ = load(spark, files, "dw_told")
+    parsed = spark.read.parquet(*[str(p) for p in Path(layout.work.removeprefix("file:")).glob("*/parsed")])
+    assert {(r["table_name"], r["rows"], r["malformed_rows"]) for r in rows} == {(r.table_name, r.n, r.bad) for r in parsed.groupBy("table_name").agg(F.count("*").alias("n"), F.count_if("malformed").alias("bad")).collect()}
