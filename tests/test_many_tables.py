@@ -104,3 +104,11 @@ def test_malformed_records_are_told_while_they_are_parsed(spark):
     layout, rows, _ = load(spark, files, "dw_told")
     parsed = spark.read.parquet(*[str(p) for p in Path(layout.work.removeprefix("file:")).glob("*/parsed")])
     assert {(r["table_name"], r["rows"], r["malformed_rows"]) for r in rows} == {(r.table_name, r.n, r.bad) for r in parsed.groupBy("table_name").agg(F.count("*").alias("n"), F.count_if("malformed").alias("bad")).collect()}
+
+
+def test_replaced_tables_are_read_back_together(spark, monkeypatch):
+    listing, records = landed(spark, {f"/landing/core/{t}.csv": ["a,b", *["1,2"] * n] for n, t in enumerate(("NONE", "W X", "W+Y", "W%20Z"))})
+    alone = []
+    monkeypatch.setattr(ing, "read_published", lambda *a, **b: alone.append(a))
+    found = ing.replace_whole_tables(spark, listing, records, new_layout("dw_back"))
+    assert {(r.table_name, r.rows) for r in found.collect()} == {("NONE", 0), ("W X", 1), ("W+Y", 2), ("W%20Z", 3)} and not alone
