@@ -98,6 +98,13 @@ def test_tables_with_the_same_columns_are_exported_together(spark):
         assert back.columns == ["a", "b"] and back.count() == o["rows"]
 
 
+def test_each_profile_job_lists_its_own_tables(spark, monkeypatch):
+    layout, _, shapes = load(spark, {f"/landing/core/L{i}.csv": ["a", "1"] for i in range(3)}, "dw_listed")
+    threads, read = set(), ing.read_shape
+    monkeypatch.setattr(ing, "read_shape", lambda *a: threads.add(threading.current_thread()) or read(*a))
+    assert len(chk.column_profile(spark, layout, shapes, approx=True).collect()) == 3
+    assert threads and threading.main_thread() not in threads
+
 
 def test_malformed_records_are_told_while_they_are_parsed(spark):
     files = {"/schemas/core/M.csv": ["a,b", "1,2024/01/01 00:00:00"], "/landing/core/M_1.csv": ["a,b", "1,2024/05/01 10:00:00", "x,", "2", ",,", "3,"], "/landing/core/N_1.csv": ["a,b", "1,x", "2", "z,y,"]}
