@@ -21,6 +21,7 @@ def source_records(spark: SparkSession, extract_records: DataFrame, slices: list
     files = spark.createDataFrame(
         [(f, r["table_name"], r["load_partition"], r["names"], r["types"], r["exemplar_id"] is not None) for r in slices for f in r["file_ids"]],
         "file_id bigint, table_name string, load_partition bigint, names array<string>, types array<string>, has_exemplar boolean")
+    extract_records = ex.records_of(extract_records, files)
     headers = extract_records.groupBy("file_id").agg(F.min("record_no").alias("header_no"))
     return ex.data_records(extract_records, files.join(headers, "file_id"))
 

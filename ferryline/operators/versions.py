@@ -36,6 +36,7 @@ def changed_rows(versions: DataFrame, extract_records: DataFrame) -> DataFrame:
     a row that a version repeats over and over is never gathered.
     """
     compared = versions.filter(F.col("previous_file_id").isNotNull() | F.col("next_file_id").isNotNull())
+    extract_records = ex.records_of(extract_records, compared)
     headers = extract_records.join(compared.select("file_id", F.col("header_no").alias("record_no")), ["file_id", "record_no"]).select(
         "file_id", cc.header_names(F.col("record")).alias("names"))
     records = ex.data_records(extract_records, compared.join(headers, "file_id"))

@@ -8,8 +8,11 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from ferryline.operators import checks as chk
+from ferryline.operators import reconciliation as rec
+from ferryline.operators import versions as ver
 from ferryline.plans import export as exp
 from ferryline.plans import ingest as ing
+from ferryline.sources import tables
 from landed import landed, load, new_layout
 
 
@@ -119,3 +122,15 @@ def test_replaced_tables_are_read_back_together(spark, monkeypatch):
     monkeypatch.setattr(ing, "read_published", lambda *a, **b: alone.append(a))
     found = ing.replace_whole_tables(spark, listing, records, new_layout("dw_back"))
     assert {(r.table_name, r.rows) for r in found.collect()} == {("NONE", 0), ("W X", 1), ("W+Y", 2), ("W%20Z", 3)} and not alone
+
+
+def test_only_records_that_are_compared_are_dealt_out(spark, monkeypatch):
+    listing, records = landed(spark, {"/landing/core/R_1.csv": ["a", "1", "2"], "/landing/core/S_1.csv": ["a", *["3"] * 50], "/landing/core/R_1.csv ": ["a", "2", "4"]})
+    listing = listing.withColumn("path", F.trim("path"))
+    dealt, spread = [], tables.spread
+    monkeypatch.setattr(tables, "spread", lambda df: dealt.append(df.count()) or spread(df))
+    versions = ver.file_versions(listing, records)
+    assert [tuple(r)[1:] for r in ver.version_changes(versions, ver.changed_rows(versions, records)).collect()] == [(3, 1, 1, 1, 1)]
+    slices = [{"file_ids": [1], "table_name": "R", "load_partition": 1, "names": ["a"], "types": ["INT"], "exemplar_id": None}]
+    assert [r.cells for r in rec.source_records(spark, records, slices).orderBy("record_no").collect()] == [["1"], ["2"]]
+    assert dealt == [6, 3]
