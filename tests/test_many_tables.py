@@ -124,6 +124,21 @@ def test_replaced_tables_are_read_back_together(spark, monkeypatch):
     assert {(r.table_name, r.rows) for r in found.collect()} == {("NONE", 0), ("W X", 1), ("W+Y", 2), ("W%20Z", 3)} and not alone
 
 
+def test_new_slices_of_tables_in_use_are_written_together(spark, monkeypatch):
+    first = {f"/schemas/core/U{i}.csv": ["a,b", "1,1"] for i in range(3)} | {f"/landing/core/U{i}_{p}.csv": ["a,b", f"{i},{p}"] for i in range(3) for p in (1, 2)}
+    more = {f"/landing/core/U{i}_{p}.csv": ["a,b", *lines] for i in range(3) for p, lines in ((3, ["6,7", "5,"]), (4, []))}
+    layout = new_layout("dw_in_use")
+    ing.ingest(spark, *landed(spark, first), layout)
+    alone, write = [], ing._write_slices
+    monkeypatch.setattr(ing, "_write_slices", lambda df, root, static: alone.append(root.rsplit("/", 1)[1]) or write(df, root, static))
+    result = ing.ingest(spark, *landed(spark, first | {"/landing/core/U0_2.csv": ["a,b", "8,8", "9,9"]} | more), layout)
+    assert set(alone) == {"U0"}
+    shapes = ing.table_shapes([r.asDict() for r in result.slices.collect()])
+    for root in (layout.stage, layout.target):
+        held = {s["table_name"]: {tuple(r) for r in ing.read_shape(spark, layout, s, f"{root}/{s['table_name']}").collect()} for s in shapes}
+        assert held == {f"U{i}": {(i, 1, 1), (6, 7, 3), (5, None, 3)} | ({(8, 8, 2), (9, 9, 2)} if i == 0 else {(i, 2, 2)}) for i in range(3)}
+
+
 def test_only_records_that_are_compared_are_dealt_out(spark, monkeypatch):
     listing, records = landed(spark, {"/landing/core/R_1.csv": ["a", "1", "2"], "/landing/core/S_1.csv": ["a", *["3"] * 50], "/landing/core/R_1.csv ": ["a", "2", "4"]})
     listing = listing.withColumn("path", F.trim("path"))
